@@ -1,0 +1,69 @@
+"""Resolving arrays of catalogue ids to names without exploding fact rows.
+
+A catalogue (toppings, pizza names) is folded into one row holding an
+``id -> name`` map, and that single row is broadcast to every task of the
+fact table. The fold is bounded by the catalogue's size, which is checked
+before the broadcast: beyond ``max_rows`` the lookup falls back to exploding
+the ids and equi-joining the catalogue, which scales with any catalogue.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.session import checkpoint_dir
+
+#: Largest catalogue folded into a broadcast map.
+MAX_MAP_ROWS = 100_000
+
+
+def catalogue_size_at_most(catalogue: DataFrame, max_rows: int) -> bool:
+    """True when ``catalogue`` holds at most ``max_rows`` rows; reads at most
+    ``max_rows + 1`` rows to find out."""
+    return catalogue.limit(max_rows + 1).count() <= max_rows
+
+
+def catalogue_map(catalogue: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """One row with column ``name``: a map from ``key`` to ``value``."""
+    entries = F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).alias("v")))
+    return catalogue.where(F.col(key).isNotNull()).agg(
+        F.coalesce(F.map_from_entries(entries), F.create_map().cast("map<bigint,string>")).alias(name)
+    )
+
+
+def with_catalogue_map(facts: DataFrame, catalogue: DataFrame, key: str, value: str, name: str,
+                       ids: list[Column], max_rows: int = MAX_MAP_ROWS) -> DataFrame:
+    """Attach a ``key -> value`` map of ``catalogue`` to every fact row as
+    column ``name``; it holds at least the entries for the ``ids`` arrays.
+
+    A catalogue of at most ``max_rows`` rows is folded into one row and
+    broadcast. A larger one is joined instead: the facts get a row id (fixed
+    by a reliable checkpoint so both branches see the same ids), the distinct
+    ids of each row are exploded and equi-joined to the catalogue, and a
+    per-row map is regrouped and joined back.
+    """
+    if catalogue_size_at_most(catalogue, max_rows):
+        return facts.join(F.broadcast(catalogue_map(catalogue, key, value, name)), how="inner")
+    checkpoint_dir(facts.sparkSession)
+    base = facts.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    wanted = base.select("_rid", F.explode(F.array_distinct(F.concat(*ids))).alias("_k")).distinct()
+    entries = catalogue.select(F.col(key).alias("_k"), F.col(value).alias("_v"))
+    per_row = (wanted.join(entries, "_k")
+               .groupBy("_rid")
+               .agg(F.map_from_entries(F.collect_list(F.struct("_k", "_v"))).alias(name)))
+    empty = F.create_map().cast("map<bigint,string>")
+    return (base.join(per_row, "_rid", "left")
+            .withColumn(name, F.coalesce(F.col(name), empty))
+            .drop("_rid"))
+
+
+def names_of(ids: Column, mapping: Column) -> Column:
+    """The names of ``ids`` found in ``mapping``, in array order; ids missing
+    from the map are dropped."""
+    return F.filter(F.transform(ids, lambda i: F.try_element_at(mapping, i)), lambda n: n.isNotNull())
+
+
+def known_ids(ids: Column, mapping: Column) -> Column:
+    """The ids of ``ids`` that are keys of ``mapping``, in array order."""
+    return F.filter(ids, lambda i: F.map_contains_key(mapping, i))
