@@ -67,3 +67,14 @@ def names_of(ids: Column, mapping: Column) -> Column:
 def known_ids(ids: Column, mapping: Column) -> Column:
     """The ids of ``ids`` that are keys of ``mapping``, in array order."""
     return F.filter(ids, lambda i: F.map_contains_key(mapping, i))
+
+
+def known_set(ids: Column, mapping: Column) -> Column:
+    """The distinct ids of ``ids`` that are keys of ``mapping`` (a set
+    intersection, evaluated without a per-element lambda)."""
+    return F.array_intersect(ids, F.map_keys(mapping))
+
+
+def names_of_known(ids: Column, mapping: Column) -> Column:
+    """The names of ids that are all keys of ``mapping``, in array order."""
+    return F.transform(ids, lambda i: F.element_at(mapping, i))

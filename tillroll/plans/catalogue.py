@@ -14,7 +14,7 @@ DEFAULT_NEW_NAME = "Full House"
 
 def all_toppings_recipe(pizza_toppings: DataFrame) -> DataFrame:
     """One row: every topping id once, ascending, joined by ``', '``."""
-    ids = F.array_sort(F.collect_set("topping_id"))
+    ids = F.sort_array(F.collect_set("topping_id"))
     return pizza_toppings.agg(F.array_join(F.transform(ids, lambda i: i.cast("string")), ", ")
                               .alias("toppings"))
 

@@ -140,8 +140,8 @@ def merge_ratings(feed: DataFrame, store: TableStore, table: str = "current_rati
     incoming = current_ratings(batch).withColumn("bucket", bucket)
     if store.exists(table):
         existing = store.read(table)
-        touched = incoming.select("bucket").distinct()
-        prior = existing.join(touched, "bucket", "left_semi").select(*cols, "bucket")
+        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+        prior = existing.where(F.col("bucket").isin(touched)).select(*cols, "bucket")
         merged = current_ratings(prior.unionByName(incoming.select(*cols, "bucket")).drop("bucket"))
         store.replace_partitions(table, merged.withColumn("bucket", bucket), ["bucket"])
     else:

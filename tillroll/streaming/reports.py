@@ -43,8 +43,9 @@ def order_volume_stream(lines: DataFrame, store: TableStore, checkpoint: str,
     watermark of ``lateness`` behind the latest order time, so lines of an
     order that arrive late (within ``lateness``) still land in their window
     while the state of older windows is dropped. Each batch upserts the
-    changed ``(window, order)`` counts into ``order_volume_orders`` and
-    rebuilds the hourly rows of the touched days in ``order_volume``.
+    changed ``(window, order)`` counts into ``order_volume_orders``
+    (partitioned by day) and rebuilds the hourly rows of the rewritten days
+    in ``order_volume``.
     """
     events = lines.withColumn("event_time", wall_clock_as_instant("order_time"))
     counts = (events.withWatermark("event_time", lateness)
@@ -53,16 +54,17 @@ def order_volume_stream(lines: DataFrame, store: TableStore, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select(instant_as_wall_clock("w.start").alias("window_start"), "order_id", "n").persist()
-        upsert_by_key(store, "order_volume_orders", updates, ["window_start", "order_id"],
-                      partition=("day", F.to_date("window_start")))
-        days = updates.select(F.to_date("window_start").alias("day")).distinct()
-        hourly = (store.read("order_volume_orders").join(days, "day", "left_semi")
-                  .groupBy("day", "window_start")
-                  .agg(F.sum("n").alias("pizzas"), F.count(F.lit(1)).alias("orders")))
-        if store.exists("order_volume"):
-            store.replace_partitions("order_volume", hourly, ["day"])
-        else:
-            store.replace("order_volume", hourly, partition_by=["day"])
+        rewritten = upsert_by_key(store, "order_volume_orders", updates, ["window_start", "order_id"],
+                                  partition=("day", F.to_date("window_start")))
+        if rewritten is not None:
+            # The rewritten day partitions hold every order of those days, so
+            # their hourly rows are complete without reading the table again.
+            hourly = (rewritten.groupBy("day", "window_start")
+                      .agg(F.sum("n").alias("pizzas"), F.count(F.lit(1)).alias("orders")))
+            if store.exists("order_volume"):
+                store.replace_partitions("order_volume", hourly, ["day"], reads_itself=False)
+            else:
+                store.replace("order_volume", hourly, partition_by=["day"])
         updates.unpersist()
 
     return _start(counts, "order_volume_stream", checkpoint, handle, available_now)
@@ -102,6 +104,9 @@ def rating_latest_stream(feed: DataFrame, store: TableStore, checkpoint: str,
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        if batch.isEmpty():
+            batch.unpersist()
+            return
         merge_ratings(batch, store)
         versions = (batch.where(valid_rating(F.col("rating")))
                     .select("order_id", "rating", "rating_time").distinct())

@@ -23,8 +23,16 @@ def bucket_of(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def touched_partitions(df: DataFrame, column: str) -> list:
+    """The distinct partition values present in ``df``. The list is bounded
+    by the number of partitions of the target table (table metadata, not
+    data), and used as a literal filter so the scan reads only those
+    partition folders."""
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
 def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: Sequence[str],
-                  buckets: int = DEFAULT_BUCKETS, partition: tuple[str, Column] | None = None) -> None:
+                  buckets: int = DEFAULT_BUCKETS, partition: tuple[str, Column] | None = None) -> DataFrame | None:
     """Replace the rows of ``table`` whose ``keys`` appear in ``updates`` with
     the ``updates`` rows, and add the rest. ``updates`` must hold one row per
     key (streaming update mode emits exactly that: the new running value of
@@ -32,17 +40,20 @@ def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: Seque
 
     The table is partitioned by ``partition`` (a name and an expression
     that depends only on the keys), by default ``buckets`` hash buckets of
-    the keys.
+    the keys. Returns the full new content of the rewritten partitions
+    (None when ``updates`` is empty).
     """
     cols = updates.columns
     part_name, part_expr = partition or ("bucket", bucket_of(keys, buckets))
     incoming = updates.withColumn(part_name, part_expr)
+    touched = touched_partitions(incoming, part_name)
+    if not touched:
+        return None
     if not store.exists(table):
         store.replace(table, incoming, partition_by=[part_name])
-        return
+        return incoming
     existing = store.read(table)
-    touched = incoming.select(part_name).distinct()
-    prior = existing.join(touched, part_name, "left_semi").select(*cols, part_name)
+    prior = existing.where(F.col(part_name).isin(touched)).select(*cols, part_name)
     kept = prior.join(incoming.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(incoming)
-    store.replace_partitions(table, merged, [part_name])
+    return store.replace_partitions(table, merged, [part_name])
