@@ -32,8 +32,13 @@ def weekday_name(c: Column | str) -> Column:
 
 def elapsed_minutes(start: Column | str, end: Column | str) -> Column:
     """Whole minutes from ``start`` to ``end``, truncated toward zero, hours
-    counted in full (75 minutes is 75)."""
-    return F.timestamp_diff("MINUTE", _col(start), _col(end))
+    counted in full (75 minutes is 75).
+
+    Computed from the ``end - start`` interval, which for ``timestamp_ntz``
+    is pure wall-clock arithmetic; ``timestamp_diff`` would instead apply the
+    session time zone and be an hour off across a daylight-saving change.
+    """
+    return (_col(end) - _col(start)).cast("interval minute").cast("bigint")
 
 
 def minute_field(start: Column | str, end: Column | str) -> Column:
@@ -56,7 +61,11 @@ def wall_clock_as_instant(c: Column | str) -> Column:
     """A ``timestamp_ntz`` wall-clock time as the ``timestamp`` instant with
     the same reading in UTC, independent of the session time zone (streaming
     watermarks need an instant)."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), _col(c))
+    since = _col(c) - F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    micros = (F.extract(F.lit("DAY"), since).cast("bigint") * F.lit(86_400_000_000)
+              + F.extract(F.lit("HOUR"), since).cast("bigint") * F.lit(3_600_000_000)
+              + F.extract(F.lit("MINUTE"), since).cast("bigint") * F.lit(60_000_000)
+              + (F.extract(F.lit("SECOND"), since) * F.lit(1_000_000)).cast("bigint"))
     return F.timestamp_micros(micros)
 
 
