@@ -27,6 +27,17 @@ BONUS_DAYS = 7
 DEFAULT_BONUS_PRODUCT_ID = 1
 DEFAULT_BONUS_NAME = "salmon nigiri set"
 DEFAULT_PROMO_AS_OF = dt.date(2025, 1, 31)
+#: Size (log2 of buckets) of the distinct-count sketches.
+DISTINCT_SKETCH_LG_K = 16
+
+
+def approx_distinct(column: str, lg_config_k: int = DISTINCT_SKETCH_LG_K) -> Column:
+    """Estimated distinct count of ``column`` from a mergeable HyperLogLog
+    sketch with ``2 ** lg_config_k`` buckets (relative standard error about
+    ``1.04 / sqrt(2 ** lg_config_k)``, 0.4% at the default; small groups are
+    counted exactly). ``hll_sketch_agg`` keeps the sketches themselves when
+    they are to be stored and merged later with ``hll_union_agg``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("double")
 
 
 def matched_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -288,10 +299,14 @@ def enrich_purchases(purchases: DataFrame, menu: DataFrame) -> tuple[DataFrame,
     return clean, quarantined
 
 
-def approx_monthly_diners(purchases: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """Approximate distinct diners per month (HyperLogLog++ sketches merged
-    across tasks) and the exact purchase count."""
+def approx_monthly_diners(purchases: DataFrame, lg_config_k: int = DISTINCT_SKETCH_LG_K) -> DataFrame:
+    """Approximate distinct diners per month and the exact purchase count.
+
+    Each task builds a HyperLogLog sketch per month and only the sketches are
+    shuffled and merged, so the cost does not grow with the number of
+    distinct diners.
+    """
     return purchases.groupBy(month_start("order_date").alias("month")).agg(
-        F.approx_count_distinct("customer_id", relative_error).cast("double").alias("diners"),
+        approx_distinct("customer_id", lg_config_k).alias("diners"),
         F.count(F.lit(1)).alias("purchases"),
     )

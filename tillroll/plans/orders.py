@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import is_missing, marks_change
 from tillroll.functions.time import iso_weekday, month_start, weekday_name
 from tillroll.plans.cleaning import delivered_lines, distinct_deliveries, clean_deliveries
+from tillroll.plans.loyalty import DISTINCT_SKETCH_LG_K, approx_distinct
 from tillroll.plans.pricing import line_revenue
 
 
@@ -177,9 +178,10 @@ def order_status_funnel(lines: DataFrame, runner_orders: DataFrame, rating_feed:
     )
 
 
-def approx_daily_active_customers(lines: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """Approximate distinct customers per order day, exact line count."""
+def approx_daily_active_customers(lines: DataFrame, lg_config_k: int = DISTINCT_SKETCH_LG_K) -> DataFrame:
+    """Approximate distinct customers per order day (merged HyperLogLog
+    sketches), exact line count."""
     return lines.groupBy(F.to_date("order_time").alias("day")).agg(
-        F.approx_count_distinct("customer_id", relative_error).cast("double").alias("customers"),
+        approx_distinct("customer_id", lg_config_k).alias("customers"),
         F.count(F.lit(1)).alias("pizzas"),
     )
