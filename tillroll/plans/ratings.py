@@ -17,6 +17,7 @@ from tillroll.operators.ranking import best_per_key
 from tillroll.plans.cleaning import delivered, distinct_deliveries, rounded_speed, speed_kmh
 from tillroll.sources.schemas import RATINGS_TABLE
 from tillroll.sources.tables import TableStore, conform
+from tillroll.streaming.sinks import upsert_by_key
 
 MIN_RATING = 1
 MAX_RATING = 5
@@ -118,33 +119,24 @@ def load_ratings_table(rating_feed: DataFrame, store: TableStore, table: str = "
 
 
 def merge_ratings(feed: DataFrame, store: TableStore, table: str = "current_ratings",
-                  quarantine: str = "rating_quarantine", buckets: int = 64) -> DataFrame:
+                  quarantine: str = "rating_quarantine", buckets: int | None = None) -> DataFrame:
     """Upsert a batch of feed rows into the current-ratings table keyed by
     ``order_id``; rows with a NULL or out-of-range rating go to the
     quarantine table instead. Returns the merged table.
 
-    The table is partitioned into ``buckets`` hash buckets of ``order_id``.
-    Only buckets the batch touches are read, merged and overwritten (dynamic
-    partition overwrite), so a small batch never rewrites the whole table.
-    The merge keeps the greatest ``(rating_time, rating, ...)`` per order,
-    which is associative and idempotent: rerunning a batch, or merging the
-    feed in any split into batches, gives the same table.
+    Both tables are partitioned into hash buckets of their key (by default
+    as many as the session's shuffle partitions); a batch reads, merges and
+    overwrites only the buckets it touches. The merge keeps the greatest
+    ``(rating_time, rating, customer_id, runner_id)`` per order, which is
+    associative and idempotent: rerunning a batch, or merging the feed in
+    any split into batches, gives the same table. The quarantine holds each
+    distinct invalid row once.
     """
     cols = ["order_id", "customer_id", "runner_id", "rating", "rating_time"]
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
     batch = feed.select(*cols)
-    invalid = batch.where(~valid_rating(F.col("rating")))
-    old_bad = store.read_or_empty(quarantine, batch.schema)
-    store.replace(quarantine, old_bad.unionByName(invalid).distinct(), reads_itself=True)
-
-    incoming = current_ratings(batch).withColumn("bucket", bucket)
-    if store.exists(table):
-        existing = store.read(table)
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        prior = existing.where(F.col("bucket").isin(touched)).select(*cols, "bucket")
-        merged = current_ratings(prior.unionByName(incoming.select(*cols, "bucket")).drop("bucket"))
-        store.replace_partitions(table, merged.withColumn("bucket", bucket), ["bucket"])
-    else:
-        store.replace(table, incoming, partition_by=["bucket"])
-    out = store.read(table)
-    return out.select(*cols)
+    invalid = batch.where(~valid_rating(F.col("rating"))).distinct()
+    upsert_by_key(store, quarantine, invalid, cols, buckets=buckets)
+
+    upsert_by_key(store, table, current_ratings(batch), ["order_id"], buckets=buckets,
+                  combine=current_ratings)
+    return store.read(table).select(*cols)

@@ -9,17 +9,21 @@ cost of a batch follows the batch, not the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.tables import TableStore
 
-DEFAULT_BUCKETS = 64
+def default_buckets(spark) -> int:
+    """Hash buckets of an upserted table: as many as the session's shuffle
+    partitions, so bucket files are sized like shuffle partitions at any
+    scale and a batch rewrites only the buckets its keys fall in."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def bucket_of(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
@@ -32,7 +36,8 @@ def touched_partitions(df: DataFrame, column: str) -> list:
 
 
 def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: Sequence[str],
-                  buckets: int = DEFAULT_BUCKETS, partition: tuple[str, Column] | None = None) -> DataFrame | None:
+                  buckets: int | None = None, partition: tuple[str, Column] | None = None,
+                  combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
     """Replace the rows of ``table`` whose ``keys`` appear in ``updates`` with
     the ``updates`` rows, and add the rest. ``updates`` must hold one row per
     key (streaming update mode emits exactly that: the new running value of
@@ -40,11 +45,17 @@ def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: Seque
 
     The table is partitioned by ``partition`` (a name and an expression
     that depends only on the keys), by default ``buckets`` hash buckets of
-    the keys. Returns the full new content of the rewritten partitions
+    the keys (default: the session's shuffle partitions). Keys are matched
+    null-safely. With ``combine``, the rows of the touched partitions and
+    the updates are instead passed together to ``combine``, which must
+    return one row per key (for merges that keep, say, the latest value).
+    Returns the full new content of the rewritten partitions
     (None when ``updates`` is empty).
     """
     cols = updates.columns
-    part_name, part_expr = partition or ("bucket", bucket_of(keys, buckets))
+    if partition is None:
+        partition = ("bucket", bucket_of(keys, buckets or default_buckets(updates.sparkSession)))
+    part_name, part_expr = partition
     incoming = updates.withColumn(part_name, part_expr)
     touched = touched_partitions(incoming, part_name)
     if not touched:
@@ -54,6 +65,11 @@ def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: Seque
         return incoming
     existing = store.read(table)
     prior = existing.where(F.col(part_name).isin(touched)).select(*cols, part_name)
-    kept = prior.join(incoming.select(*keys), list(keys), "left_anti")
+    if combine is not None:
+        merged = combine(prior.drop(part_name).unionByName(updates)).withColumn(part_name, part_expr)
+        return store.replace_partitions(table, merged, [part_name])
+    new_keys = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    match = [prior[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
+    kept = prior.join(new_keys, match, "left_anti")
     merged = kept.unionByName(incoming)
     return store.replace_partitions(table, merged, [part_name])
