@@ -13,6 +13,7 @@ from tests import fixture
 from tillroll.sources import schemas
 from tillroll.sources.tables import TableStore
 from tillroll.streaming import jobs
+from tillroll.streaming.sinks import FRESH, add_counts_once, upsert_by_key
 
 T = dt.datetime
 
@@ -83,3 +84,18 @@ def test_points_stream_matches_batch_points(spark, area):
     got = rows(jobs.run_points(spark, landing, menu, store))
     assert got == [("m1", 590, 6), ("m2", 210, 2), ("n1", 160, 1)]
     assert rows(jobs.run_points(spark, landing, menu, store)) == got
+
+
+def test_replayed_batch_counts_once(spark, area):
+    _, store = area
+    from pyspark.sql import functions as F
+
+    def batch(rows, batch_id):
+        df = spark.createDataFrame(rows, "k string, n bigint")
+        return df.withColumn("last_batch", F.lit(batch_id).cast("bigint")).withColumn(FRESH, F.lit(True))
+
+    for batch_id, data in ((0, [("a", 2), ("b", 1)]), (1, [("a", 3)]), (1, [("a", 3)]), (2, [("b", 4)])):
+        upsert_by_key(store, "counts", batch(data, batch_id), ["k"], buckets=4,
+                      combine=add_counts_once(["k"], "n", batch_id))
+    got = rows(store.read("counts").select("k", "n", "last_batch"))
+    assert got == [("a", 5, 1), ("b", 5, 2)]

@@ -53,23 +53,3 @@ def anchored_period(c: Column | str, anchor: Column) -> Column:
     days = F.datediff(F.to_date(_col(c)), anchor)
     return (F.floor(days / F.lit(7)) + F.lit(1)).cast("int")
 
-
-_EPOCH_NTZ = "1970-01-01 00:00:00"
-
-
-def wall_clock_as_instant(c: Column | str) -> Column:
-    """A ``timestamp_ntz`` wall-clock time as the ``timestamp`` instant with
-    the same reading in UTC, independent of the session time zone (streaming
-    watermarks need an instant)."""
-    since = _col(c) - F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
-    micros = (F.extract(F.lit("DAY"), since).cast("bigint") * F.lit(86_400_000_000)
-              + F.extract(F.lit("HOUR"), since).cast("bigint") * F.lit(3_600_000_000)
-              + F.extract(F.lit("MINUTE"), since).cast("bigint") * F.lit(60_000_000)
-              + (F.extract(F.lit("SECOND"), since) * F.lit(1_000_000)).cast("bigint"))
-    return F.timestamp_micros(micros)
-
-
-def instant_as_wall_clock(c: Column | str) -> Column:
-    """Inverse of ``wall_clock_as_instant``: the UTC reading of an instant as
-    ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.lit(_EPOCH_NTZ).cast("timestamp_ntz"))

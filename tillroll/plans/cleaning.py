@@ -50,12 +50,16 @@ def clean_lines(customer_orders: DataFrame) -> DataFrame:
 
 
 def distinct_deliveries(runner_orders: DataFrame) -> DataFrame:
-    """One raw row per ``order_id``. Rows sharing an order id are copies, so
-    this is the deduplication; should they ever differ, the smallest row is
-    kept so the result is still deterministic."""
-    packed = F.min(F.struct("runner_id", "pickup_time", "distance", "duration")).alias("_r")
-    return (runner_orders.groupBy("order_id").agg(packed)
-            .select("order_id", "_r.runner_id", "_r.pickup_time", "_r.distance", "_r.duration"))
+    """One raw row per delivery: repeated dispatch rows of an order are
+    copies and collapse into one.
+
+    The rows are hash-partitioned by ``order_id`` and then deduplicated
+    (a hash aggregate on the whole row); the result stays partitioned by
+    ``order_id``, so the join with order lines that follows in most reports
+    shuffles only the lines.
+    """
+    cols = ["order_id", "runner_id", "pickup_time", "distance", "duration"]
+    return runner_orders.select(*cols).repartition("order_id").distinct()
 
 
 def clean_deliveries(runner_orders: DataFrame) -> DataFrame:

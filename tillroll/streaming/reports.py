@@ -4,12 +4,13 @@ reports.
 Each function takes a *streaming* DataFrame of raw rows (for example
 ``spark.readStream.schema(...).parquet(landing_folder)``), starts a
 Structured Streaming query whose progress lives in ``checkpoint``, keeps the
-running result in a table of ``store``, and returns the started query. The
-stateful work (windowed counts, seen-id deduplication, per-key totals) is
-Spark's own state store, partitioned by the grouping key across the
-shuffle partitions; the sink is an idempotent upsert (see ``sinks``), so a
-restarted query resumes from its checkpoint without losing or double
-counting rows.
+running result in a table of ``store``, and returns the started query. Running
+state is either Spark's state store (seen-id deduplication, per-key
+totals), partitioned by the grouping key across the shuffle partitions, or
+the result table itself merged exactly once per batch (hourly volumes,
+where lines may be arbitrarily late); every sink is an idempotent upsert
+(see ``sinks``), so a restarted query resumes from its checkpoint without
+losing or double counting rows.
 """
 
 from __future__ import annotations
@@ -19,14 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.text import delivery_status
-from tillroll.functions.time import instant_as_wall_clock, wall_clock_as_instant
 from tillroll.plans.ratings import merge_ratings, valid_rating
 from tillroll.sources.tables import TableStore
-from tillroll.streaming.sinks import upsert_by_key
-
-#: How far behind the latest order time a late line is still counted.
-ORDER_LATENESS = "3 days"
-
+from tillroll.streaming.sinks import FRESH, add_counts_once, upsert_by_key
 
 def _start(stream: DataFrame, name: str, checkpoint: str, handler, available_now: bool) -> StreamingQuery:
     writer = (stream.writeStream.queryName(name).outputMode("update")
@@ -36,26 +32,27 @@ def _start(stream: DataFrame, name: str, checkpoint: str, handler, available_now
 
 
 def order_volume_stream(lines: DataFrame, store: TableStore, checkpoint: str,
-                        lateness: str = ORDER_LATENESS, available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True) -> StreamingQuery:
     """Pizzas and distinct orders per one-hour window of order time.
 
-    The stateful step counts lines per ``(window, order_id)`` with a
-    watermark of ``lateness`` behind the latest order time, so lines of an
-    order that arrive late (within ``lateness``) still land in their window
-    while the state of older windows is dropped. Each batch upserts the
-    changed ``(window, order)`` counts into ``order_volume_orders``
-    (partitioned by day) and rebuilds the hourly rows of the rewritten days
-    in ``order_volume``.
+    Lines may arrive long after newer ones, so nothing is dropped for
+    lateness: each micro-batch counts its lines per ``(window, order)`` and
+    adds them to ``order_volume_orders`` (partitioned by day) with an
+    exactly-once merge keyed on the batch id, then rebuilds the hourly rows
+    of the days it touched in ``order_volume``. The stream itself holds no
+    state, and a replayed batch never counts twice.
     """
-    events = lines.withColumn("event_time", wall_clock_as_instant("order_time"))
-    counts = (events.withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 hour").alias("w"), "order_id")
-              .agg(F.count(F.lit(1)).alias("n")))
+    keys = ["window_start", "order_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.select(instant_as_wall_clock("w.start").alias("window_start"), "order_id", "n").persist()
-        rewritten = upsert_by_key(store, "order_volume_orders", updates, ["window_start", "order_id"],
-                                  partition=("day", F.to_date("window_start")))
+        updates = (batch.groupBy(F.date_trunc("hour", "order_time").alias("window_start"), "order_id")
+                   .agg(F.count(F.lit(1)).alias("n"))
+                   .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
+                   .withColumn(FRESH, F.lit(True))
+                   .persist())
+        rewritten = upsert_by_key(store, "order_volume_orders", updates, keys,
+                                  partition=("day", F.to_date("window_start")),
+                                  combine=add_counts_once(keys, "n", batch_id))
         if rewritten is not None:
             # The rewritten day partitions hold every order of those days, so
             # their hourly rows are complete without reading the table again.
@@ -67,7 +64,10 @@ def order_volume_stream(lines: DataFrame, store: TableStore, checkpoint: str,
                 store.replace("order_volume", hourly, partition_by=["day"])
         updates.unpersist()
 
-    return _start(counts, "order_volume_stream", checkpoint, handle, available_now)
+    writer = (lines.writeStream.queryName("order_volume_stream")
+              .option("checkpointLocation", checkpoint).foreachBatch(handle))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
 
 
 def delivery_status_stream(dispatches: DataFrame, store: TableStore, checkpoint: str,

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.tables import TableStore
 
+#: Marks the rows of the current batch in the input of a ``combine``.
+FRESH = "_fresh"
+
+
 def default_buckets(spark) -> int:
     """Hash buckets of an upserted table: as many as the session's shuffle
     partitions, so bucket files are sized like shuffle partitions at any
@@ -52,7 +56,7 @@ def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: Seque
     Returns the full new content of the rewritten partitions
     (None when ``updates`` is empty).
     """
-    cols = updates.columns
+    cols = [c for c in updates.columns if c != FRESH]
     if partition is None:
         partition = ("bucket", bucket_of(keys, buckets or default_buckets(updates.sparkSession)))
     part_name, part_expr = partition
@@ -61,15 +65,43 @@ def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: Seque
     if not touched:
         return None
     if not store.exists(table):
-        store.replace(table, incoming, partition_by=[part_name])
-        return incoming
+        first = incoming if combine is None else combine(updates).withColumn(part_name, part_expr)
+        store.replace(table, first, partition_by=[part_name])
+        return first
     existing = store.read(table)
     prior = existing.where(F.col(part_name).isin(touched)).select(*cols, part_name)
     if combine is not None:
-        merged = combine(prior.drop(part_name).unionByName(updates)).withColumn(part_name, part_expr)
+        both = prior.drop(part_name).unionByName(updates, allowMissingColumns=True)
+        merged = combine(both).withColumn(part_name, part_expr)
         return store.replace_partitions(table, merged, [part_name])
     new_keys = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
     match = [prior[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
     kept = prior.join(new_keys, match, "left_anti")
     merged = kept.unionByName(incoming)
     return store.replace_partitions(table, merged, [part_name])
+
+
+def add_counts_once(keys: Sequence[str], count: str, batch_id: int) -> Callable[[DataFrame], DataFrame]:
+    """A ``combine`` for running counts that is exactly-once under replay.
+
+    Stored rows carry ``last_batch``, the id of the micro-batch that last
+    added to them. The current batch's rows (marked ``FRESH``) add their
+    ``count`` to a key only if the stored row has not already seen this
+    batch, so re-running a batch after a failure, even one that rewrote
+    some partitions, never counts twice.
+    """
+    def combine(rows: DataFrame) -> DataFrame:
+        fresh = F.coalesce(F.col(FRESH), F.lit(False))
+        agg = rows.groupBy(*keys).agg(
+            F.sum(F.when(~fresh, F.col(count))).alias("_prior"),
+            F.max(F.when(~fresh, F.col("last_batch"))).alias("_seen"),
+            F.sum(F.when(fresh, F.col(count))).alias("_new"),
+        )
+        applied = F.coalesce(F.col("_seen"), F.lit(-1)) >= F.lit(batch_id)
+        total = F.coalesce(F.col("_prior"), F.lit(0)) + F.when(applied, F.lit(0)).otherwise(
+            F.coalesce(F.col("_new"), F.lit(0)))
+        last = F.greatest(F.coalesce(F.col("_seen"), F.lit(-1)),
+                          F.when(F.col("_new").isNotNull(), F.lit(batch_id)).otherwise(F.lit(-1)))
+        return agg.select(*keys, total.cast("bigint").alias(count), last.cast("bigint").alias("last_batch"))
+    return combine
+
