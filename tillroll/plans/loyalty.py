@@ -84,15 +84,14 @@ def customer_first_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Every distinct dish name each diner bought on their first matched
     purchase date.
 
-    Names are first collected per ``(customer, day)``, then the earliest day's
-    set is picked with a struct minimum, so no task ever sorts one diner's
-    full purchase history.
+    The first date per diner is a hash aggregate of a date; the distinct
+    ``(diner, day, name)`` rows, at most one per dish and day however many
+    purchases a diner makes, are then semi-joined to it.
     """
-    per_day = (matched_purchases(purchases, menu)
-               .groupBy("customer_id", "order_date")
-               .agg(F.collect_set("product_name").alias("names")))
-    first = per_day.groupBy("customer_id").agg(F.min(F.struct("order_date", "names")).alias("_f"))
-    return first.select("customer_id", F.explode("_f.names").alias("product_name"))
+    matched = matched_purchases(purchases, menu)
+    first = matched.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
+    names = matched.select("customer_id", "order_date", "product_name").distinct()
+    return names.join(first, ["customer_id", "order_date"], "left_semi").select("customer_id", "product_name")
 
 
 def best_selling_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
