@@ -107,3 +107,8 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.for_dataset(spark, data_dir)
     report = ratings.delivery_report(t.customer_orders, t.runner_orders, t.rating_feed)
     return store.replace("delivery_report", report)
+
+
+def courier_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return plan.courier_weekly_trend(t.runner_orders, t.customer_orders, t.rating_feed)

@@ -87,6 +87,11 @@ def approx_monthly_diners(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.approx_monthly_diners(Tables(spark, data_dir).purchases)
 
 
+def member_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return plan.member_conversion_funnel(t.purchases, t.members, t.menu)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return models.customer_segments(t.purchases, t.menu)

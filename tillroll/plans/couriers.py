@@ -233,3 +233,31 @@ def courier_scorecard(runners: DataFrame, runner_orders: DataFrame, lines: DataF
     return out.select("runner_id", "registration_date",
                       F.coalesce(F.col("delivered_orders"), F.lit(0)).cast("bigint").alias("delivered_orders"),
                       "success_percent", "avg_wait_minutes", "avg_speed_kmh", "avg_rating")
+
+
+def courier_weekly_trend(runner_orders: DataFrame, lines: DataFrame, rating_feed: DataFrame) -> DataFrame:
+    """Per courier and Monday-based week of pickup: delivered orders, mean
+    whole-minute wait of those with lines, mean current rating of those
+    rated, and the change in deliveries against the courier's week seven
+    days earlier (NULL when that week has none).
+
+    Every input is reduced to one row per order before the joins on
+    ``order_id``; the week-over-week step is a join of the small weekly
+    table with itself shifted by seven days, not a window.
+    """
+    d = delivered(runner_orders).where(F.col("pickup_at").isNotNull())
+    orders = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    rated = current_ratings(rating_feed).select("order_id", "rating")
+    per_order = (d.join(orders, "order_id", "left").join(rated, "order_id", "left")
+                 .select("runner_id", week_start("pickup_at").alias("week_start"),
+                         elapsed_minutes("order_time", "pickup_at").cast("double").alias("wait"),
+                         F.col("rating").cast("double").alias("rating")))
+    weekly = per_order.groupBy("runner_id", "week_start").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.avg("wait").alias("mean_wait_minutes"),
+        F.avg("rating").alias("mean_rating"))
+    prev = weekly.select("runner_id", F.date_add("week_start", 7).alias("week_start"),
+                         F.col("deliveries").alias("prev_deliveries"))
+    out = weekly.join(prev, ["runner_id", "week_start"], "left")
+    return out.select("runner_id", "week_start", "deliveries", "mean_wait_minutes", "mean_rating",
+                      "prev_deliveries", (F.col("deliveries") - F.col("prev_deliveries")).alias("change"))

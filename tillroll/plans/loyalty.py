@@ -309,3 +309,26 @@ def approx_monthly_diners(purchases: DataFrame, lg_config_k: int = DISTINCT_SKET
         approx_distinct("customer_id", lg_config_k).alias("diners"),
         F.count(F.lit(1)).alias("purchases"),
     )
+
+
+def member_conversion_funnel(purchases: DataFrame, members: DataFrame, menu: DataFrame,
+                             window_days: int = 30) -> DataFrame:
+    """Per month of a diner's first matched purchase: new diners, those who
+    joined the programme within ``window_days`` days after (or on) that
+    first purchase, and those of them who bought again after joining.
+
+    Purchases are reduced to one row per ``(diner, day)`` before anything
+    meets the members table, and the funnel is one row per diner before the
+    monthly count.
+    """
+    days = matched_purchases(purchases, menu).select("customer_id", "order_date").distinct()
+    per_diner = days.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day"))
+    with_member = per_diner.join(distinct_members(members), "customer_id", "left")
+    joined = (F.col("join_date").isNotNull()
+              & F.col("join_date").between(F.col("first_day"), F.date_add("first_day", window_days)))
+    after = joined & (F.col("last_day") > F.col("join_date"))
+    return with_member.groupBy(month_start("first_day").alias("month")).agg(
+        F.count(F.lit(1)).alias("new_diners"),
+        F.count_if(joined).alias("joined_within_window"),
+        F.count_if(after).alias("bought_after_joining"))
