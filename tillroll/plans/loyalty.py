@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.time import month_start
 from tillroll.operators.ranking import top_k, top_with_ties
-from tillroll.operators.temporal import asof_join
+from tillroll.operators.temporal import asof_join, interval_join
 
 #: Points per currency unit, and the multiplier for bonus purchases.
 POINTS_PER_UNIT = 10
@@ -162,9 +162,8 @@ def loyalty_points_promo(purchases: DataFrame, members: DataFrame, menu: DataFra
     """Members' promotion points from joining to the last day of ``as_of``'s
     month, both ends inclusive."""
     cutoff = F.last_day(F.lit(as_of))
-    inside = (daily_item_counts(purchases, menu)
-              .join(distinct_members(members), "customer_id", "inner")
-              .where(F.col("order_date").between(F.col("join_date"), cutoff)))
+    inside = interval_join(daily_item_counts(purchases, menu), distinct_members(members), "customer_id",
+                           "order_date", F.col("join_date"), cutoff)
     pts = promo_points(F.col("n"), F.col("price"), F.col("product_name"), F.col("order_date"),
                        F.col("join_date"), bonus_name)
     return inside.groupBy("customer_id").agg(F.sum(pts).alias("points"))
