@@ -77,7 +77,12 @@ def test_wall_clock_arithmetic_ignores_session_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
-        minutes = df.select(time.elapsed_minutes("a", "t")).collect()[0][0]
+        minutes, hour, text_, day = df.select(
+            time.elapsed_minutes("a", "t"), time.hour_start("t"), time.wall_clock_text("t"),
+            time.weekday_name("t")).collect()[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert minutes == 40
+    assert hour == dt.datetime(2024, 3, 31, 2, 0, 0)
+    assert text_ == "2024-03-31 02:30:00"
+    assert day == "Sunday"

@@ -26,8 +26,23 @@ def iso_weekday(c: Column | str) -> Column:
 
 
 def weekday_name(c: Column | str) -> Column:
-    """English weekday name with an initial capital, ``'Monday'``..``'Sunday'``."""
-    return F.date_format(_col(c), "EEEE")
+    """English weekday name with an initial capital, ``'Monday'``..``'Sunday'``,
+    of the wall-clock date of ``c``."""
+    return F.date_format(F.to_date(_col(c)), "EEEE")
+
+
+def hour_start(c: Column | str) -> Column:
+    """The start of the wall-clock hour of a ``timestamp_ntz``, as
+    ``timestamp_ntz``. Built from the time's fields, so unlike
+    ``date_trunc`` it never passes through the session time zone."""
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def wall_clock_text(c: Column | str) -> Column:
+    """A ``timestamp_ntz`` as ``yyyy-MM-dd HH:mm:ss`` text, without time-zone
+    conversion."""
+    return F.substring(_col(c).cast("string"), 1, 19)
 
 
 def elapsed_minutes(start: Column | str, end: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.time import elapsed_minutes
+from tillroll.functions.time import elapsed_minutes, wall_clock_text
 from tillroll.operators.ranking import best_per_key
 from tillroll.plans.cleaning import delivered, distinct_deliveries, rounded_speed, speed_kmh
 from tillroll.sources.schemas import RATINGS_TABLE
@@ -87,7 +87,7 @@ def delivery_report(lines: DataFrame, runner_orders: DataFrame, rating_feed: Dat
             .join(ratings, "order_id", "inner"))
     return rows.select(
         "customer_id", "order_id", "runner_id", "rating",
-        F.date_format("order_time", "yyyy-MM-dd HH:mm:ss").alias("order_time"),
+        wall_clock_text("order_time").alias("order_time"),
         "pickup_time",
         elapsed_minutes("order_time", "pickup_at").alias("time_between_order_and_pickup"),
         F.col("minutes").alias("delivery_time_in_minutes"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.text import delivery_status
+from tillroll.functions.time import hour_start
 from tillroll.plans.ratings import merge_ratings, valid_rating
 from tillroll.sources.tables import TableStore
 from tillroll.streaming.sinks import FRESH, add_counts_once, upsert_by_key
@@ -45,7 +46,7 @@ def order_volume_stream(lines: DataFrame, store: TableStore, checkpoint: str,
     keys = ["window_start", "order_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = (batch.groupBy(F.date_trunc("hour", "order_time").alias("window_start"), "order_id")
+        updates = (batch.groupBy(hour_start("order_time").alias("window_start"), "order_id")
                    .agg(F.count(F.lit(1)).alias("n"))
                    .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
                    .withColumn(FRESH, F.lit(True))
