@@ -20,7 +20,8 @@ def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry
     """One row per ``keys``: the row with the smallest (or ``largest``)
     ``order`` tuple, with ``carry`` columns taken from that same row.
 
-    Ties on ``order`` are broken by the ``carry`` columns in the given order.
+    Ties on ``order`` are broken by the ``carry`` columns in the given order;
+    NULLs compare lowest, so filter them first when they must not win.
     This is a grouped ``min``/``max`` of a struct, so Spark aggregates
     partially on each map task and a hot key costs one row per task.
     """
