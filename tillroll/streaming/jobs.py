@@ -3,11 +3,17 @@
 Files land in arrival order; the file source picks them up oldest first,
 ``files_per_batch`` at a time, and each run processes whatever has landed
 since the last run (``availableNow``), resuming from the query's checkpoint.
-Results are returned as the written tables read back.
+Results are returned as the written tables read back. ``state_partitions``
+sets the shuffle partitions of a stream when it first starts (its state
+store partitions and the hash buckets of its tables); size it to the
+stream's data, as for any shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import stream_checkpoint
@@ -16,6 +22,24 @@ from tillroll.sources.tables import TableStore
 from tillroll.streaming import reports
 
 
+@contextmanager
+def _stream_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start a stream with ``partitions`` shuffle partitions. A streaming
+    query runs on a copy of the session taken at start, and its state
+    partitioning is then fixed in its checkpoint, so the setting is applied
+    only while the query starts and the caller's session is restored."""
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def _landing(spark: SparkSession, folder: str, schema, files_per_batch: int) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
@@ -25,32 +49,37 @@ def _checkpoint(spark: SparkSession, store: TableStore, name: str) -> str:
     return stream_checkpoint(spark, f"{store.root.rstrip('/').split('/')[-1]}/{name}")
 
 
-def run_order_volume(spark: SparkSession, landing: str, store: TableStore, files_per_batch: int = 1) -> DataFrame:
-    q = reports.order_volume_stream(_landing(spark, landing, CUSTOMER_ORDERS, files_per_batch), store,
-                                    _checkpoint(spark, store, "order_volume_stream"))
+def run_order_volume(spark: SparkSession, landing: str, store: TableStore, files_per_batch: int = 1,
+                     state_partitions: int | None = None) -> DataFrame:
+    with _stream_partitions(spark, state_partitions):
+        q = reports.order_volume_stream(_landing(spark, landing, CUSTOMER_ORDERS, files_per_batch), store,
+                                        _checkpoint(spark, store, "order_volume_stream"))
     q.awaitTermination()
     return reports.order_volume_result(store)
 
 
 def run_delivery_status(spark: SparkSession, landing: str, store: TableStore,
-                        files_per_batch: int = 1) -> DataFrame:
-    q = reports.delivery_status_stream(_landing(spark, landing, RUNNER_ORDERS, files_per_batch), store,
-                                       _checkpoint(spark, store, "delivery_status_stream"))
+                        files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
+    with _stream_partitions(spark, state_partitions):
+        q = reports.delivery_status_stream(_landing(spark, landing, RUNNER_ORDERS, files_per_batch), store,
+                                           _checkpoint(spark, store, "delivery_status_stream"))
     q.awaitTermination()
     return store.read("delivery_status").select("runner_id", "delivered", "failed", "unknown")
 
 
 def run_rating_latest(spark: SparkSession, landing: str, store: TableStore,
-                      files_per_batch: int = 1) -> DataFrame:
-    q = reports.rating_latest_stream(_landing(spark, landing, RATING_FEED, files_per_batch), store,
-                                     _checkpoint(spark, store, "rating_latest_stream"))
+                      files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
+    with _stream_partitions(spark, state_partitions):
+        q = reports.rating_latest_stream(_landing(spark, landing, RATING_FEED, files_per_batch), store,
+                                         _checkpoint(spark, store, "rating_latest_stream"))
     q.awaitTermination()
     return reports.current_ratings_with_versions(store)
 
 
 def run_points(spark: SparkSession, landing: str, menu: DataFrame, store: TableStore,
-               files_per_batch: int = 1) -> DataFrame:
-    q = reports.points_stream(_landing(spark, landing, PURCHASES, files_per_batch), menu, store,
-                              _checkpoint(spark, store, "points_stream"))
+               files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
+    with _stream_partitions(spark, state_partitions):
+        q = reports.points_stream(_landing(spark, landing, PURCHASES, files_per_batch), menu, store,
+                                  _checkpoint(spark, store, "points_stream"))
     q.awaitTermination()
     return store.read("loyalty_points_running").select("customer_id", "total_points", "purchases")
