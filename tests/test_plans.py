@@ -7,7 +7,9 @@ from __future__ import annotations
 import pytest
 
 from tests.registry import job
+from tillroll.plans import catalogue, cleaning, couriers, loyalty, ratings
 from tillroll.plans.reference_sql import reference_sql
+from tillroll.sources.tables import Tables
 
 NAMES = sorted(reference_sql())
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "PythonUDF")
@@ -17,13 +19,27 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+WRITTEN = {
+    "clean_order_lines": lambda t: cleaning.clean_lines(t.customer_orders),
+    "clean_deliveries": lambda t: cleaning.clean_deliveries(t.runner_orders),
+    "load_loyalty_tables": lambda t: loyalty.enrich_purchases(t.purchases, t.menu)[0],
+    "customer_loyalty_summary": lambda t: loyalty.customer_loyalty_summary(t.purchases, t.members, t.menu),
+    "courier_scorecard": lambda t: couriers.courier_scorecard(t.runners, t.runner_orders, t.customer_orders,
+                                                              t.rating_feed),
+    "delivery_report": lambda t: ratings.delivery_report(t.customer_orders, t.runner_orders, t.rating_feed),
+    "ratings_table_load": lambda t: ratings.with_ordered_ids(t.rating_feed),
+    "rating_merge": lambda t: ratings.current_ratings(t.rating_feed),
+    "menu_item_addition": lambda t: catalogue.all_toppings_recipe(t.pizza_toppings),
+}
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_no_python_or_cartesian(spark, sf0001, name):
-    if name in ("menu_item_addition", "rating_merge", "ratings_table_load", "clean_order_lines",
-                "clean_deliveries", "load_loyalty_tables", "customer_loyalty_summary", "courier_scorecard",
-                "delivery_report"):
-        pytest.skip("returns a written table read back")
-    text = plan_text(job(name)(spark, sf0001))
+    if name in WRITTEN:
+        df = WRITTEN[name](Tables(spark, sf0001))
+    else:
+        df = job(name)(spark, sf0001)
+    text = plan_text(df)
     for bad in FORBIDDEN:
         assert bad not in text, f"{name}: {bad}"
 
