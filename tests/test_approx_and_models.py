@@ -33,6 +33,21 @@ def test_approx_distinct_counts_within_two_percent(t):
         assert abs(est - r.n) <= 0.02 * r.n
 
 
+def test_daily_sketches_merge_into_ranges(t):
+    import datetime as dt
+    sketches = orders.daily_customer_sketches(t.customer_orders).cache()
+    first, last = dt.date(2024, 3, 1), dt.date(2024, 5, 31)
+    got = orders.customers_between(sketches, first, last).collect()[0]
+    in_range = t.customer_orders.where(F.to_date("order_time").between(F.lit(first), F.lit(last)))
+    exact = in_range.select("customer_id").distinct().count()
+    assert got.pizzas == in_range.count()
+    assert abs(got.customers - exact) <= 0.02 * exact
+    daily = {r.day: r.customers for r in sketches.collect()}
+    approx = {r.day: r.customers for r in orders.approx_daily_active_customers(t.customer_orders).collect()}
+    assert daily == approx
+    sketches.unpersist()
+
+
 def _rank_ok(values, q, got):
     values = sorted(values)
     n = len(values)

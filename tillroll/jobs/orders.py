@@ -85,6 +85,10 @@ def approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFra
     return plan.approx_daily_active_customers(Tables(spark, data_dir).customer_orders)
 
 
+def daily_customer_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.daily_customer_sketches(Tables(spark, data_dir).customer_orders)
+
+
 def gross_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return pricing.gross_revenue(t.customer_orders, t.runner_orders, t.pizza_names)

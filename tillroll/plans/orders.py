@@ -185,3 +185,23 @@ def approx_daily_active_customers(lines: DataFrame, lg_config_k: int = DISTINCT_
         approx_distinct("customer_id", lg_config_k).alias("customers"),
         F.count(F.lit(1)).alias("pizzas"),
     )
+
+
+def daily_customer_sketches(lines: DataFrame, lg_config_k: int = DISTINCT_SKETCH_LG_K) -> DataFrame:
+    """One row per order day: a mergeable HyperLogLog sketch of the day's
+    customers, its estimate and the exact line count. Stored as a table, the
+    sketches answer distinct-customer questions for any range of days with
+    ``customers_between`` without rescanning the lines."""
+    return lines.groupBy(F.to_date("order_time").alias("day")).agg(
+        F.hll_sketch_agg("customer_id", lg_config_k).alias("customers_sketch"),
+        F.count(F.lit(1)).alias("pizzas"),
+    ).select("day", "customers_sketch",
+             F.hll_sketch_estimate("customers_sketch").cast("double").alias("customers"), "pizzas")
+
+
+def customers_between(sketches: DataFrame, first_day, last_day) -> DataFrame:
+    """Estimated distinct customers over ``first_day``..``last_day`` (both
+    included), by merging the stored daily sketches."""
+    days = sketches.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    return days.agg(F.hll_sketch_estimate(F.hll_union_agg("customers_sketch")).cast("double").alias("customers"),
+                    F.sum("pizzas").alias("pizzas"))
