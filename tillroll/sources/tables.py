@@ -102,8 +102,9 @@ class TableStore:
         """The store for results derived from the tables in ``data_dir``: a
         namespace of its own under the table root, so results of different
         inputs never mix."""
-        tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-        base = os.path.basename(os.path.normpath(data_dir)) or "data"
+        source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+        tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+        base = source.rstrip("/").split("/")[-1] or "data"
         return cls(spark, f"{table_root(spark)}/{base}-{tag}")
 
     def path(self, name: str) -> str:
