@@ -104,3 +104,32 @@ def test_result_ignores_input_partitioning(t):
     a = sorted(orders.weekday_hour_volume(lines).collect())
     b = sorted(orders.weekday_hour_volume(lines.repartition(37, "customer_id")).collect())
     assert a == b
+
+
+def _shuffled(df, n, seed):
+    """The same rows in another partitioning and order."""
+    from pyspark.sql import functions as F
+    return df.withColumn("_r", F.rand(seed)).repartition(n, "_r").sortWithinPartitions("_r").drop("_r")
+
+
+@pytest.mark.parametrize("report", [
+    lambda t: loyalty.customer_first_items(t.purchases, t.menu),
+    lambda t: loyalty.first_item_after_joining(t.purchases, t.members, t.menu),
+    lambda t: loyalty.last_item_before_joining(t.purchases, t.members, t.menu),
+    lambda t: loyalty.customer_visit_gaps(t.purchases),
+    lambda t: orders.customer_order_summary(t.customer_orders, t.runner_orders, t.pizza_names),
+    lambda t: couriers.courier_idle_time(t.runner_orders),
+    lambda t: ingredients.order_line_ingredients(t.customer_orders, t.pizza_names, t.pizza_recipes,
+                                                 t.pizza_toppings),
+    lambda t: ratings.courier_rating_summary(t.rating_feed, t.runner_orders),
+])
+def test_reports_ignore_partitioning_and_row_order(spark, sf001, report):
+    t = Tables(spark, sf001)
+    moved = Tables(spark, sf001)
+    for name in ("purchases", "members", "customer_orders", "runner_orders", "rating_feed"):
+        setattr(moved, name, _shuffled(getattr(t, name), 11, 3))
+    def key(r):
+        return [(v is not None, v) for v in r]
+    a = sorted((tuple(r) for r in report(t).collect()), key=key)
+    b = sorted((tuple(r) for r in report(moved).collect()), key=key)
+    assert a == b
