@@ -105,3 +105,20 @@ def test_menu_item_addition_job_has_one_more_row(spark, small_dir):
     again = table_jobs.menu_item_addition(spark, small_dir).count()
     assert first == again == len(fixture.NAMES) + 1
     assert os.path.isdir(TableStore.for_dataset(spark, small_dir).path("pizza_names"))
+
+
+def test_dataset_namespaces_keep_uris_and_differ_by_input(spark):
+    a = TableStore.for_dataset(spark, "hdfs://namenode/data/ops/sf1")
+    b = TableStore.for_dataset(spark, "hdfs://namenode/data/ops/sf1/")
+    c = TableStore.for_dataset(spark, "s3a://bucket/ops/sf1")
+    assert a.root == b.root
+    assert a.root != c.root
+    assert a.root.split("/")[-1].startswith("sf1-")
+
+
+def test_stream_partitions_apply_only_while_starting(spark):
+    from tillroll.streaming.jobs import _stream_partitions
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with _stream_partitions(spark, 3):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
