@@ -17,3 +17,9 @@ def test_runs_a_job_into_parquet(spark, sf0001):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/speed"
     assert main(["delivery_speed", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["order_id", "runner_id", "runner_average_speed"]
+
+
+def test_every_job_has_a_description():
+    from tillroll.__main__ import describe
+    for name, fn in available_jobs().items():
+        assert len(describe(name, fn).split()) >= 4, name

@@ -18,8 +18,15 @@ import sys
 from pyspark.sql import SparkSession
 
 from tillroll.jobs import couriers, ingredients, loyalty, orders, tables
+from tillroll.plans import catalogue, cleaning, models, pricing, quality, ratings
+from tillroll.plans import couriers as courier_plans
+from tillroll.plans import ingredients as ingredient_plans
+from tillroll.plans import loyalty as loyalty_plans
+from tillroll.plans import orders as order_plans
 
 _MODULES = (loyalty, orders, couriers, ingredients, tables)
+_PLAN_MODULES = (loyalty_plans, order_plans, courier_plans, ingredient_plans, pricing, ratings, quality,
+                 catalogue, cleaning, models)
 
 
 def available_jobs() -> dict:
@@ -32,6 +39,18 @@ def available_jobs() -> dict:
     return found
 
 
+def describe(name: str, fn) -> str:
+    """First line of the job's description, or of the report it runs."""
+    doc = inspect.getdoc(fn)
+    if not doc:
+        for module in _PLAN_MODULES:
+            plan = getattr(module, name, None)
+            if callable(plan) and inspect.getdoc(plan):
+                doc = inspect.getdoc(plan)
+                break
+    return (doc or "").split("\n\n")[0].replace("\n", " ")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tillroll", description="Run one tillroll job.")
     parser.add_argument("job", nargs="?", help="job name")
@@ -42,7 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list:
-        print("\n".join(sorted(jobs)))
+        for name in sorted(jobs):
+            print(f"{name:32s} {describe(name, jobs[name])}")
         return 0
     if args.job not in jobs or not args.data_dir:
         parser.error(f"give a job ({', '.join(sorted(jobs)[:5])}, ...; see --list) and a data folder")
