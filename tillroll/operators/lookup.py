@@ -64,11 +64,6 @@ def names_of(ids: Column, mapping: Column) -> Column:
     return F.filter(F.transform(ids, lambda i: F.try_element_at(mapping, i)), lambda n: n.isNotNull())
 
 
-def known_ids(ids: Column, mapping: Column) -> Column:
-    """The ids of ``ids`` that are keys of ``mapping``, in array order."""
-    return F.filter(ids, lambda i: F.map_contains_key(mapping, i))
-
-
 def known_set(ids: Column, mapping: Column) -> Column:
     """The distinct ids of ``ids`` that are keys of ``mapping`` (a set
     intersection, evaluated without a per-element lambda)."""

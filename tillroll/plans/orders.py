@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_missing, marks_change
 from tillroll.functions.time import iso_weekday, month_start, weekday_name
-from tillroll.plans.cleaning import delivered_lines, distinct_deliveries, clean_deliveries
+from tillroll.operators.ranking import dense_rank_within
+from tillroll.plans.cleaning import clean_deliveries, delivered_lines, distinct_deliveries
 from tillroll.plans.loyalty import DISTINCT_SKETCH_LG_K, approx_distinct
 from tillroll.plans.pricing import line_revenue
 
@@ -106,8 +107,7 @@ def item_popularity_by_month(lines: DataFrame, pizza_names: DataFrame) -> DataFr
     counts = (lines.join(pizza_names, "pizza_id", "inner")
               .groupBy(month_start("order_time").alias("month"), "pizza_name")
               .agg(F.count(F.lit(1)).alias("pizzas")))
-    w = Window.partitionBy("month").orderBy(F.col("pizzas").desc())
-    return counts.withColumn("rank", F.dense_rank().over(w))
+    return dense_rank_within(counts, ["month"], [F.col("pizzas").desc()])
 
 
 def order_size_histogram(lines: DataFrame) -> DataFrame:

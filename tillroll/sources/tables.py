@@ -124,11 +124,6 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
-    def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
-        if self.exists(name):
-            return self.read(name, schema)
-        return self.spark.createDataFrame([], schema)
-
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                 reads_itself: bool = False) -> DataFrame:
         """Write ``df`` as the whole of table ``name`` and return it read back."""
