@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from tillroll.llm.shingles import SLOTS, may_be_similar, parity, shingle_hashes, shingle_set, signatures, similar, slots
+from tillroll.llm.shingles import SLOTS, may_be_similar, parity, shingle_hashes, shingle_set, signatures, short_parity, similar, slots
 from tillroll.llm.stages import connected_components, row_key, written
 
 #: Parts in which the frequency sketch is added up.
@@ -38,7 +38,7 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = np.frombuffer(counts, np.dtype(f"u{len(counts) // width}"))
             totals[block] = totals.get(block, 0) + part.astype(np.int64)
     if totals:
-        hot = [np.packbits(x > x.mean() + 6 * x.mean() ** 0.5 + 16).tobytes() for x in totals.values()]
+        hot = [np.packbits(x > x.mean() + 4 * x.mean() ** 0.5 + 4).tobytes() for x in totals.values()]
         yield pa.record_batch([pa.array(totals, pa.int32()), pa.array(hot, pa.binary())], ["block", "hot"])
 
 
@@ -65,12 +65,12 @@ def _indexer(hot):
                     key = int.from_bytes(xxh3_64_digest(tokens.tobytes()), signed=True)
                     again = key in seen
                     seen.add(key)
-                    rows.append((key, len(tokens), None if again else parity(tokens), None if again else signatures(tokens, hot.value).view(np.int64)))
+                    rows.append((key, len(tokens), None if again else parity(tokens), None if again else short_parity(tokens), None if again else signatures(tokens, hot.value).view(np.int64)))
                 if len(seen) > 1_000_000:  # bounds memory; a repeat is only indexed again
                     seen.clear()
-                sets, sizes, parities, found = zip(*rows, strict=True)
-                columns = [part.column("key"), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(parities, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
-                yield pa.record_batch(columns, ["key", "set", "n", "parity", "signatures"])
+                sets, sizes, parities, short, found = zip(*rows, strict=True)
+                columns = [part.column("key"), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(parities, pa.binary()), pa.array(short, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.int64()))]
+                yield pa.record_batch(columns, ["key", "set", "n", "parity", "short", "signatures"])
 
     return index
 
@@ -133,8 +133,9 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the candidate pairs that are similar: first by a bound from
     their parities, then by comparing their whole texts."""
     near = written(_sides(pairs, sets.select("set", "n", "parity")).mapInArrow(_close, "a long, b long"))
+    # The list of needed texts grows with the corpus, so neither side is broadcast.
     needed = written(near.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "key"), "set"))
-    found = texts.join(needed, "key").dropDuplicates(["set"]).select("set", "text")
+    found = texts.join(needed.hint("merge"), "key").dropDuplicates(["set"]).select("set", "text")
     return written(_sides(near, found).mapInArrow(_verified, "a long, b long"))
 
 
@@ -160,8 +161,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), row_key(id_column, text_column).alias("key"))
     hot = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs.select("text")))
     key_type = docs.schema["key"].dataType.simpleString()
-    index = written(docs.select("key", "text").mapInArrow(_indexer(hot), f"key {key_type}, set long, n long, parity binary, signatures array<long>"))
-    sets = index.where("parity is not null and n > 0").groupBy("set").agg(F.min_by(F.struct("n", "parity", "key"), "key").alias("x")).select("set", "x.*")
+    index = written(docs.select("key", "text").mapInArrow(_indexer(hot), f"key {key_type}, set long, n long, parity binary, short array<long>, signatures array<long>"))
+    sets = index.where("parity is not null and n > 0").groupBy("set").agg(F.min_by(F.struct("n", "parity", "short", "key"), "key").alias("x")).select("set", "x.*")
 
     members = index.select(F.explode("signatures").alias("signature"), "set")
     order = F.xxhash64("set", F.pmod("signature", F.lit(_ORDERS)))
@@ -174,9 +175,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     placed = shared.join(roots.withColumnRenamed("node", "set"), "set", "left").select("signature", "set", F.coalesce("root", "set").alias("root"))
     split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
-    apart = written(placed.join(split, "signature"))
-    other = apart.select("signature", F.col("set").alias("b"), F.col("root").alias("other"))
-    rest = apart.withColumnRenamed("set", "a").join(other, "signature").where("a < b and root <> other").select("a", "b").distinct()
+    apart = written(placed.join(split, "signature").join(sets.select("set", "n", "short"), "set"))
+    other = apart.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set", "root", "n", "short")))
+    differ = sum((F.bit_count(F.col("short")[i].bitwiseXOR(F.col("other_short")[i])) for i in range(8)), F.lit(0))
+    open_pair = (F.col("set") < F.col("other_set")) & (F.col("root") != F.col("other_root")) & (9 * differ <= F.col("n") + F.col("other_n"))
+    rest = apart.join(other, "signature").where(open_pair).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
     links = links.union(_links(rest.join(first, ["a", "b"], "left_anti"), sets, docs))
 
     roots = connected_components(links).withColumnRenamed("node", "set")

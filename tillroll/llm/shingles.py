@@ -115,6 +115,11 @@ def parity(tokens: np.ndarray) -> bytes:
     return np.packbits(np.bincount((tokens >> np.uint64(22)).astype(np.int64) & (bits - 1), minlength=bits) & 1).tobytes()
 
 
+def short_parity(tokens: np.ndarray) -> np.ndarray:
+    """The same over 512 buckets, as eight whole numbers."""
+    return np.packbits(np.bincount((tokens >> np.uint64(55)).astype(np.int64), minlength=512) & 1).view(np.int64)
+
+
 def may_be_similar(n: int, a: bytes, m: int, b: bytes) -> bool:
     """False only if sets of n and m shingles with these parities cannot have
     a Jaccard similarity of 0.8: buckets of different parity bound the number
