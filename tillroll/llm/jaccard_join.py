@@ -139,25 +139,9 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     return written(_sides(near, found).mapInArrow(_verified, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Groups documents that are linked by near-equal texts.
-
-    A document's set holds its distinct runs of five words (ASCII letters
-    lower-cased, words split at ASCII white space), or its only run if it is
-    shorter. Two documents are linked if their sets have a Jaccard similarity
-    of 0.8 or more. The result is exact: no linked pair is missed.
-
-    Signatures are single shingles, or pairs of those that many texts share.
-    Documents with equal sets count as one from the start. The sets under a
-    signature are compared with a few neighbours each, which joins most large
-    groups; after that, only sets that are still apart are compared in full.
-
-    Returns a row for each document: its id, ``n_shingles``, and
-    ``component_id``, the smallest id that it reaches by links, its own
-    included. Null, empty and blank texts have no shingles and link to
-    nothing. Rows with a null id take part; a component whose ids are all null
-    has a null ``component_id``. Repeated rows are all returned.
-    """
+def _grouped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """For each document its key, the size ``n`` of its set, and ``root``, which
+    linked documents share; null without shingles."""
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), row_key(id_column, text_column).alias("key"))
     hot = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs.select("text")))
     key_type = docs.schema["key"].dataType.simpleString()
@@ -183,8 +167,39 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = links.union(_links(rest.join(first, ["a", "b"], "left_anti"), sets, docs))
 
     roots = connected_components(links).withColumnRenamed("node", "set")
-    placed = index.select("key.id", "set", "n").join(roots, "set", "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "set")))
+    return index.select("key", "set", "n").join(roots, "set", "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "set")))
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Groups documents that are linked by near-equal texts.
+
+    A document's set holds its distinct runs of five words (ASCII letters
+    lower-cased, words split at ASCII white space), or its only run if it is
+    shorter. Two documents are linked if their sets have a Jaccard similarity
+    of 0.8 or more. The result is exact: no linked pair is missed.
+
+    Signatures are single shingles, or pairs of those that many texts share.
+    Documents with equal sets count as one from the start. The sets under a
+    signature are compared with a few neighbours each, which joins most large
+    groups; after that, only sets that are still apart are compared in full.
+
+    Returns a row for each document: its id, ``n_shingles``, and
+    ``component_id``, the smallest id that it reaches by links, its own
+    included. Null, empty and blank texts have no shingles and link to
+    nothing. Rows with a null id take part; a component whose ids are all null
+    has a null ``component_id``. Repeated rows are all returned.
+    """
+    placed = _grouped(docs, id_column, text_column).select("key.id", "n", "root")
     least = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
     return placed.join(least, "root", "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")
     )
+
+
+def first_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The document with the smallest id of each group of ``near_duplicates``
+    (null before all), once if its row is repeated. Texts without words stay."""
+    placed = _grouped(docs, id_column, text_column)
+    kept = placed.where("root is not null").groupBy("root").agg(F.min("key").alias("key")).select("key").union(placed.where("root is null").select("key").distinct())
+    rows = docs.select(F.struct("*").alias("doc"), row_key(id_column, text_column).alias("key"))
+    return rows.join(kept, "key").dropDuplicates(["key"]).select("doc.*")
