@@ -25,7 +25,7 @@ def test_held_out_toxicity(spark):
 
 
 def test_odd_texts_have_a_toxicity(spark):
-    learned = spark.createDataFrame([("you nasty fool", 1), ("a fine day", 0), (None, 0), ("unlabelled", None)] * 20, "text string, toxic int")
+    learned = spark.createDataFrame([("you nasty fool", 1), ("a fine day", 0), (None, 0), ("unlabelled", None)] * 50, "text string, toxic int")
     docs = spark.createDataFrame([("nasty", 1), ("fine", 1), ("", 1), (None, None), ("nasty " * 200_000, 1)], "text string, score int")
     nasty, fine, empty, null, long = (r.score for r in score(docs, learn_weights(learned)).collect())
     assert nasty > fine and empty == null and long == nasty and 0 <= fine <= nasty <= 1

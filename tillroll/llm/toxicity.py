@@ -17,10 +17,12 @@ SLOTS = 1 << 20
 
 
 def features(text: str | None) -> np.ndarray:
-    """The slots of a text's words, word pairs and pairs with a word between."""
+    """The slots of a text's words, their stems (the first six bytes), word
+    pairs and pairs with a word between."""
     words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
     h = np.fromiter((crc32(w.strip(b".,;:!?\"'()")) for w in words), np.uint64, len(words))
-    mixed = [h, h[:-1] * np.uint64(0x9E3779B1) + h[1:], h[:-2] * np.uint64(0x85EBCA77) + h[2:] + np.uint64(1)]
+    stems = np.fromiter((crc32(w[:6]) for w in words), np.uint64, len(words)) + np.uint64(6)
+    mixed = [h, stems, h[:-1] * np.uint64(0x9E3779B1) + h[1:], h[:-2] * np.uint64(0x85EBCA77) + h[2:] + np.uint64(1)]
     found = np.sort((np.concatenate(mixed) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
     found = found[np.append(True, found[1:] != found[:-1])] if len(found) else found
     return np.append(found[found < SLOTS - 1], SLOTS - 1)
@@ -56,7 +58,7 @@ def sampled(labels: DataFrame, id_column: str = "doc_id", max_rows: int = 20_000
     return written(labels.where(part < max_rows))
 
 
-def learn_weights(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", epochs: int = 3, rate: float = 0.1, l1: float = 1.0, l2: float = 1.0) -> np.ndarray:
+def learn_weights(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic", epochs: int = 4, rate: float = 1.0, l1: float = 4.0, l2: float = 0.0) -> np.ndarray:
     """Weights of the hashed features, most of them 0.
 
     One learner reads all the rows, so give it a bounded sample of them. Rows
