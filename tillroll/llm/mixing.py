@@ -35,7 +35,7 @@ def _targets(cells: DataFrame, name: str, target: Mapping[str, float] | float) -
 
 def mix(
     docs: DataFrame, dimensions: Mapping[str, Column], targets: Mapping[str, Mapping[str, float] | float], id_column: str = "doc_id",
-    text_column: str = "text", seed: int = 0, tolerance: float = 0.001, max_rounds: int = 50,
+    text_column: str = "text", keep: float = 0.5, seed: int = 0, tolerance: float = 0.001, max_rounds: int = 50,
 ) -> DataFrame:
     """Samples documents so that the tokens have given shares in each dimension.
 
@@ -48,8 +48,10 @@ def mix(
     weights are scaled to one dimension's targets after the other until all
     shares are within ``tolerance``, or for ``max_rounds`` rounds if the
     targets exclude each other. A document is drawn with a probability in
-    proportion to its combination's weight per token, and the most wanted
-    combination is kept whole.
+    proportion to its combination's weight per token, so that the share
+    ``keep`` of all tokens is expected. Combinations that would need more
+    tokens than they have are kept whole and fall short of their targets; a
+    smaller ``keep`` leaves fewer of them.
 
     Returns the documents drawn, with ``probability``. The draw depends only on
     id, text and seed, so repeated rows share it. Null is a value like others.
@@ -77,8 +79,16 @@ def mix(
         weights = weights.drop(*gaps)
         if worst is None or worst <= tolerance:
             break
-    most = weights.agg(F.max(F.col("weight") / F.col("tokens"))).first()[0] or 1.0
-    chance = weights.select(F.struct(*names).alias("cell"), (F.col("weight") / F.col("tokens") / most).alias("probability"))
+    rate = F.col("weight") / F.col("tokens")
+    scale = keep * (weights.agg(F.sum("tokens")).first()[0] or 0)
+    for _ in range(max_rounds):  # each round spreads what the combinations that are kept whole cannot give
+        whole = scale * rate >= 1
+        full, rest, total = weights.agg(F.sum(F.when(whole, F.col("tokens"))), F.sum(F.when(~whole, F.col("weight"))), F.sum("tokens")).first()
+        wanted_scale = (keep * total - (full or 0)) / rest if rest else scale
+        if wanted_scale <= scale * (1 + tolerance):
+            break
+        scale = wanted_scale
+    chance = weights.select(F.struct(*names).alias("cell"), F.least(scale * rate, F.lit(1.0)).alias("probability"))
     draw = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     drawn = rows.where("tokens > 0").join(chance, "cell").where(draw < F.col("probability"))
     return drawn.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "probability"), "probability")

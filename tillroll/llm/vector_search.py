@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors searched together, and queries sent to them together.
-BLOCK, QUERIES = 4096, 512
+BLOCK, QUERIES = 4096, 128
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,11 +96,14 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, id_column: s
     total, queries = rows.agg(F.count("*"), F.count_if("asks")).first()
 
     def packed(rows: DataFrame, name: str, blocks: int) -> DataFrame:
-        group = rows.groupBy(F.size("v").alias(f"{name}_size"), F.pmod(F.xxhash64("id"), F.lit(max(1, blocks))).alias("block"))
+        group = rows.groupBy(F.size("v").alias("size"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("part"))
         members = group.agg(F.collect_list(F.struct("id", "v")).alias("rows"))
-        return members.select(f"{name}_size", F.col("rows.id").alias(f"{name}_ids"), F.flatten("rows.v").alias(f"{name}_values"))
+        return members.select("size", "part", F.col("rows.id").alias(f"{name}_ids"), F.flatten("rows.v").alias(f"{name}_values"))
 
-    pairs = packed(rows, "block", ceil(total / BLOCK)).crossJoin(packed(rows.where("asks"), "query", ceil(queries / QUERIES)))
-    found = pairs.where("block_size = query_size").drop("block_size", "query_size").mapInArrow(_searcher(k), "query_id long, vec_id long, score long")
+    parts = max(1, ceil(queries / QUERIES))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+    blocks = packed(rows, "block", max(1, ceil(total / BLOCK))).drop("part").select("*", every.alias("part"))
+    pairs = blocks.join(packed(rows.where("asks"), "query", parts), ["size", "part"])
+    found = pairs.drop("size", "part").mapInArrow(_searcher(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
