@@ -13,7 +13,7 @@ from tests import fixture
 from tillroll.sources import schemas
 from tillroll.sources.tables import TableStore
 from tillroll.streaming import jobs
-from tillroll.streaming.sinks import FRESH, add_counts_once, upsert_by_key
+from tillroll.streaming.sinks import FRESH, add_counts_once, hash_bucket, upsert_by_key
 
 T = dt.datetime
 
@@ -95,7 +95,7 @@ def test_replayed_batch_counts_once(spark, area):
         return df.withColumn("last_batch", F.lit(batch_id).cast("bigint")).withColumn(FRESH, F.lit(True))
 
     for batch_id, data in ((0, [("a", 2), ("b", 1)]), (1, [("a", 3)]), (1, [("a", 3)]), (2, [("b", 4)])):
-        upsert_by_key(store, "counts", batch(data, batch_id), ["k"], buckets=4,
+        upsert_by_key(store, "counts", batch(data, batch_id), ["k"], partition=hash_bucket(["k"], 4),
                       combine=add_counts_once(["k"], "n", batch_id))
     got = rows(store.read("counts").select("k", "n", "last_batch"))
     assert got == [("a", 5, 1), ("b", 5, 2)]

@@ -14,6 +14,7 @@ from tillroll.jobs import loyalty as loyalty_jobs
 from tillroll.jobs import tables as table_jobs
 from tillroll.plans import catalogue, ratings
 from tillroll.sources.tables import Tables, TableStore
+from tillroll.streaming import jobs
 
 
 @pytest.fixture()
@@ -68,6 +69,31 @@ def test_rating_merge_in_batches_equals_one_merge(spark, sf001):
     assert set(whole) <= feed_rows
 
 
+def test_rating_merge_ignores_the_shuffle_partitions(spark, sf001):
+    feed = Tables(spark, sf001).rating_feed
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    key, found = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(key)
+    try:
+        for partitions in (16, 4):
+            spark.conf.set(key, str(partitions))
+            found.append(rows(ratings.merge_ratings(feed, store)))
+            found.append(rows(store.read("rating_quarantine")))
+    finally:
+        spark.conf.set(key, before)
+    assert found[:2] == found[2:]
+    assert len({r[0] for r in found[0]}) == len(found[0])
+
+
+def test_rating_stream_continues_a_merged_table(spark, sf001, tmp_path):
+    feed = Tables(spark, sf001).rating_feed
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    merged = rows(ratings.merge_ratings(feed, store))
+    feed.repartition(3).write.parquet(str(tmp_path / "landing"))
+    latest = jobs.run_rating_latest(spark, str(tmp_path / "landing"), store, files_per_batch=2, state_partitions=2)
+    assert rows(latest.drop("versions")) == merged
+
+
 def test_clean_tables_rerun_the_same(spark, small_dir):
     a = rows(table_jobs.clean_order_lines(spark, small_dir))
     b = rows(table_jobs.clean_order_lines(spark, small_dir))

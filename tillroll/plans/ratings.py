@@ -17,7 +17,7 @@ from tillroll.operators.ranking import best_per_key
 from tillroll.plans.cleaning import delivered, distinct_deliveries, rounded_speed, speed_kmh
 from tillroll.sources.schemas import RATINGS_TABLE
 from tillroll.sources.tables import TableStore, conform
-from tillroll.streaming.sinks import upsert_by_key
+from tillroll.streaming.sinks import id_range, upsert_by_key
 
 MIN_RATING = 1
 MAX_RATING = 5
@@ -119,14 +119,14 @@ def load_ratings_table(rating_feed: DataFrame, store: TableStore, table: str = "
 
 
 def merge_ratings(feed: DataFrame, store: TableStore, table: str = "current_ratings",
-                  quarantine: str = "rating_quarantine", buckets: int | None = None) -> DataFrame:
+                  quarantine: str = "rating_quarantine") -> DataFrame:
     """Upsert a batch of feed rows into the current-ratings table keyed by
     ``order_id``; rows with a NULL or out-of-range rating go to the
     quarantine table instead. Returns the merged table.
 
-    Both tables are partitioned into hash buckets of their key (by default
-    as many as the session's shuffle partitions); a batch reads, merges and
-    overwrites only the buckets it touches. The merge keeps the greatest
+    Both tables are partitioned by ranges of ``order_id``; a batch reads, merges
+    and overwrites only the ranges it touches, which for new ratings are the
+    recent ones. The merge keeps the greatest
     ``(rating_time, rating, customer_id, runner_id)`` per order, which is
     associative and idempotent: rerunning a batch, or merging the feed in
     any split into batches, gives the same table. The quarantine holds each
@@ -135,8 +135,8 @@ def merge_ratings(feed: DataFrame, store: TableStore, table: str = "current_rati
     cols = ["order_id", "customer_id", "runner_id", "rating", "rating_time"]
     batch = feed.select(*cols)
     invalid = batch.where(~valid_rating(F.col("rating"))).distinct()
-    upsert_by_key(store, quarantine, invalid, cols, buckets=buckets)
+    upsert_by_key(store, quarantine, invalid, cols, partition=id_range("order_id"))
 
-    upsert_by_key(store, table, current_ratings(batch), ["order_id"], buckets=buckets,
+    upsert_by_key(store, table, current_ratings(batch), ["order_id"], partition=id_range("order_id"),
                   combine=current_ratings)
     return store.read(table).select(*cols)

@@ -139,18 +139,13 @@ class TableStore:
         writer.parquet(self.path(name))
         return self.read(name, df.schema if not partition_by else None)
 
-    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str],
-                           reads_itself: bool = True) -> DataFrame:
-        """Overwrite only the partitions of ``name`` that ``df`` holds rows
-        for; returns the rows written. When ``df`` reads the table itself it
-        is first fixed by a reliable checkpoint."""
-        df = df.repartition(*partition_by)
-        if reads_itself:
-            checkpoint_dir(self.spark)
-            df = df.checkpoint(eager=True)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Overwrite only the partitions of ``name`` that ``df`` holds rows for.
+
+        ``df`` may read the same table: the old files are removed only when all
+        new ones are written."""
+        (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
-        return df
 
     def append(self, name: str, df: DataFrame) -> None:
         df.write.mode("append").parquet(self.path(name))

@@ -4,9 +4,8 @@ Files land in arrival order; the file source picks them up oldest first,
 ``files_per_batch`` at a time, and each run processes whatever has landed
 since the last run (``availableNow``), resuming from the query's checkpoint.
 Results are returned as the written tables read back. ``state_partitions``
-sets the shuffle partitions of a stream when it first starts (its state
-store partitions and the hash buckets of its tables); size it to the
-stream's data, as for any shuffle.
+sets the shuffle partitions of a stream when it first starts, and so those of
+its state store; size it to the stream's data, as for any shuffle.
 """
 
 from __future__ import annotations

@@ -23,7 +23,7 @@ from tillroll.functions.text import delivery_status
 from tillroll.functions.time import hour_start
 from tillroll.plans.ratings import merge_ratings, valid_rating
 from tillroll.sources.tables import TableStore
-from tillroll.streaming.sinks import FRESH, add_counts_once, upsert_by_key
+from tillroll.streaming.sinks import FRESH, add_counts_once, id_range, upsert_by_key
 
 def _start(stream: DataFrame, name: str, checkpoint: str, handler, available_now: bool) -> StreamingQuery:
     writer = (stream.writeStream.queryName(name).outputMode("update")
@@ -60,7 +60,7 @@ def order_volume_stream(lines: DataFrame, store: TableStore, checkpoint: str,
             hourly = (rewritten.groupBy("day", "window_start")
                       .agg(F.sum("n").alias("pizzas"), F.count(F.lit(1)).alias("orders")))
             if store.exists("order_volume"):
-                store.replace_partitions("order_volume", hourly, ["day"], reads_itself=False)
+                store.replace_partitions("order_volume", hourly, ["day"])
             else:
                 store.replace("order_volume", hourly, partition_by=["day"])
         updates.unpersist()
@@ -88,7 +88,7 @@ def delivery_status_stream(dispatches: DataFrame, store: TableStore, checkpoint:
                    F.count_if(status == "unknown").alias("unknown")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(store, "delivery_status", batch.persist(), ["runner_id"])
+        upsert_by_key(store, "delivery_status", batch.persist(), ["runner_id"], partition=id_range("runner_id"))
         batch.unpersist()
 
     return _start(counts, "delivery_status_stream", checkpoint, handle, available_now)
@@ -111,7 +111,7 @@ def rating_latest_stream(feed: DataFrame, store: TableStore, checkpoint: str,
         merge_ratings(batch, store)
         versions = (batch.where(valid_rating(F.col("rating")))
                     .select("order_id", "rating", "rating_time").distinct())
-        upsert_by_key(store, "rating_versions", versions, ["order_id", "rating", "rating_time"])
+        upsert_by_key(store, "rating_versions", versions, ["order_id", "rating", "rating_time"], partition=id_range("order_id"))
         batch.unpersist()
 
     writer = (feed.writeStream.queryName("rating_latest_stream")

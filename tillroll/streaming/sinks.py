@@ -2,9 +2,11 @@
 
 A micro-batch may be executed again after a failure, so every sink here is
 an *upsert by key*: re-applying the same batch leaves the same table. Tables
-are partitioned into hash buckets of the key, and a batch reads, merges and
-overwrites only the buckets it touches (dynamic partition overwrite), so the
-cost of a batch follows the batch, not the table.
+are partitioned by a fixed function of the key, never by a session setting, so
+a key is found in the same partition by every writer. A batch reads, merges and
+overwrites only the partitions it touches (dynamic partition overwrite). With
+ranges of growing ids these are the recent ones; keys spread over all hash
+buckets touch them all.
 """
 
 from __future__ import annotations
@@ -20,15 +22,21 @@ from tillroll.sources.tables import TableStore
 FRESH = "_fresh"
 
 
-def default_buckets(spark) -> int:
-    """Hash buckets of an upserted table: as many as the session's shuffle
-    partitions, so bucket files are sized like shuffle partitions at any
-    scale and a batch rewrites only the buckets its keys fall in."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+#: Consecutive ids kept in one partition of an upserted table.
+IDS_PER_PARTITION = 4_000_000
+#: Hash buckets of an upserted table whose keys are not numbers.
+HASH_BUCKETS = 16
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def id_range(column: str) -> tuple[str, Column]:
+    """Partitions of consecutive ids; rows without an id share one of their own."""
+    return "bucket", F.coalesce(F.floor(F.col(column) / IDS_PER_PARTITION), F.lit(-1)).cast("bigint")
+
+
+def hash_bucket(keys: Sequence[str], buckets: int = HASH_BUCKETS) -> tuple[str, Column]:
+    """Partitions by hash. ``buckets`` belongs to the table: it must stay the
+    same for as long as the table is written to."""
+    return "bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("bigint")
 
 
 def touched_partitions(df: DataFrame, column: str) -> list:
@@ -40,7 +48,7 @@ def touched_partitions(df: DataFrame, column: str) -> list:
 
 
 def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: Sequence[str],
-                  buckets: int | None = None, partition: tuple[str, Column] | None = None,
+                  partition: tuple[str, Column] | None = None,
                   combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
     """Replace the rows of ``table`` whose ``keys`` appear in ``updates`` with
     the ``updates`` rows, and add the rest. ``updates`` must hold one row per
@@ -48,37 +56,35 @@ def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: Seque
     every changed group).
 
     The table is partitioned by ``partition`` (a name and an expression
-    that depends only on the keys), by default ``buckets`` hash buckets of
-    the keys (default: the session's shuffle partitions). Keys are matched
-    null-safely. With ``combine``, the rows of the touched partitions and
+    that depends only on the keys), by default hash buckets of the keys.
+    Every writer of a table must give the same. Keys are matched null-safely. With ``combine``, the rows of the touched partitions and
     the updates are instead passed together to ``combine``, which must
     return one row per key (for merges that keep, say, the latest value).
     Returns the full new content of the rewritten partitions
     (None when ``updates`` is empty).
     """
     cols = [c for c in updates.columns if c != FRESH]
-    if partition is None:
-        partition = ("bucket", bucket_of(keys, buckets or default_buckets(updates.sparkSession)))
-    part_name, part_expr = partition
+    part_name, part_expr = partition or hash_bucket(keys)
     incoming = updates.withColumn(part_name, part_expr)
     touched = touched_partitions(incoming, part_name)
     if not touched:
         return None
     if not store.exists(table):
         first = incoming if combine is None else combine(updates).withColumn(part_name, part_expr)
-        store.replace(table, first, partition_by=[part_name])
-        return first
+        return store.replace(table, first, partition_by=[part_name])
     existing = store.read(table)
     prior = existing.where(F.col(part_name).isin(touched)).select(*cols, part_name)
     if combine is not None:
         both = prior.drop(part_name).unionByName(updates, allowMissingColumns=True)
         merged = combine(both).withColumn(part_name, part_expr)
-        return store.replace_partitions(table, merged, [part_name])
+        store.replace_partitions(table, merged, [part_name])
+        return store.read(table).where(F.col(part_name).isin(touched))
     new_keys = incoming.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
     match = [prior[k].eqNullSafe(new_keys[f"_new_{k}"]) for k in keys]
     kept = prior.join(new_keys, match, "left_anti")
     merged = kept.unionByName(incoming)
-    return store.replace_partitions(table, merged, [part_name])
+    store.replace_partitions(table, merged, [part_name])
+    return store.read(table).where(F.col(part_name).isin(touched))
 
 
 def add_counts_once(keys: Sequence[str], count: str, batch_id: int) -> Callable[[DataFrame], DataFrame]:
