@@ -16,6 +16,8 @@ from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 from tillroll.llm.stages import row_key, written
 
 _LINE = re.compile(r"[^\n]+")
+#: Bits of the filter that finds units with a repeated digest.
+_FILTER = 1 << 25
 #: A passage: its first character, the one after its last, and its digest.
 Unit = tuple[int, int, str]
 
@@ -49,13 +51,47 @@ def chunks(text: str, average: int) -> list[Unit]:
 def _units(docs: DataFrame, split: Callable[[str], list[Unit]]) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [split(x.as_py() or "") for x in batch.column("text")]
-            rows = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
-            kinds = (pa.int64(), pa.int64(), pa.string())
-            yield pa.record_batch([batch.column("key").take(rows), *(pa.array([u[i] for x in found for u in x], kinds[i]) for i in range(3))], ["key", "start", "end", "digest"])
+            yield _rows(batch.column("key"), [split(x.as_py() or "") for x in batch.column("text")], ("start", "end", "digest"))
 
-    kind = docs.schema["key"].dataType.simpleString()
-    return written(docs.select("key", "text").mapInArrow(cut, f"key {kind}, start long, end long, digest string"))
+    return written(docs.select("key", "text").mapInArrow(cut, f"key {_key_type(docs)}, start long, end long, digest string"))
+
+
+def _key_type(docs: DataFrame) -> str:
+    return docs.schema["key"].dataType.simpleString()
+
+
+def _rows(keys: pa.Array, found: list[list[tuple]], names: tuple[str, ...]) -> pa.RecordBatch:
+    """A row for each unit of each document, with the document's key."""
+    at = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+    kinds = (pa.int64(), pa.int64(), pa.string())
+    return pa.record_batch([keys.take(at), *(pa.array([u[i] for x in found for u in x], kinds[i]) for i in range(3))], ["key", *names])
+
+
+def _slot(digest: str) -> int:
+    return int(digest[:8], 16) % _FILTER
+
+
+def _bodies(docs: DataFrame, split: Callable[[str], list[Unit]], repeated: DataFrame) -> DataFrame:
+    """The texts of all units with a repeated digest.
+
+    The digests are sent to the documents as a filter of fixed size. It lets
+    some others through, the more the fuller it is; these match no other text.
+    """
+    slot = F.conv(F.substring("digest", 1, 8), 16, 10).cast("long") % _FILTER
+    words = repeated.select(slot.alias("slot")).groupBy(F.expr("slot div 32").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits")).toArrow()
+    table = np.zeros(_FILTER // 32, np.uint32)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
+    bits = docs.sparkSession.sparkContext.broadcast(table)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column("text").to_pylist():
+                units = [(a, b, _slot(digest)) for a, b, digest in split(text or "")]
+                found.append([(a, b, text[a:b]) for a, b, at in units if bits.value[at // 32] >> (at % 32) & 1])
+            yield _rows(batch.column("key"), found, ("start", "end", "body"))
+
+    return docs.select("key", "text").mapInArrow(cut, f"key {_key_type(docs)}, start long, end long, body string")
 
 
 def _later(units: DataFrame, by: str) -> DataFrame:
@@ -114,8 +150,7 @@ def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column
     result and odd rows are as for ``drop_repeated_lines``.
     """
     docs = _keyed(docs, id_column, text_column)
-    alike = _later(_units(docs, lambda text: chunks(text, average_lines)), "digest").groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    bodies = docs.select("key", "text").dropDuplicates(["key"]).join(alike, "key").select("key", "text", F.explode("spans").alias("span"))
-    bodies = bodies.select("key", "span.*", F.expr("substring(text, int(span.start) + 1, int(span.end - span.start))").alias("body"))
-    again = _later(bodies, "body")
+    cut = lambda text: chunks(text, average_lines)
+    repeated = _units(docs, cut).groupBy("digest").agg(F.min(F.struct("key", "start")).alias("first"), F.max(F.struct("key", "start")).alias("last"))
+    again = _later(_bodies(docs, cut, repeated.where("first <> last")), "body")
     return _cleaned(docs, again.where("struct(key, start) <> first"), text_column)
