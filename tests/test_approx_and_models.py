@@ -3,12 +3,15 @@ against brute-force computations or held-out accuracy."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.time import month_start
 from tillroll.plans import cleaning, couriers, loyalty, models, orders
+from tillroll.sources import schemas
 from tillroll.sources.tables import Tables
 
 
@@ -112,6 +115,22 @@ def test_anomaly_scores_match_pandas(t):
             | (flagged.duration_score.abs() > 3.5)).all()
 
 
+def test_anomalies_of_new_and_of_steady_couriers(spark):
+    """Made-up deliveries: courier 1 varies, courier 2 is new and courier 3 always
+    takes 20 minutes; the last two each have one extreme delivery."""
+    trips = [(1, m) for m in range(12, 32)] + [(2, 20), (2, 300)] + [(3, 20)] * 9 + [(3, 400)]
+    rows = [(i, c, "2024-01-01 10:00:00", "10km", f"{m} minutes") for i, (c, m) in enumerate(trips)]
+    out = models.delivery_anomaly_scores(spark.createDataFrame(rows, schemas.RUNNER_ORDERS))
+    assert sorted((r.runner_id, r.minutes) for r in out.where("is_anomaly").collect()) == [(2, 300.0), (3, 400.0)]
+
+
+def test_order_header_comes_from_one_line(spark):
+    """A made-up order whose lines disagree."""
+    t = [dt.datetime(2024, 1, 1, h) for h in (9, 10)]
+    lines = spark.createDataFrame([(1, 5, 1, "", "", t[1]), (1, 8, 1, "", "", t[0]), (1, 9, 1, "", "", t[0]), (1, 2, 1, "", "", None)], schemas.CUSTOMER_ORDERS)
+    assert [tuple(r) for r in cleaning.order_headers(lines).collect()] == [(1, 8, t[0], 4)]
+
+
 def test_segments_cover_every_diner_once(t):
     seg = models.customer_segments(t.purchases, t.menu).toPandas()
     spend = loyalty.customer_total_spend(t.purchases, t.menu).toPandas()

@@ -7,28 +7,12 @@ import random
 
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookup import known_set, names_of, names_of_known, with_catalogue_map
 from tillroll.operators.ranking import best_per_key, top_k, top_with_ties
 from tillroll.operators.temporal import asof_join, interval_join
 
 D = dt.date
 
 
-def test_catalogue_map_and_join_fallback_agree(spark):
-    catalogue = spark.createDataFrame([(i, f"t{i:02d}") for i in range(1, 31)], "id bigint, name string")
-    facts = spark.createDataFrame([(1, [3, 3, 40, 7]), (2, []), (3, [30, 1]), (4, [99])], "k int, ids array<bigint>")
-    results = []
-    for max_rows in (100, 5):  # 5 forces the explode-and-join path
-        m = with_catalogue_map(facts, catalogue, "id", "name", "_map", ids=[F.col("ids")], max_rows=max_rows)
-        out = m.select("k", names_of(F.col("ids"), F.col("_map")).alias("names"),
-                       names_of_known(F.sort_array(known_set(F.col("ids"), F.col("_map"))), F.col("_map"))
-                       .alias("known"))
-        results.append(sorted(tuple(r) for r in out.collect()))
-    assert results[0] == results[1]
-    assert results[0] == [(1, ["t03", "t03", "t07"], ["t03", "t07"]), (2, [], []), (3, ["t30", "t01"], ["t01", "t30"]),
-                          (4, [], [])]
-
-
 def test_asof_join_matches_brute_force(spark):
     rng = random.Random(7)
     anchors = [(f"c{i}", D(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 20))) for i in range(20)]

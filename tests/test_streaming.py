@@ -12,8 +12,8 @@ import pytest
 from tests import fixture
 from tillroll.sources import schemas
 from tillroll.sources.tables import TableStore
-from tillroll.streaming import jobs
-from tillroll.streaming.sinks import FRESH, add_counts_once, hash_bucket, upsert_by_key
+from tillroll.streaming import jobs, reports
+from tillroll.streaming.sinks import write_batch
 
 T = dt.datetime
 
@@ -88,14 +88,18 @@ def test_points_stream_matches_batch_points(spark, area):
 
 def test_replayed_batch_counts_once(spark, area):
     _, store = area
-    from pyspark.sql import functions as F
+    for batch_id, data in ((0, [("a", 2), ("b", 1)]), (1, [("a", 3)]), (1, [("a", 3)]), (2, [("b", 4)])):
+        write_batch(store, "counts", spark.createDataFrame(data, "k string, n bigint"), batch_id)
+    assert rows(store.read("counts").groupBy("k").sum("n")) == [("a", 5), ("b", 5)]
 
-    def batch(rows, batch_id):
-        df = spark.createDataFrame(rows, "k string, n bigint")
-        return df.withColumn("last_batch", F.lit(batch_id).cast("bigint")).withColumn(FRESH, F.lit(True))
 
-    for batch_id, data in ((0, [("a", 2), ("b", 1)]), (1, [("a", 3)]), (1, [("a", 3)]), (2, [("b", 4)])):
-        upsert_by_key(store, "counts", batch(data, batch_id), ["k"], partition=hash_bucket(["k"], 4),
-                      combine=add_counts_once(["k"], "n", batch_id))
-    got = rows(store.read("counts").select("k", "n", "last_batch"))
-    assert got == [("a", 5, 1), ("b", 5, 2)]
+def test_new_checkpoint_starts_the_counts_anew(spark, area):
+    root, store = area
+    landing = f"{root}/landing"
+    line = (1, 7, 1, "", "", T(2024, 1, 5, 10, 15))
+    land(spark, landing, "customer_orders", [line])
+    lines = spark.readStream.schema(schemas.CUSTOMER_ORDERS).parquet(landing)
+    reports.order_volume_stream(lines, store, f"{root}/first").awaitTermination()
+    land(spark, landing, "customer_orders", [line])
+    reports.order_volume_stream(lines, store, f"{root}/second").awaitTermination()
+    assert rows(reports.order_volume_result(store)) == [(T(2024, 1, 5, 10), 2, 1)]

@@ -7,7 +7,7 @@ The library is organised in layers:
 * ``tillroll.functions`` column expressions that clean the raw operational
   texts (sentinels, numbers with units, id lists, timestamps, calendars).
 * ``tillroll.operators`` reusable relational building blocks: ties-aware
-  ranking, as-of and interval joins, catalogue lookups.
+  ranking, as-of and interval joins.
 * ``tillroll.plans``     the business reports, each a pure
   ``DataFrame -> DataFrame`` function.
 * ``tillroll.streaming`` incremental versions of the reports that keep their

@@ -21,6 +21,7 @@ from tillroll.plans.cleaning import (
     delivered_lines,
     distinct_deliveries,
     half_up_div,
+    order_headers,
     rounded_speed,
     speed_kmh,
 )
@@ -72,11 +73,10 @@ def pickup_minute_field_legacy(lines: DataFrame, runner_orders: DataFrame) -> Da
 def prep_time_by_order_size(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Per delivered order: lines, whole-minute wait to pickup and the wait
     per pizza (rounded half to even)."""
-    dl = delivered_lines(lines, runner_orders)
-    per_order = dl.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("items_in_order"),
-        F.min(elapsed_minutes("order_time", "pickup_at")).alias("average_pickup_time_in_minutes"),
-    )
+    orders = order_headers(lines).join(delivered(runner_orders), "order_id")
+    per_order = orders.select(
+        "order_id", F.col("pizzas").alias("items_in_order"),
+        elapsed_minutes("order_time", "pickup_at").alias("average_pickup_time_in_minutes"))
     per_pizza = F.bround(F.col("average_pickup_time_in_minutes").cast("double")
                          / F.col("items_in_order").cast("double"), 0).cast("bigint")
     return per_order.select("order_id", "items_in_order", "average_pickup_time_in_minutes",
@@ -185,7 +185,7 @@ def approx_duration_quantiles(runner_orders: DataFrame, accuracy: int = 10000) -
 def order_waits(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """One row per delivered order with at least one line: courier, order
     time, pickup time and whole-minute wait."""
-    orders = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    orders = order_headers(lines).select("order_id", "order_time")
     d = delivered(runner_orders)
     return orders.join(d, "order_id", "inner").withColumn(
         "wait", elapsed_minutes("order_time", "pickup_at"))
@@ -212,7 +212,7 @@ def courier_scorecard(runners: DataFrame, runner_orders: DataFrame, lines: DataF
     that key, then aggregated per courier; the courier tables are small.
     """
     d = delivered(runner_orders)
-    orders = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    orders = order_headers(lines).select("order_id", "order_time")
     rated = current_ratings(rating_feed).select("order_id", "rating")
     per_order = (d.join(orders, "order_id", "left").join(rated, "order_id", "left")
                  .select("runner_id",
@@ -246,7 +246,7 @@ def courier_weekly_trend(runner_orders: DataFrame, lines: DataFrame, rating_feed
     table with itself shifted by seven days, not a window.
     """
     d = delivered(runner_orders).where(F.col("pickup_at").isNotNull())
-    orders = lines.groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    orders = order_headers(lines).select("order_id", "order_time")
     rated = current_ratings(rating_feed).select("order_id", "rating")
     per_order = (d.join(orders, "order_id", "left").join(rated, "order_id", "left")
                  .select("runner_id", week_start("pickup_at").alias("week_start"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.time import elapsed_minutes, wall_clock_text
 from tillroll.operators.ranking import best_per_key
-from tillroll.plans.cleaning import delivered, distinct_deliveries, rounded_speed, speed_kmh
+from tillroll.plans.cleaning import delivered, distinct_deliveries, order_headers, rounded_speed, speed_kmh
 from tillroll.sources.schemas import RATINGS_TABLE
 from tillroll.sources.tables import TableStore, conform
 from tillroll.streaming.sinks import id_range, upsert_by_key
@@ -78,10 +78,7 @@ def delivery_report(lines: DataFrame, runner_orders: DataFrame, rating_feed: Dat
     never inflate the pizza count; all three inputs meet already reduced to
     ``order_id`` grain.
     """
-    orders = lines.groupBy("order_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.min("order_time").alias("order_time"),
-        F.count(F.lit(1)).alias("number_of_pizzas"))
+    orders = order_headers(lines).withColumnRenamed("pizzas", "number_of_pizzas")
     ratings = rating_feed.select("order_id", "rating").distinct()
     rows = (delivered(runner_orders).join(orders, "order_id", "inner")
             .join(ratings, "order_id", "inner"))

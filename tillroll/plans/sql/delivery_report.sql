@@ -13,7 +13,7 @@ delivered AS (
       AND duration IS NOT NULL AND duration <> 'null'
 ),
 o AS (
-    SELECT order_id, MIN(customer_id) AS customer_id, MIN(order_time) AS order_time, COUNT(*) AS n
+    SELECT order_id, first(customer_id ORDER BY order_time NULLS LAST, customer_id NULLS LAST) AS customer_id, MIN(order_time) AS order_time, COUNT(*) AS n
     FROM customer_orders GROUP BY order_id
 ),
 r AS (SELECT DISTINCT order_id, rating FROM rating_feed)

@@ -118,7 +118,7 @@ class TableStore:
             bool(fs.exists(jpath)) and len(fs.listStatus(jpath)) > 0
         )
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | str | None = None) -> DataFrame:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)

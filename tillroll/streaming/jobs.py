@@ -81,4 +81,4 @@ def run_points(spark: SparkSession, landing: str, menu: DataFrame, store: TableS
         q = reports.points_stream(_landing(spark, landing, PURCHASES, files_per_batch), menu, store,
                                   _checkpoint(spark, store, "points_stream"))
     q.awaitTermination()
-    return store.read("loyalty_points_running").select("customer_id", "total_points", "purchases")
+    return reports.points_result(store)

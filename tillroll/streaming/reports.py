@@ -4,13 +4,12 @@ reports.
 Each function takes a *streaming* DataFrame of raw rows (for example
 ``spark.readStream.schema(...).parquet(landing_folder)``), starts a
 Structured Streaming query whose progress lives in ``checkpoint``, keeps the
-running result in a table of ``store``, and returns the started query. Running
-state is either Spark's state store (seen-id deduplication, per-key
-totals), partitioned by the grouping key across the shuffle partitions, or
-the result table itself merged exactly once per batch (hourly volumes,
-where lines may be arbitrarily late); every sink is an idempotent upsert
-(see ``sinks``), so a restarted query resumes from its checkpoint without
-losing or double counting rows.
+running result in a table of ``store``, and returns the started query. Counts
+that add up are written as one partition per batch and summed on read, so late
+rows cost no more than others and no batch reads an earlier one. Only the seen
+order ids of ``delivery_status_stream`` are kept in Spark's state store. Every
+sink can repeat a batch (see ``sinks``), so a restarted query resumes from its
+checkpoint without losing or double counting rows.
 """
 
 from __future__ import annotations
@@ -23,7 +22,12 @@ from tillroll.functions.text import delivery_status
 from tillroll.functions.time import hour_start
 from tillroll.plans.ratings import merge_ratings, valid_rating
 from tillroll.sources.tables import TableStore
-from tillroll.streaming.sinks import FRESH, add_counts_once, id_range, upsert_by_key
+from tillroll.streaming.sinks import id_range, upsert_by_key, write_batch
+
+ORDER_COUNTS = "window_start timestamp_ntz, order_id bigint, n bigint, batch bigint"
+POINTS = "customer_id string, total_points bigint, purchases bigint, batch bigint"
+VERSIONS = "order_id bigint, rating int, rating_time timestamp_ntz, batch bigint"
+
 
 def _start(stream: DataFrame, name: str, checkpoint: str, handler, available_now: bool) -> StreamingQuery:
     writer = (stream.writeStream.queryName(name).outputMode("update")
@@ -37,38 +41,15 @@ def order_volume_stream(lines: DataFrame, store: TableStore, checkpoint: str,
     """Pizzas and distinct orders per one-hour window of order time.
 
     Lines may arrive long after newer ones, so nothing is dropped for
-    lateness: each micro-batch counts its lines per ``(window, order)`` and
-    adds them to ``order_volume_orders`` (partitioned by day) with an
-    exactly-once merge keyed on the batch id, then rebuilds the hourly rows
-    of the days it touched in ``order_volume``. The stream itself holds no
-    state, and a replayed batch never counts twice.
+    lateness: each micro-batch writes its lines per ``(window, order)`` to
+    ``order_volume_orders``, from which ``order_volume_result`` builds the
+    hourly table. The stream itself holds no state.
     """
-    keys = ["window_start", "order_id"]
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        updates = (batch.groupBy(hour_start("order_time").alias("window_start"), "order_id")
-                   .agg(F.count(F.lit(1)).alias("n"))
-                   .withColumn("last_batch", F.lit(batch_id).cast("bigint"))
-                   .withColumn(FRESH, F.lit(True))
-                   .persist())
-        rewritten = upsert_by_key(store, "order_volume_orders", updates, keys,
-                                  partition=("day", F.to_date("window_start")),
-                                  combine=add_counts_once(keys, "n", batch_id))
-        if rewritten is not None:
-            # The rewritten day partitions hold every order of those days, so
-            # their hourly rows are complete without reading the table again.
-            hourly = (rewritten.groupBy("day", "window_start")
-                      .agg(F.sum("n").alias("pizzas"), F.count(F.lit(1)).alias("orders")))
-            if store.exists("order_volume"):
-                store.replace_partitions("order_volume", hourly, ["day"])
-            else:
-                store.replace("order_volume", hourly, partition_by=["day"])
-        updates.unpersist()
-
-    writer = (lines.writeStream.queryName("order_volume_stream")
-              .option("checkpointLocation", checkpoint).foreachBatch(handle))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+        counts = batch.groupBy(hour_start("order_time").alias("window_start"), "order_id").agg(F.count(F.lit(1)).alias("n"))
+        write_batch(store, "order_volume_orders", counts, batch_id)
+
+    return _start(lines, "order_volume_stream", checkpoint, handle, available_now)
 
 
 def delivery_status_stream(dispatches: DataFrame, store: TableStore, checkpoint: str,
@@ -101,29 +82,23 @@ def rating_latest_stream(feed: DataFrame, store: TableStore, checkpoint: str,
     Each micro-batch is merged with the same idempotent merge as the batch
     job (invalid rows to the quarantine table, latest valid rating per order
     into ``current_ratings``), and its distinct valid ``(order, rating,
-    rating_time)`` versions are upserted into ``rating_versions``.
+    rating_time)`` versions are written to ``rating_versions``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        if batch.isEmpty():
-            batch.unpersist()
-            return
         merge_ratings(batch, store)
         versions = (batch.where(valid_rating(F.col("rating")))
                     .select("order_id", "rating", "rating_time").distinct())
-        upsert_by_key(store, "rating_versions", versions, ["order_id", "rating", "rating_time"], partition=id_range("order_id"))
+        write_batch(store, "rating_versions", versions, batch_id)
         batch.unpersist()
 
-    writer = (feed.writeStream.queryName("rating_latest_stream")
-              .option("checkpointLocation", checkpoint).foreachBatch(handle))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(feed, "rating_latest_stream", checkpoint, handle, available_now)
 
 
 def current_ratings_with_versions(store: TableStore) -> DataFrame:
     """The current-ratings table with the number of distinct valid versions
     of each order."""
-    versions = (store.read("rating_versions").groupBy("order_id")
+    versions = (store.read("rating_versions", VERSIONS).drop("batch").distinct().groupBy("order_id")
                 .agg(F.count(F.lit(1)).alias("versions")))
     current = store.read("current_ratings").drop("bucket")
     return current.join(versions, "order_id", "left").select(
@@ -136,25 +111,31 @@ def points_stream(purchases: DataFrame, menu: DataFrame, store: TableStore, chec
                   available_now: bool = True) -> StreamingQuery:
     """Running loyalty points and matched purchases per diner.
 
-    Purchases stream in, are priced by a static join with ``menu`` (no
-    lateness limit: old purchases still earn), and per-diner totals live in
-    the state store; each batch upserts the changed diners into
-    ``loyalty_points_running``.
+    Purchases stream in and are priced by a static join with ``menu`` (no
+    lateness limit: old purchases still earn). Each batch adds its diners'
+    points to ``loyalty_points_running``; ``points_result`` sums them.
     """
     rate = (F.when(F.col("product_id") == F.lit(bonus_product_id), F.lit(points_per_unit * bonus_multiplier))
             .otherwise(F.lit(points_per_unit)))
-    priced = purchases.join(menu.select("product_id", "price"), "product_id", "inner")
-    totals = (priced.groupBy("customer_id")
-              .agg(F.sum(F.col("price").cast("bigint") * rate).alias("total_points"),
-                   F.count(F.lit(1)).alias("purchases")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(store, "loyalty_points_running", batch.persist(), ["customer_id"])
-        batch.unpersist()
+        priced = batch.join(menu.select("product_id", "price"), "product_id")
+        totals = priced.groupBy("customer_id").agg(
+            F.sum(F.col("price").cast("bigint") * rate).alias("total_points"), F.count(F.lit(1)).alias("purchases"))
+        write_batch(store, "loyalty_points_running", totals, batch_id)
+
+    return _start(purchases, "points_stream", checkpoint, handle, available_now)
+
 
-    return _start(totals, "points_stream", checkpoint, handle, available_now)
+def points_result(store: TableStore) -> DataFrame:
+    """The points and purchases of each diner in all batches so far."""
+    return store.read("loyalty_points_running", POINTS).groupBy("customer_id").agg(
+        F.sum("total_points").alias("total_points"), F.sum("purchases").alias("purchases"))
 
 
 def order_volume_result(store: TableStore) -> DataFrame:
-    """The hourly windows written so far: ``window_start, pizzas, orders``."""
-    return store.read("order_volume").select("window_start", "pizzas", "orders")
+    """Writes the hourly windows of all batches so far to ``order_volume`` and
+    returns them: ``window_start, pizzas, orders``."""
+    orders = store.read("order_volume_orders", ORDER_COUNTS).groupBy("window_start", "order_id").agg(F.sum("n").alias("n"))
+    hourly = orders.groupBy("window_start").agg(F.sum("n").alias("pizzas"), F.count(F.lit(1)).alias("orders"))
+    return store.replace("order_volume", hourly)

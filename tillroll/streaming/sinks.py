@@ -1,7 +1,9 @@
 """Idempotent table sinks for streaming micro-batches.
 
-A micro-batch may be executed again after a failure, so every sink here is
-an *upsert by key*: re-applying the same batch leaves the same table. Tables
+A micro-batch may be executed again after a failure, so applying it again must
+leave the same table. ``write_batch`` keeps each batch's rows in a partition of
+their own, to be added up on read: its cost follows the batch. ``upsert_by_key``
+replaces rows of a table that holds one row per key. Such tables
 are partitioned by a fixed function of the key, never by a session setting, so
 a key is found in the same partition by every writer. A batch reads, merges and
 overwrites only the partitions it touches (dynamic partition overwrite). With
@@ -18,10 +20,6 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.tables import TableStore
 
-#: Marks the rows of the current batch in the input of a ``combine``.
-FRESH = "_fresh"
-
-
 #: Consecutive ids kept in one partition of an upserted table.
 IDS_PER_PARTITION = 4_000_000
 #: Hash buckets of an upserted table whose keys are not numbers.
@@ -63,7 +61,7 @@ def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: Seque
     Returns the full new content of the rewritten partitions
     (None when ``updates`` is empty).
     """
-    cols = [c for c in updates.columns if c != FRESH]
+    cols = updates.columns
     part_name, part_expr = partition or hash_bucket(keys)
     incoming = updates.withColumn(part_name, part_expr)
     touched = touched_partitions(incoming, part_name)
@@ -87,27 +85,12 @@ def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: Seque
     return store.read(table).where(F.col(part_name).isin(touched))
 
 
-def add_counts_once(keys: Sequence[str], count: str, batch_id: int) -> Callable[[DataFrame], DataFrame]:
-    """A ``combine`` for running counts that is exactly-once under replay.
-
-    Stored rows carry ``last_batch``, the id of the micro-batch that last
-    added to them. The current batch's rows (marked ``FRESH``) add their
-    ``count`` to a key only if the stored row has not already seen this
-    batch, so re-running a batch after a failure, even one that rewrote
-    some partitions, never counts twice.
-    """
-    def combine(rows: DataFrame) -> DataFrame:
-        fresh = F.coalesce(F.col(FRESH), F.lit(False))
-        agg = rows.groupBy(*keys).agg(
-            F.sum(F.when(~fresh, F.col(count))).alias("_prior"),
-            F.max(F.when(~fresh, F.col("last_batch"))).alias("_seen"),
-            F.sum(F.when(fresh, F.col(count))).alias("_new"),
-        )
-        applied = F.coalesce(F.col("_seen"), F.lit(-1)) >= F.lit(batch_id)
-        total = F.coalesce(F.col("_prior"), F.lit(0)) + F.when(applied, F.lit(0)).otherwise(
-            F.coalesce(F.col("_new"), F.lit(0)))
-        last = F.greatest(F.coalesce(F.col("_seen"), F.lit(-1)),
-                          F.when(F.col("_new").isNotNull(), F.lit(batch_id)).otherwise(F.lit(-1)))
-        return agg.select(*keys, total.cast("bigint").alias(count), last.cast("bigint").alias("last_batch"))
-    return combine
+def write_batch(store: TableStore, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Write a micro-batch's rows as the partition ``batch`` of ``table``.
 
+    A batch that runs again replaces its own rows. A stream's first batch (0)
+    starts the table anew, so a stream with a new checkpoint, which reads its
+    source from the start, never adds to the counts of an older one."""
+    mode = "dynamic" if batch_id else "static"
+    (rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", mode).partitionBy("batch").parquet(store.path(table)))
