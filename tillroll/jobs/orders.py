@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import orders as plan
 from tillroll.plans import pricing
-from tillroll.sources.tables import Tables
+from tillroll.sources.tables import Tables, TableStore
 
 
 def items_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +117,15 @@ def weekly_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return pricing.top_customers_by_revenue(t.customer_orders, t.runner_orders, t.pizza_names)
+
+
+def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the table ``order_facts`` and returns it."""
+    t = Tables(spark, data_dir)
+    facts = pricing.order_facts(t.customer_orders, t.runner_orders, t.rating_feed, t.pizza_names)
+    return TableStore.for_dataset(spark, data_dir).replace("order_facts", facts)
+
+
+def extras_price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return pricing.extras_price_sensitivity(t.customer_orders, t.pizza_names)

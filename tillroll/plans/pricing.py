@@ -8,13 +8,16 @@ catalogue still charge). The prices are keyword parameters.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import digit_tokens
-from tillroll.functions.time import week_start
-from tillroll.plans.cleaning import delivered, delivered_lines
+from tillroll.functions.text import delivery_status, digit_tokens, leading_decimal, parse_timestamp
+from tillroll.functions.time import elapsed_minutes, week_start
 from tillroll.operators.ranking import top_k
+from tillroll.plans.cleaning import delivered, delivered_lines, distinct_deliveries, order_headers
+from tillroll.plans.ratings import current_ratings
 
 SPECIAL_PIZZA = "Butcher Block"
 SPECIAL_PRICE = 12
@@ -117,3 +120,43 @@ def top_customers_by_revenue(lines: DataFrame, runner_orders: DataFrame, pizza_n
     # The window sees only the k rows left after the top-k.
     position = F.row_number().over(Window.orderBy(*order)).cast("int")
     return best.select(position.alias("position"), "customer_id", "revenue", "orders")
+
+
+def order_facts(lines: DataFrame, runner_orders: DataFrame, rating_feed: DataFrame, pizza_names: DataFrame,
+                cost_per_km: str = COST_PER_KM, **prices) -> DataFrame:
+    """One wide row for every order that any of the tables knows, for other
+    reports to read: its customer and time (of the earliest line), pizzas,
+    courier, status, wait, revenue, courier cost and current rating.
+
+    Revenue and cost are 0 unless the order was delivered; what is missing or
+    unreadable is NULL. Each table is reduced to one row per order before the
+    joins, which all share its key.
+    """
+    priced = lines.join(pizza_names, "pizza_id").groupBy("order_id").agg(
+        F.sum(line_revenue(F.col("pizza_name"), F.col("extras"), **prices)).alias("earned"))
+    trips = distinct_deliveries(runner_orders).select(
+        "order_id", "runner_id", delivery_status("pickup_time", "distance", "duration").alias("status"),
+        parse_timestamp("pickup_time").alias("pickup_at"), leading_decimal("distance").alias("km"))
+    rated = rating_feed.select("order_id").distinct().join(
+        current_ratings(rating_feed).select("order_id", "rating"), "order_id", "left")
+    orders = order_headers(lines).join(priced, "order_id", "left").join(trips, "order_id", "full").join(rated, "order_id", "full")
+    done = F.coalesce(F.col("status") == "delivered", F.lit(False))
+    cost = (F.col("km") * F.lit(cost_per_km).cast("decimal(6,2)")).cast("decimal(18,4)")
+    return orders.select(
+        "order_id", "customer_id", "order_time", F.coalesce("pizzas", F.lit(0)).cast("bigint").alias("pizzas"), "runner_id", "status",
+        F.when(done, elapsed_minutes("order_time", "pickup_at")).alias("wait_minutes"),
+        F.when(done, F.coalesce("earned", F.lit(0))).otherwise(0).cast("bigint").alias("revenue"),
+        F.when(done, cost).otherwise(F.lit(0)).cast("decimal(18,4)").alias("courier_cost"), "rating")
+
+
+def extras_price_sensitivity(lines: DataFrame, pizza_names: DataFrame,
+                             change_date: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Lines and the share of them with charged extras, by pizza and Monday-based
+    week, before and from ``change_date``, the first day of a new extra fee. A
+    week that the change cuts in two has a row for each part."""
+    period = F.when(F.to_date("order_time") < F.lit(change_date), "before").otherwise("after")
+    counts = lines.groupBy("pizza_id", week_start("order_time").alias("week_start"), period.alias("period")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(extras_charged(F.col("extras")) > 0).alias("lines_with_extras"))
+    return counts.join(pizza_names, "pizza_id").select(
+        "pizza_id", "week_start", "period", "pizza_name", "lines", "lines_with_extras",
+        (F.col("lines_with_extras") / F.col("lines")).alias("share"))
