@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import is_missing, is_null_text
 from tillroll.functions.time import anchored_period, elapsed_minutes, minute_field, week_start
 from tillroll.plans.cleaning import (
+    clean_deliveries,
     delivered,
     delivered_lines,
     distinct_deliveries,
@@ -110,16 +111,18 @@ def delivery_speed(runner_orders: DataFrame) -> DataFrame:
                     rounded_speed(F.col("km"), F.col("minutes")).alias("runner_average_speed"))
 
 
+def _success_percent(pickup_time: str) -> Column:
+    ok = F.count_if(~is_missing(pickup_time))
+    failed = F.count_if(F.coalesce(is_null_text(pickup_time), F.lit(False)))
+    return half_up_div(ok * 100, ok + failed)
+
+
 def courier_success_rate(runner_orders: DataFrame) -> DataFrame:
     """Percentage of a courier's orders with a pickup time among those with a
     pickup time or the ``'null'`` failure marker (SQL NULL counts as
     neither); NULL when both counts are 0."""
-    d = distinct_deliveries(runner_orders)
-    agg = d.groupBy("runner_id").agg(
-        F.count_if(~is_missing("pickup_time")).alias("ok"),
-        F.count_if(F.coalesce(is_null_text("pickup_time"), F.lit(False))).alias("failed"))
-    pct = half_up_div(F.col("ok") * 100, F.col("ok") + F.col("failed"))
-    return agg.select("runner_id", pct.alias("successful_delivery_percent"))
+    return distinct_deliveries(runner_orders).groupBy("runner_id").agg(
+        _success_percent("pickup_time").alias("successful_delivery_percent"))
 
 
 def courier_daily_workload(runner_orders: DataFrame) -> DataFrame:
@@ -211,25 +214,19 @@ def courier_scorecard(runners: DataFrame, runner_orders: DataFrame, lines: DataF
     Every input is first reduced to one row per ``order_id`` and joined on
     that key, then aggregated per courier; the courier tables are small.
     """
-    d = delivered(runner_orders)
     orders = order_headers(lines).select("order_id", "order_time")
     rated = current_ratings(rating_feed).select("order_id", "rating")
-    per_order = (d.join(orders, "order_id", "left").join(rated, "order_id", "left")
-                 .select("runner_id",
-                         elapsed_minutes("order_time", "pickup_at").cast("double").alias("wait"),
-                         speed_kmh(F.col("km"), F.col("minutes")).cast("double").alias("speed"),
-                         F.col("rating").cast("double").alias("rating")))
-    per_runner = per_order.groupBy("runner_id").agg(
-        F.count(F.lit(1)).alias("delivered_orders"),
-        F.avg("wait").alias("avg_wait_minutes"),
-        F.avg("speed").alias("avg_speed_kmh"),
-        F.avg("rating").alias("avg_rating"),
+    trips = clean_deliveries(runner_orders).join(orders, "order_id", "left").join(rated, "order_id", "left")
+    done = F.col("status") == "delivered"
+    mean = lambda x: F.avg(F.when(done, x.cast("double")))
+    per_runner = trips.groupBy("runner_id").agg(
+        F.count_if(done).alias("delivered_orders"),
+        _success_percent("pickup_time_raw").alias("success_percent"),
+        mean(elapsed_minutes("order_time", "pickup_at")).alias("avg_wait_minutes"),
+        mean(speed_kmh(F.col("distance_km"), F.col("duration_min"))).alias("avg_speed_kmh"),
+        mean(F.col("rating")).alias("avg_rating"),
     )
-    success = courier_success_rate(runner_orders).withColumnRenamed(
-        "successful_delivery_percent", "success_percent")
-    out = (runners.select("runner_id", "registration_date")
-           .join(per_runner, "runner_id", "left")
-           .join(success, "runner_id", "left"))
+    out = runners.select("runner_id", "registration_date").join(per_runner, "runner_id", "left")
     return out.select("runner_id", "registration_date",
                       F.coalesce(F.col("delivered_orders"), F.lit(0)).cast("bigint").alias("delivered_orders"),
                       "success_percent", "avg_wait_minutes", "avg_speed_kmh", "avg_rating")
