@@ -9,6 +9,8 @@ from tillroll.llm.vector_search import top_products
 
 
 def test_equals_all_products(spark, monkeypatch):
+    for name, size in {"BLOCK": 300, "QUERIES": 50, "RUN": 2}.items():  # several blocks and parts, also for few rows
+        monkeypatch.setattr(vector_search, name, size)
     rng = random.Random(1)
     rows = [(i, [rng.randint(-50, 50) + 40 * (i % 3) for _ in range(8)]) for i in range(1500)]
     rows += [(2000 + i, [1] * 8) for i in range(400)] + [(3000, [0] * 8), (3010, None), (3011, [1, None]), (3012, []), (None, [1] * 8), (3020, [5, 5]), (3021, [2, 3]), rows[7], (0, [99] * 8)]

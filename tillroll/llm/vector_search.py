@@ -10,52 +10,55 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors searched together, and queries sent to them together.
-BLOCK, QUERIES = 4096, 128
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((ids, -scores))[:k]
-    return ids[order], scores[order]
+#: Vectors with common lists, queries that read these together, and the number
+#: of blocks that one task searches for them.
+BLOCK, QUERIES, RUN = 4096, 2048, 4
+#: Parts in which a list is read.
+_STEPS = 8
 
 
 class Block:
-    """Vectors with a list for each component, sorted by its value."""
+    """Vectors with two lists for each component, by falling and by rising value.
+
+    A query reads the first kind for its positive components and the second for
+    its negative ones. With the rising values negated, no weight is negative.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
-        self.sorted = np.take_along_axis(vectors, self.order, 0).astype(float)
-
-    def search(self, query_id: int, query: np.ndarray, best: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k best of this block's vectors and of those found before.
-
-        Reads all lists from their best end, some rows at a time. A vector's
-        score lies between two bounds: the parts read so far plus, for the
-        other lists, their worst value or the one last read. Once few vectors
-        can still reach the k-th lower bound, their scores are computed.
+        lists = np.hstack([-vectors, vectors]).T.astype(np.float32)
+        self.order = np.argsort(lists, axis=1)
+        self.sorted = -np.take_along_axis(lists, self.order, 1)
+
+    def candidates(self, queries: np.ndarray, floor: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each query, the few vectors that may be among its k best.
+
+        Reads all lists from their start, a part at a time. A vector's score
+        lies between two bounds: in the lists where it has not been met, it has
+        at least their last value and at most the one just read. ``floor`` is
+        the k-th best score known before, or minus infinity; then the lower
+        bounds give one. Vectors whose upper bound is below it are out.
         """
-        n, used = len(self.ids), np.flatnonzero(query)
-        weight = query[used].astype(float)
-        down = weight > 0
-        worst = np.where(down, self.sorted[0, used], self.sorted[-1, used]) * weight
-        partial, unread = np.full(n, worst.sum()), np.ones((n, len(used)), np.float32)
-        slack = 1e-6 * float(np.abs(weight) @ np.abs(self.sorted[[0, -1]][:, used]).max(0)) + 1
-        floor = best[1][-1] if len(best[1]) == k else -np.inf
-        open_, depth, step = np.arange(n), 0, max(64, n // 16)
-        while depth < n and len(open_) > 4 * k and len(used):
-            end = min(n, depth + step)
-            rows = np.where(down[:, None], np.arange(n - end, n - depth), np.arange(depth, end))
-            seen, value = self.order[rows, used[:, None]], self.sorted[rows, used[:, None]] * weight[:, None]
-            partial += np.bincount(seen.reshape(-1), (value - worst[:, None]).reshape(-1), n)
-            unread[seen, np.arange(len(used))[:, None]] = 0
-            last = np.where(down, self.sorted[n - end, used], self.sorted[end - 1, used]) * weight
-            if n > k + 1:
-                floor = max(floor, np.partition(partial, n - k - 1)[n - k - 1])  # one more, as the query itself may be among them
-            open_ = np.flatnonzero(partial + unread @ (last - worst).astype(np.float32) >= floor - slack)
-            depth = end
-        open_ = open_[self.ids[open_] != query_id]
-        return _best(np.append(best[0], self.ids[open_]), np.append(best[1], self.vectors[open_] @ query), k)
+        n, lists = len(self.ids), np.arange(len(self.order))[:, None]
+        weights = np.hstack([np.maximum(queries, 0), np.maximum(-queries, 0)]).astype(np.float32)
+        rounding = 1 + 3e-7 * (len(lists) + 4) * (weights @ np.abs(self.sorted[:, [0, -1]]).max(1))
+        met, active, step = np.tile(self.sorted[:, -1], (n, 1)), np.arange(len(queries)), -(-n // _STEPS)
+        for depth in range(step, n + step, step):
+            part = slice(depth - step, depth)
+            met[self.order[:, part], lists] = self.sorted[:, part]
+            upper = weights[active] @ np.maximum(met, self.sorted[:, min(depth, n) - 1]).T
+            unknown = np.isneginf(floor[active])
+            limit = floor[active] - rounding[active]
+            if unknown.any() and n > k + 1:  # one more than k, as the query itself may be among them
+                lower = weights[active[unknown]] @ met.T
+                limit[unknown] = np.partition(lower, n - k - 1, axis=1)[:, n - k - 1] - rounding[active[unknown]]
+            open_ = upper >= limit[:, None]
+            done = (open_.sum(1) <= max(4 * k, n // 32)) | (depth >= n)
+            for i in np.flatnonzero(done):
+                yield int(active[i]), np.flatnonzero(open_[i])
+            active = active[~done]
+            if not len(active):
+                return
 
 
 def _searcher(k: int):
@@ -65,12 +68,17 @@ def _searcher(k: int):
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        none = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for row in range(batch.num_rows):
-                block = Block(*matrix(batch, "block", row))
-                for query_id, query in zip(*matrix(batch, "query", row), strict=True):
-                    none = np.zeros(0, np.int64)
-                    best[int(query_id)] = block.search(query_id, query, best.get(int(query_id), (none, none)), k)
+                block, (asking, queries) = Block(*matrix(batch, "block", row)), matrix(batch, "query", row)
+                before = [best.get(i, none) for i in asking.tolist()]
+                floor = np.array([scores[-1] if len(scores) == k else -np.inf for _, scores in before])
+                for i, at in block.candidates(queries, floor, k):
+                    at = at[block.ids[at] != asking[i]]
+                    ids, scores = np.append(before[i][0], block.ids[at]), np.append(before[i][1], block.vectors[at] @ queries[i])
+                    order = np.lexsort((ids, -scores))[:k]
+                    best[int(asking[i])] = ids[order], scores[order]
         counts = [len(ids) for ids, _ in best.values()]
         if sum(counts):
             columns = [np.repeat(list(best), counts), *(np.concatenate([x[i] for x in best.values()]) for i in (0, 1))]
@@ -95,15 +103,18 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, id_column: s
     rows = rows.where("id is not null and size(v) > 0 and not exists(v, x -> x is null)").groupBy("id").agg(F.min(F.struct("v", "asks")).alias("x")).select("id", "x.*")
     total, queries = rows.agg(F.count("*"), F.count_if("asks")).first()
 
-    def packed(rows: DataFrame, name: str, blocks: int) -> DataFrame:
-        group = rows.groupBy(F.size("v").alias("size"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("part"))
+    def packed(rows: DataFrame, name: str, groups: int) -> DataFrame:
+        group = rows.groupBy(F.size("v").alias("size"), F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group"))
         members = group.agg(F.collect_list(F.struct("id", "v")).alias("rows"))
-        return members.select("size", "part", F.col("rows.id").alias(f"{name}_ids"), F.flatten("rows.v").alias(f"{name}_values"))
-
-    parts = max(1, ceil(queries / QUERIES))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
-    blocks = packed(rows, "block", max(1, ceil(total / BLOCK))).drop("part").select("*", every.alias("part"))
-    pairs = blocks.join(packed(rows.where("asks"), "query", parts), ["size", "part"])
-    found = pairs.drop("size", "part").mapInArrow(_searcher(k), "query_id long, vec_id long, score long")
+        return members.select("size", "group", F.col("rows.id").alias(f"{name}_ids"), F.flatten("rows.v").alias(f"{name}_values"))
+
+    # Every run of blocks meets every part of the queries.
+    blocks, parts = max(1, ceil(total / BLOCK)), max(1, ceil(queries / QUERIES))
+    runs = ceil(blocks / RUN)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+    searched = packed(rows, "block", blocks).withColumn("run", F.col("group") % runs).drop("group").withColumn("part", every(parts))
+    asked = packed(rows.where("asks"), "query", parts).withColumnRenamed("group", "part").withColumn("run", every(runs))
+    pairs = searched.join(asked, ["size", "part", "run"]).drop("size", "part", "run")
+    found = pairs.mapInArrow(_searcher(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
