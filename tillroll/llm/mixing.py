@@ -14,7 +14,7 @@ def text_form(text: str = "text") -> Column:
     """A coarse topic for corpora without one: how a text is laid out."""
     length = F.length(text)
     letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
-    breaks = length - F.length(F.translate(text, "\n", ""))
+    breaks = length - F.length(F.replace(text, F.lit("\n"), F.lit("")))
     return (
         F.when(F.coalesce(letters, F.lit(0)) == 0, "empty").when(letters < 0.65 * length, "symbols")
         .when(length < 40 * (breaks + 1), "listing").when(length > 5000, "long").otherwise("prose")
@@ -57,11 +57,13 @@ def mix(
     id, text and seed, so repeated rows share it. Null is a value like others.
     Texts without words carry no tokens and are left out.
     """
-    tokens = F.regexp_count(F.col(text_column), F.lit(r"\S+"))
+    tokens = F.regexp_count(F.col(text_column), F.lit(r"\S++"))
     names = [f"d{i}" for i in range(len(dimensions))]
     values = F.struct(*(F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit("")).alias(n) for n, c in zip(names, dimensions.values(), strict=True)))
-    rows = docs.select(F.struct("*").alias("doc"), row_key(id_column, text_column).alias("key"), tokens.alias("tokens"), values.alias("cell"))
-    cells = written(rows.where("tokens > 0").groupBy("cell").agg(F.sum("tokens").alias("tokens")).select("cell.*", "tokens"))
+    # Not by the number of tokens, which the draw then need not count again.
+    worded = docs.where(F.col(text_column).rlike(r"\S"))
+    rows = worded.select(F.struct("*").alias("doc"), row_key(id_column, text_column).alias("key"), tokens.alias("tokens"), values.alias("cell"))
+    cells = written(rows.groupBy("cell").agg(F.sum("tokens").alias("tokens")).select("cell.*", "tokens"))
     wanted = {}
     for name, dimension in zip(names, dimensions, strict=True):
         target = targets[dimension]
@@ -90,5 +92,5 @@ def mix(
         scale = wanted_scale
     chance = weights.select(F.struct(*names).alias("cell"), F.least(scale * rate, F.lit(1.0)).alias("probability"))
     draw = F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    drawn = rows.where("tokens > 0").join(chance, "cell").where(draw < F.col("probability"))
+    drawn = rows.join(chance, "cell").where(draw < F.col("probability"))
     return drawn.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != "probability"), "probability")
