@@ -12,6 +12,7 @@ import pytest
 
 from tests import fixture
 from tillroll.plans import couriers, ingredients, loyalty, orders, pricing, ratings
+from tillroll.sources import schemas
 
 D = dt.date
 
@@ -199,3 +200,58 @@ def test_delivery_report(t):
         (11, 1, 1, 5, "2021-02-03 18:00:00", "2021-02-03 18:05:30", 5, 40, 38, 2),
         (11, 2, 1, 3, "2021-02-04 23:50:00", "2021-02-05 00:10:00", 20, 15, 30, 1),
         (12, 3, 2, 4, "2021-02-07 12:00:00", "2021-02-07 13:15:00", 75, 120, 15, 2)]
+
+
+@pytest.fixture(scope="module")
+def later(t, spark):
+    """The fixture with made-up later orders: a week without any, two equal
+    customers, an unknown pizza and a courier's busy day."""
+    more = lambda name, rows: t[name].union(spark.createDataFrame(rows, schemas.TABLES[name]))
+    at = dt.datetime
+    return t | {
+        "customer_orders": more("customer_orders", [
+            (6, 14, 1, None, None, at(2021, 2, 10, 11, 50)), (7, 10, 1, None, None, at(2021, 2, 24, 11, 50)),
+            (10, 13, 1, None, "5,4,99,4", at(2021, 3, 1)), (10, 13, 2, None, "1, 4,5", at(2021, 3, 1)), (10, 13, 99, None, "x", at(2021, 3, 1))]),
+        "runner_orders": more("runner_orders", [
+            (6, 1, "2021-02-10 12:00:00", "5km", "30 minutes"), (8, 1, "2021-02-10 12:45:30", "5km", "20"),
+            (9, 1, "2021-02-10 13:00:00", "5km", "5"), (7, 2, "2021-02-24 12:00:00", "5km", "30")]),
+    }
+
+
+def test_monthly_points_statement(t):
+    out = loyalty.monthly_points_statement(t["purchases"], t["members"], t["menu"], bonus_name="sushi")
+    assert bag(out) == [("m1", D(2021, 1, 1), 490, 490), ("m2", D(2021, 1, 1), 100, 100), ("m2", D(2021, 2, 1), 160, 260)]
+
+
+def test_customer_visit_gaps(t):
+    assert bag(loyalty.customer_visit_gaps(t["purchases"])) == [("m1", 4, 13 / 3, 6), ("m2", 2, 1.0, 1), ("n1", 2, 1.0, 1)]
+
+
+def test_monthly_popularity_ranks_ties_alike(later):
+    assert bag(orders.item_popularity_by_month(later["customer_orders"], later["pizza_names"])) == [
+        (D(2021, 2, 1), "Meatlovers", 6, 1), (D(2021, 2, 1), "Vegetarian", 2, 2),
+        (D(2021, 3, 1), "Meatlovers", 1, 1), (D(2021, 3, 1), "Vegetarian", 1, 1)]
+
+
+def test_cohort_retention(later):
+    assert bag(orders.customer_cohort_retention(later["customer_orders"]).select(
+        "cohort", "months_since", "customers", "cohort_size")) == [(D(2021, 2, 1), 0, 5, 5), (D(2021, 2, 1), 1, 1, 5)]
+
+
+def test_weekly_revenue_after_a_week_without_deliveries(later):
+    out = pricing.weekly_revenue_change(later["customer_orders"], later["runner_orders"], later["pizza_names"], special_name="Meatlovers")
+    assert bag(out) == [(D(2021, 2, 1), 61, None, None), (D(2021, 2, 8), 12, 61, -49), (D(2021, 2, 22), 12, None, None)]
+
+
+def test_top_customers_with_a_tie(later):
+    out = pricing.top_customers_by_revenue(later["customer_orders"], later["runner_orders"], later["pizza_names"], k=3, special_name="Meatlovers")
+    assert bag(out) == [(1, 11, 38, 2), (2, 12, 23, 1), (3, 10, 12, 1)]
+
+
+def test_courier_idle_time_truncates_toward_zero(later):
+    assert bag(couriers.courier_idle_time(later["runner_orders"])) == [(1, 2, 5.0, 15)]
+
+
+def test_extra_pairs(later):
+    assert bag(ingredients.extra_pair_cooccurrence(later["customer_orders"], later["pizza_toppings"])) == [
+        (4, 5, "Olive", "Truffle", 3), (1, 4, "Basil", "Olive", 1), (1, 5, "Basil", "Truffle", 1)]

@@ -44,3 +44,16 @@ def test_orphans_on_fixture(spark):
         t["customer_orders"], t["runner_orders"], t["rating_feed"], t["pizza_names"], t["runners"]).collect()}
     assert got == {"order_without_delivery": 0, "delivery_without_lines": 1, "rating_without_delivery": 0,
                    "rating_courier_mismatch": 0, "line_unknown_pizza": 0, "delivery_unknown_courier": 0}
+
+
+def test_every_kind_of_orphan_is_counted(spark):
+    # Made-up additions to the fixture, some for each kind.
+    t = fixture.frames(spark)
+    more = lambda name, rows: t[name].union(spark.createDataFrame(rows, schemas.TABLES[name]))
+    got = {r.kind: r.records for r in quality.orphan_records(
+        more("customer_orders", [(20, 1, 99, None, None, None), (20, 1, None, None, None, None)]),
+        more("runner_orders", [(21, 77, "2021-02-10 12:00:00", "5km", "30")]),
+        more("rating_feed", [(4, 13, 2, 5, None), (30, 13, 2, 5, None), (2, 11, 3, 5, None)]),
+        t["pizza_names"], t["runners"]).collect()}
+    assert got == {"order_without_delivery": 1, "delivery_without_lines": 2, "rating_without_delivery": 2,
+                   "rating_courier_mismatch": 1, "line_unknown_pizza": 2, "delivery_unknown_courier": 1}

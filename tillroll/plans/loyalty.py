@@ -84,14 +84,14 @@ def customer_first_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Every distinct dish name each diner bought on their first matched
     purchase date.
 
-    The first date per diner is a hash aggregate of a date; the distinct
-    ``(diner, day, name)`` rows, at most one per dish and day however many
-    purchases a diner makes, are then semi-joined to it.
+    A day's names are a set no larger than the menu, however many purchases a
+    diner makes; the set of the first day is kept. Purchases are read once, and
+    those without a diner are left out.
     """
-    matched = matched_purchases(purchases, menu)
-    first = matched.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    names = matched.select("customer_id", "order_date", "product_name").distinct()
-    return names.join(first, ["customer_id", "order_date"], "left_semi").select("customer_id", "product_name")
+    matched = matched_purchases(purchases, menu).where("customer_id is not null")
+    days = matched.groupBy("customer_id", "order_date").agg(F.collect_set(F.struct("product_name")).alias("names"))
+    first = days.groupBy("customer_id").agg(F.min_by("names", "order_date").alias("names"))
+    return first.select("customer_id", F.inline("names"))
 
 
 def best_selling_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:

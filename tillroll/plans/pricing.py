@@ -99,9 +99,14 @@ def weekly_revenue_change(lines: DataFrame, runner_orders: DataFrame, pizza_name
     pl = _priced_lines(lines, runner_orders, pizza_names)
     weekly = pl.groupBy(week_start("order_time").alias("week_start")).agg(
         F.sum(line_revenue(F.col("pizza_name"), F.col("extras"), **prices)).alias("revenue"))
-    prev = weekly.select(F.date_add("week_start", 7).alias("week_start"),
-                         F.col("revenue").alias("prev_revenue"))
-    out = weekly.join(prev, "week_start", "left")
+    # Every week hands its revenue to the next one, so the lines are read once.
+    none = F.lit(None).cast("bigint")
+    handed = F.when(F.col("week_start").isNotNull(), F.col("revenue"))
+    both = weekly.select(F.inline(F.array(
+        F.struct("week_start", "revenue", none.alias("prev_revenue")),
+        F.struct(F.date_add("week_start", 7).alias("week_start"), none.alias("revenue"), handed.alias("prev_revenue")))))
+    out = both.groupBy("week_start").agg(
+        F.max("revenue").alias("revenue"), F.max("prev_revenue").alias("prev_revenue")).where("revenue is not null")
     return out.select("week_start", "revenue", "prev_revenue",
                       (F.col("revenue") - F.col("prev_revenue")).alias("change"))
 

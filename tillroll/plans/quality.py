@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import LIST_SENTINELS, parse_timestamp
-from tillroll.plans.cleaning import delivered, distinct_deliveries
+from tillroll.functions.text import LIST_SENTINELS, is_delivered, parse_timestamp
+from tillroll.plans.cleaning import distinct_deliveries
 
 _BLANK = r"\A\s*\z"
 _LIST_OK = r"\A\s*[0-9]+\s*(,\s*[0-9]+\s*)*\z"
@@ -57,28 +57,33 @@ def delivery_data_quality(lines: DataFrame, runner_orders: DataFrame) -> DataFra
 def orphan_records(lines: DataFrame, runner_orders: DataFrame, rating_feed: DataFrame,
                    pizza_names: DataFrame, runners: DataFrame) -> DataFrame:
     """Counts of records lacking their counterpart, one row per kind, every
-    kind present even when 0. Each count is an anti or inner join on the
-    shared key followed by a global count."""
-    line_orders = lines.select("order_id").distinct()
-    deliveries = distinct_deliveries(runner_orders).select("order_id", "runner_id")
-    done = delivered(runner_orders).select("order_id")
-
-    def kind(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("records")).select(F.lit(name).alias("kind"), "records")
-
-    mismatch = (rating_feed.select("order_id", F.col("runner_id").alias("rated_runner"))
-                .join(deliveries, "order_id", "inner")
-                .where(~F.col("rated_runner").eqNullSafe(F.col("runner_id"))))
-    parts = [
-        kind("order_without_delivery", line_orders.join(deliveries, "order_id", "left_anti")),
-        kind("delivery_without_lines", deliveries.join(line_orders, "order_id", "left_anti")),
-        kind("rating_without_delivery", rating_feed.join(done, "order_id", "left_anti")),
-        kind("rating_courier_mismatch", mismatch),
-        kind("line_unknown_pizza", lines.join(pizza_names.select("pizza_id"), "pizza_id", "left_anti")),
-        kind("delivery_unknown_courier",
-             deliveries.join(runners.select("runner_id"), "runner_id", "left_anti")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    kind present even when 0.
+
+    Lines and deliveries meet once, order by order, and ratings meet the
+    deliveries once; all counts come from these two joins.
+    """
+    def known(catalogue: DataFrame, key: str) -> DataFrame:
+        return catalogue.select(key).distinct().withColumn("known", F.lit(True))
+
+    def counted(df: DataFrame, counts: dict[str, Column]) -> DataFrame:
+        totals = df.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(kind) for kind, c in counts.items()])
+        return totals.select(F.inline(F.array(
+            *[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("records")) for kind in counts])))
+
+    orders = lines.join(known(pizza_names, "pizza_id"), "pizza_id", "left").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("known").isNull()).alias("unknown_pizzas"))
+    deliveries = distinct_deliveries(runner_orders).select(
+        "order_id", "runner_id", is_delivered("pickup_time", "distance", "duration").alias("delivered"),
+        F.lit(True).alias("dispatched"))
+    by_order = orders.join(deliveries.join(known(runners, "runner_id"), "runner_id", "left"), "order_id", "full")
+    by_rating = rating_feed.select("order_id", F.col("runner_id").alias("rated_runner")).join(deliveries, "order_id", "left")
+    dispatched = F.col("dispatched").isNotNull()
+    return counted(by_order, {
+        "order_without_delivery": F.count_if(~dispatched),
+        "delivery_without_lines": F.count_if(F.col("lines").isNull()),
+        "line_unknown_pizza": F.sum("unknown_pizzas"),
+        "delivery_unknown_courier": F.count_if(dispatched & F.col("known").isNull()),
+    }).unionByName(counted(by_rating, {
+        "rating_without_delivery": F.count_if(~F.coalesce("delivered", F.lit(False))),
+        "rating_courier_mismatch": F.count_if(dispatched & ~F.col("rated_runner").eqNullSafe(F.col("runner_id"))),
+    }))
