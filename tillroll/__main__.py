@@ -1,17 +1,19 @@
 """Run one job from the command line.
 
-    python -m tillroll <job> <data_dir> [--out PATH] [--show N]
+    python -m tillroll <job> <data_dir> [--out PATH] [--show N] [--set NAME=VALUE ...]
 
 ``<job>`` is a job name from ``tillroll.jobs`` (for example
 ``delivery_speed`` or ``customer_total_spend``); ``--list`` prints them. The
 result is written as Parquet to ``--out`` when given, else its first rows
-are shown. The Spark session comes from ``spark-submit`` or, when run
+are shown. ``--set`` changes a parameter of the report, such as
+``--set as_of=2024-06-30``. The Spark session comes from ``spark-submit`` or, when run
 directly, a local one.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -51,12 +53,28 @@ def describe(name: str, fn) -> str:
     return (doc or "").split("\n\n")[0].replace("\n", " ")
 
 
+def parameter(text: str) -> tuple[str, int | float | dt.date | str]:
+    """``name=value`` with the value as a whole number, number, ISO date or
+    text, whichever reads it first."""
+    name, equals, value = text.partition("=")
+    if not equals or not name.isidentifier():
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form name=value")
+    for kind in (int, float, dt.date.fromisoformat):
+        try:
+            return name, kind(value)
+        except ValueError:
+            continue
+    return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tillroll", description="Run one tillroll job.")
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet inputs")
-    parser.add_argument("--out", help="write the result as Parquet here (replacing it)")
+    parser.add_argument("--out", help="write the result as Parquet here, where nothing may be yet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--set", type=parameter, action="append", default=[], metavar="NAME=VALUE",
+                        help="change a parameter of the report; may be repeated")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -66,10 +84,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.data_dir:
         parser.error(f"give a job ({', '.join(sorted(jobs)[:5])}, ...; see --list) and a data folder")
+    parameters = dict(args.set)
+    if parameters and not any(p.kind is p.VAR_KEYWORD for p in inspect.signature(jobs[args.job]).parameters.values()):
+        parser.error(f"{args.job} has no parameters")
     spark = SparkSession.builder.appName(f"tillroll-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.data_dir)
+    result = jobs[args.job](spark, args.data_dir, **parameters)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -13,8 +13,8 @@ def weekly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.weekly_signups(Tables(spark, data_dir).runners)
 
 
-def weekly_signups_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.weekly_signups_anchored(Tables(spark, data_dir).runners)
+def weekly_signups_anchored(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return plan.weekly_signups_anchored(Tables(spark, data_dir).runners, **parameters)
 
 
 def courier_pickup_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +61,13 @@ def distance_band_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.distance_band_speed(Tables(spark, data_dir).runner_orders)
 
 
-def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.approx_duration_quantiles(Tables(spark, data_dir).runner_orders)
+def approx_duration_quantiles(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return plan.approx_duration_quantiles(Tables(spark, data_dir).runner_orders, **parameters)
 
 
-def approx_wait_quantiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_wait_quantiles_by_hour(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
-    return plan.approx_wait_quantiles_by_hour(t.customer_orders, t.runner_orders)
+    return plan.approx_wait_quantiles_by_hour(t.customer_orders, t.runner_orders, **parameters)
 
 
 def courier_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,8 @@ def rating_prediction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.rating_prediction_model(t.rating_feed, t.runner_orders, t.customer_orders)
 
 
-def delivery_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.delivery_anomaly_scores(Tables(spark, data_dir).runner_orders)
+def delivery_anomaly_scores(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return models.delivery_anomaly_scores(Tables(spark, data_dir).runner_orders, **parameters)
 
 
 def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

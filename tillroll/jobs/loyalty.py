@@ -49,14 +49,14 @@ def pre_membership_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.pre_membership_spend(t.purchases, t.members, t.menu)
 
 
-def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_points(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
-    return plan.loyalty_points(t.purchases, t.menu)
+    return plan.loyalty_points(t.purchases, t.menu, **parameters)
 
 
-def loyalty_points_promo(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_points_promo(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
-    return plan.loyalty_points_promo(t.purchases, t.members, t.menu)
+    return plan.loyalty_points_promo(t.purchases, t.members, t.menu, **parameters)
 
 
 def member_first_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,9 +69,9 @@ def member_spend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.member_spend_comparison(t.purchases, t.members, t.menu)
 
 
-def monthly_points_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_points_statement(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
-    return plan.monthly_points_statement(t.purchases, t.members, t.menu)
+    return plan.monthly_points_statement(t.purchases, t.members, t.menu, **parameters)
 
 
 def customer_visit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,18 +83,18 @@ def customer_cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.customer_cumulative_spend(t.purchases, t.menu)
 
 
-def approx_monthly_diners(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.approx_monthly_diners(Tables(spark, data_dir).purchases)
+def approx_monthly_diners(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return plan.approx_monthly_diners(Tables(spark, data_dir).purchases, **parameters)
 
 
-def member_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_conversion_funnel(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
-    return plan.member_conversion_funnel(t.purchases, t.members, t.menu)
+    return plan.member_conversion_funnel(t.purchases, t.members, t.menu, **parameters)
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
-    return models.customer_segments(t.purchases, t.menu)
+    return models.customer_segments(t.purchases, t.menu, **parameters)
 
 
 def customer_loyalty_summary(spark: SparkSession, data_dir: str) -> DataFrame:

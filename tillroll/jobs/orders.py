@@ -81,42 +81,42 @@ def order_status_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.order_status_funnel(t.customer_orders, t.runner_orders, t.rating_feed)
 
 
-def approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.approx_daily_active_customers(Tables(spark, data_dir).customer_orders)
+def approx_daily_active_customers(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return plan.approx_daily_active_customers(Tables(spark, data_dir).customer_orders, **parameters)
 
 
-def daily_customer_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plan.daily_customer_sketches(Tables(spark, data_dir).customer_orders)
+def daily_customer_sketches(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return plan.daily_customer_sketches(Tables(spark, data_dir).customer_orders, **parameters)
 
 
-def gross_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def gross_revenue(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
-    return pricing.gross_revenue(t.customer_orders, t.runner_orders, t.pizza_names)
+    return pricing.gross_revenue(t.customer_orders, t.runner_orders, t.pizza_names, **parameters)
 
 
-def revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_with_extras(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
-    return pricing.revenue_with_extras(t.customer_orders, t.runner_orders, t.pizza_names)
+    return pricing.revenue_with_extras(t.customer_orders, t.runner_orders, t.pizza_names, **parameters)
 
 
-def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_revenue(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
-    return pricing.net_revenue(t.customer_orders, t.runner_orders, t.pizza_names)
+    return pricing.net_revenue(t.customer_orders, t.runner_orders, t.pizza_names, **parameters)
 
 
-def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
-    return pricing.daily_revenue(t.customer_orders, t.runner_orders, t.pizza_names)
+    return pricing.daily_revenue(t.customer_orders, t.runner_orders, t.pizza_names, **parameters)
 
 
-def weekly_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_revenue_change(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
-    return pricing.weekly_revenue_change(t.customer_orders, t.runner_orders, t.pizza_names)
+    return pricing.weekly_revenue_change(t.customer_orders, t.runner_orders, t.pizza_names, **parameters)
 
 
-def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_by_revenue(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
-    return pricing.top_customers_by_revenue(t.customer_orders, t.runner_orders, t.pizza_names)
+    return pricing.top_customers_by_revenue(t.customer_orders, t.runner_orders, t.pizza_names, **parameters)
 
 
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +126,6 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore.for_dataset(spark, data_dir).replace("order_facts", facts)
 
 
-def extras_price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def extras_price_sensitivity(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
-    return pricing.extras_price_sensitivity(t.customer_orders, t.pizza_names)
+    return pricing.extras_price_sensitivity(t.customer_orders, t.pizza_names, **parameters)
