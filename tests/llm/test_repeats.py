@@ -1,6 +1,10 @@
 """Repeated lines and chunks against plain Python over all documents."""
 
-from tillroll.llm.repeats import chunks, drop_repeated_chunks, drop_repeated_lines, lines
+import itertools
+import random
+import re
+
+from tillroll.llm.repeats import drop_repeated_chunks, drop_repeated_lines
 
 PASSAGE = " ".join(f"word{i}" for i in range(30))
 # Made-up documents, with nulls, repeated rows and repeated ids.
@@ -10,34 +14,55 @@ ROWS = [
 ]
 
 
-def expected(split, body):
-    """Texts after dropping all but the first of the units that are alike."""
-    first, out = {}, []
-    docs = sorted({r for r in ROWS if r[1]}, key=lambda r: (r[0] is not None, r[0] or 0))
-    for doc_id, text in docs:
-        for start, end, digest in split(text):
-            first.setdefault(body(text[start:end], digest), (doc_id, text, start))
-    for doc_id, text in ROWS:
-        again = [(a, b) for a, b, d in split(text or "") if first[body(text[a:b], d)] != (doc_id, text, a)]
-        out.append((str(doc_id), again))
-    return sorted(out)
-
-
-def check(spark, operator, split, body):
-    docs = spark.createDataFrame([(d, t, "x", 0) for d, t in ROWS], "doc_id long, text string, key string, spans int").repartition(3)
-    rows = operator(docs).collect()
-    assert rows[0].asDict().keys() == {"doc_id", "text", "key", "spans", "removed"}
-    assert sorted((str(r.doc_id), [tuple(x) for x in r.removed]) for r in rows) == expected(split, body)
+def line_spans(text):
+    return [(x.start(), x.end(), x.group()) for x in re.finditer(r"[^\n]+", text or "")]
+
+
+def expected(rows, alike, enough):
+    """The lines of each row in a run of lines that stands earlier: every run
+    that is long enough is looked up among all before it."""
+    found, before = {}, set()
+    for row in sorted({r for r in rows if r[1]}, key=lambda r: (r[0] is not None, r[0] or 0)):
+        spans, again, own = line_spans(row[1]), set(), []
+        same = [alike(x[2]) for x in spans]
+        for i in range(len(spans)):
+            before |= {run for run, end in own if end <= i}
+            runs = [(tuple(same[i:j]), j) for j in range(i + 1, len(spans) + 1) if enough(same[i:j])]
+            again |= {spans[at][:2] for run, j in runs if run in before for at in range(i, j)}
+            own += runs
+        before |= {run for run, _ in own}
+        found[row] = sorted(again)
+    return [found.get(r, []) for r in rows]
+
+
+def check(spark, operator, alike, enough, rows=ROWS):
+    docs = spark.createDataFrame([(d, t, "x", i) for i, (d, t) in enumerate(rows)], "doc_id long, text string, key string, spans int").repartition(3)
+    found = sorted(operator(docs).collect(), key=lambda r: r.spans)
+    assert found[0].asDict().keys() == {"doc_id", "text", "key", "spans", "removed"}
+    assert all(a.end <= b.start for r in found for a, b in itertools.pairwise(r.removed))
+    lines = [[(a, b) for a, b, _ in line_spans(t) if any(x.start <= a and b <= x.end for x in r.removed)] for (_, t), r in zip(rows, found, strict=True)]
+    assert lines == expected(rows, alike, enough)
+    assert [len(line_spans(t)) - len(x) for (_, t), x in zip(rows, lines, strict=True)] == [len(line_spans(r.text)) for r in found]
     assert operator(docs.limit(0)).count() == 0
-    return {(r.doc_id, r.text) for r in rows}
+    return {(r.doc_id, r.text) for r in found}
 
 
 def test_lines(spark):
-    texts = check(spark, drop_repeated_lines, lambda t: lines(t, 25), lambda _, digest: digest)
+    texts = check(spark, drop_repeated_lines, lambda line: tuple(line.lower().split()), lambda run: len(run) == 1 and len(run[0]) >= 25)
     assert {(None, f"no id\n{PASSAGE}"), (1, "alone\nmore"), (2, ""), (3, "first line\nlast line"), (5, None), (7, "\n\n")} <= texts
 
 
 def test_chunks(spark):
-    texts = check(spark, drop_repeated_chunks, lambda t: chunks(t, 3), lambda body, _: body)
-    assert (8, "a\nb\nc\nd\ne\nf\ng") in texts and len([t for d, t in texts if d == 10][0]) < 3
-    assert len(next(t for d, t in texts if t and t.startswith("new"))) < 19
+    texts = check(spark, drop_repeated_chunks, str, lambda run: len(run) >= 2)
+    assert {(8, "a\nb\nc\nd\ne\nf\ng"), (9, "new"), (9, "z"), (10, "")} <= texts
+
+
+def test_chunks_between_foreign_lines(spark):
+    rng = random.Random(1)
+    passages = [[f"passage {p} line {i}" for i in range(2 + p % 4)] for p in range(40)]
+    rows = [(p, "\n".join([f"before {p}", *lines, f"after {p}"])) for p, lines in enumerate(passages)]
+    rows += [(100 + p, "\n".join([f"other {rng.random()}", *lines, "", f"more {rng.random()}"])) for p, lines in enumerate(passages)]
+    rows += [(200, "x\nx\nx\nx\nx"), (201, "x\nx\nx"), (202, "u\n\nv\nw"), (203, "u\nv"), (204, "v\nu")]
+    texts = dict(check(spark, drop_repeated_chunks, str, lambda run: len(run) >= 2, rows))
+    assert all("passage" in texts[p] and "passage" not in texts[100 + p] for p in range(40))
+    assert texts[200] == "x\nx" and texts[203] == "" and texts[204] == "v\nu"

@@ -1,5 +1,5 @@
 """Removal of passages that repeat across a corpus: single lines by digest, and
-runs of lines cut at boundaries that their content decides."""
+all runs of equal lines by the chunks of neighbouring lines that they consist of."""
 
 from __future__ import annotations
 
@@ -10,14 +10,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_hexdigest
 
 from tillroll.llm.stages import row_key, written
 
 _LINE = re.compile(r"[^\n]+")
 #: Bits of the filter that finds units with a repeated digest.
 _FILTER = 1 << 25
+_SPANS = ArrayType(StructType().add("start", LongType()).add("end", LongType()))
 #: A passage: its first character, the one after its last, and its digest.
 Unit = tuple[int, int, str]
 
@@ -32,20 +33,17 @@ def lines(text: str, min_words: int) -> list[Unit]:
     return found
 
 
-def chunks(text: str, average: int) -> list[Unit]:
-    """Runs of two or more lines, cut after each pair of lines whose joint hash
-    divides by ``average``; so an inserted line moves no later boundary."""
-    spans = [(x.start(), x.end()) for x in _LINE.finditer(text)]
-    hashes = [xxh3_64_intdigest(text[a:b].encode("utf-8", "surrogatepass")) for a, b in spans]
-    found, first = [], 0
-    for i in range(len(spans)):
-        rolling = (hashes[i - 1] * 31 + hashes[i]) >> 17 if i > first else 1
-        if rolling % average == 0 or i == len(spans) - 1:
-            if i > first:
-                start, end = spans[first][0], spans[i][1]
-                found.append((start, end, xxh3_128_hexdigest(text[start:end].encode("utf-8", "surrogatepass"))))
-            first = i + 1
-    return found
+def chunks(text: str, min_lines: int) -> list[tuple[int, int, int, str]]:
+    """Every run of ``min_lines`` neighbouring lines, one from each line on.
+
+    A longer run consists of these, so it repeats only if all of them do, and
+    no foreign line beside it matters. Each has its first character, the one
+    after its last, a digest of 64 bits and its text without empty lines.
+    """
+    found = [(x.start(), x.end(), x.group()) for x in _LINE.finditer(text)]
+    hashes = [xxh3_64_digest(line.encode("utf-8", "surrogatepass")) for _, _, line in found]
+    runs = [(i, i + min_lines) for i in range(len(found) - min_lines + 1)]
+    return [(found[i][0], found[j - 1][1], xxh3_64_intdigest(b"".join(hashes[i:j])), "\n".join(x[2] for x in found[i:j])) for i, j in runs]
 
 
 def _units(docs: DataFrame, split: Callable[[str], list[Unit]]) -> DataFrame:
@@ -67,18 +65,21 @@ def _rows(keys: pa.Array, found: list[list[tuple]], names: tuple[str, ...]) -> p
     return pa.record_batch([keys.take(at), *(pa.array([u[i] for x in found for u in x], kinds[i]) for i in range(3))], ["key", *names])
 
 
-def _slot(digest: str) -> int:
-    return int(digest[:8], 16) % _FILTER
-
-
-def _bodies(docs: DataFrame, split: Callable[[str], list[Unit]], repeated: DataFrame) -> DataFrame:
-    """The texts of all units with a repeated digest.
+def _repeated_bodies(docs: DataFrame, min_lines: int) -> DataFrame:
+    """The chunks whose digest repeats, with their texts.
 
     The digests are sent to the documents as a filter of fixed size. It lets
     some others through, the more the fuller it is; these match no other text.
     """
-    slot = F.conv(F.substring("digest", 1, 8), 16, 10).cast("long") % _FILTER
-    words = repeated.select(slot.alias("slot")).groupBy(F.expr("slot div 32").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits")).toArrow()
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [x[2] for text in batch.column("text").to_pylist() for x in chunks(text or "", min_lines)]
+            yield pa.record_batch([pa.array(np.array(found, np.uint64).view(np.int64))], ["digest"])
+
+    repeated = docs.select("text").mapInArrow(slots, "digest long").groupBy("digest").count().where("count > 1")
+    slot = F.pmod("digest", F.lit(_FILTER)).alias("slot")
+    words = repeated.select(slot).groupBy(F.expr("slot div 32").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits")).toArrow()
     table = np.zeros(_FILTER // 32, np.uint32)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
     bits = docs.sparkSession.sparkContext.broadcast(table)
@@ -87,8 +88,8 @@ def _bodies(docs: DataFrame, split: Callable[[str], list[Unit]], repeated: DataF
         for batch in batches:
             found = []
             for text in batch.column("text").to_pylist():
-                units = [(a, b, _slot(digest)) for a, b, digest in split(text or "")]
-                found.append([(a, b, text[a:b]) for a, b, at in units if bits.value[at // 32] >> (at % 32) & 1])
+                units = [(a, b, digest % _FILTER, body) for a, b, digest, body in chunks(text or "", min_lines)]
+                found.append([(a, b, body) for a, b, at, body in units if bits.value[at // 32] >> (at % 32) & 1])
             yield _rows(batch.column("key"), found, ("start", "end", "body"))
 
     return docs.select("key", "text").mapInArrow(cut, f"key {_key_type(docs)}, start long, end long, body string")
@@ -96,9 +97,26 @@ def _bodies(docs: DataFrame, split: Callable[[str], list[Unit]], repeated: DataF
 
 def _later(units: DataFrame, by: str) -> DataFrame:
     """All but the first of the units that agree in ``by``, the first being the
-    one in the document with the smallest id, and there the leftmost."""
-    first = units.groupBy(by).agg(F.min(F.struct("key", "start")).alias("first"), F.max(F.struct("key", "start")).alias("last"))
-    return units.join(first.where("first <> last"), by)
+    one in the document with the smallest id, and there the leftmost. Units
+    that share lines with their first stay too."""
+    place = F.struct("key", "start", "end")
+    first = units.groupBy(by).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    return units.join(first.drop("last"), by).where("key <> first.key or start >= first.end")
+
+
+@F.arrow_udf(_SPANS)
+def _joined(spans: pa.Array) -> pa.Array:
+    """Sorted spans, with those that overlap made one."""
+    out = []
+    for row in spans.to_pylist():
+        kept = row[:1]
+        for span in row[1:]:
+            if span["start"] < kept[-1]["end"]:
+                kept[-1]["end"] = max(kept[-1]["end"], span["end"])
+            else:
+                kept.append(span)
+        out.append(kept)
+    return pa.array(out, spans.type)
 
 
 @F.arrow_udf(StringType())
@@ -114,10 +132,10 @@ def _without(text: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _cleaned(docs: DataFrame, drop: DataFrame, text_column: str) -> DataFrame:
-    spans = drop.select("key", F.struct("start", "end").alias("span")).distinct().groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    spans = drop.select("key", F.struct("start", "end").alias("span")).distinct().groupBy("key").agg(_joined(F.sort_array(F.collect_list("span"))).alias("spans"))
     both = docs.join(spans, "key", "left").withColumn("clean", F.when(F.col("spans").isNull(), F.col("text")).otherwise(_without("text", "spans")))
     kept = [F.col("clean").alias(c) if c == text_column else F.col("doc")[c].alias(c) for c in docs.schema["doc"].dataType.names if c != "removed"]
-    return both.select(*kept, F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("removed"))
+    return both.select(*kept, F.coalesce("spans", F.array().cast(_SPANS)).alias("removed"))
 
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -138,19 +156,17 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     same lines.
     """
     docs = _keyed(docs, id_column, text_column)
-    again = _later(_units(docs, lambda text: lines(text, min_words)), "digest")
-    return _cleaned(docs, again.where("struct(key, start) <> first"), text_column)
+    return _cleaned(docs, _later(_units(docs, lambda text: lines(text, min_words)), "digest"), text_column)
 
 
-def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", average_lines: int = 3) -> DataFrame:
-    """Keeps the first of all equal chunks of lines and removes the others.
+def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2) -> DataFrame:
+    """Keeps the first of all equal runs of lines and removes the others.
 
-    A chunk has two or more lines, about ``average_lines`` of them. Chunks with
-    equal digests are compared byte by byte before any is removed. Order,
-    result and odd rows are as for ``drop_repeated_lines``.
+    Every run of ``min_lines`` lines or more that stands earlier in the corpus
+    goes, wherever it begins; empty lines don't count. The first of all equal
+    lines always stays. Runs with equal digests are compared byte by byte before
+    any is removed. Order, result and odd rows are as for
+    ``drop_repeated_lines``.
     """
     docs = _keyed(docs, id_column, text_column)
-    cut = lambda text: chunks(text, average_lines)
-    repeated = _units(docs, cut).groupBy("digest").agg(F.min(F.struct("key", "start")).alias("first"), F.max(F.struct("key", "start")).alias("last"))
-    again = _later(_bodies(docs, cut, repeated.where("first <> last")), "body")
-    return _cleaned(docs, again.where("struct(key, start) <> first"), text_column)
+    return _cleaned(docs, _later(_repeated_bodies(docs, min_lines), "body"), text_column)
