@@ -15,7 +15,7 @@ ROWS = [
 
 
 def line_spans(text):
-    return [(x.start(), x.end(), x.group()) for x in re.finditer(r"[^\n]+", text or "")]
+    return [(x.start(), x.end(), x.group()) for x in re.finditer(r".*\S.*", text or "")]
 
 
 def expected(rows, alike, enough):
@@ -47,11 +47,25 @@ def check(spark, operator, alike, enough, rows=ROWS):
     return {(r.doc_id, r.text) for r in found}
 
 
+def enough_words(run):
+    return sum(map(len, run)) >= 25
+
+
 def test_lines(spark):
-    texts = check(spark, drop_repeated_lines, lambda line: tuple(line.lower().split()), lambda run: len(run) == 1 and len(run[0]) >= 25)
+    texts = check(spark, drop_repeated_lines, lambda line: tuple(line.lower().split()), enough_words)
     assert {(None, f"no id\n{PASSAGE}"), (1, "alone\nmore"), (2, ""), (3, "first line\nlast line"), (5, None), (7, "\n\n")} <= texts
 
 
+def test_short_lines_that_repeat_together(spark):
+    rng = random.Random(2)
+    wrapped = [" ".join(f"w{i}x{j}" for j in range(11)) for i in range(6)]
+    rows = [(1, "\n".join(["one", *wrapped, "end"])), (2, "\n".join(["two", *wrapped[:5], " ", wrapped[5].upper(), "stop"])), (3, "\n".join(["three", *wrapped[2:4], "a b"])), (4, "\n".join(wrapped[::-1]))]
+    common = [" ".join(f"c{i}" for _ in range(n)) for i, n in enumerate((1, 3, 8, 12, 24, 25, 40))]
+    rows += [(10 + i, "\n".join(rng.choices(common, k=rng.randint(1, 12)))) for i in range(150)]
+    texts = dict(check(spark, drop_repeated_lines, lambda line: tuple(line.lower().split()), enough_words, rows))
+    assert texts[2] == "two\nstop" and texts[3] == rows[2][1] and texts[4] == rows[3][1]
+
+
 def test_chunks(spark):
     texts = check(spark, drop_repeated_chunks, str, lambda run: len(run) >= 2)
     assert {(8, "a\nb\nc\nd\ne\nf\ng"), (9, "new"), (9, "z"), (10, "")} <= texts

@@ -1,5 +1,5 @@
-"""Removal of passages that repeat across a corpus: single lines by digest, and
-all runs of equal lines by the chunks of neighbouring lines that they consist of."""
+"""Removal of passages that repeat across a corpus: lines and runs of lines with
+enough words by digest, and all runs of equal lines whatever their length."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
-from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_hexdigest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest, xxh3_128_hexdigest
 
 from tillroll.llm.stages import row_key, written
 
@@ -23,14 +23,29 @@ _SPANS = ArrayType(StructType().add("start", LongType()).add("end", LongType()))
 Unit = tuple[int, int, str]
 
 
-def lines(text: str, min_words: int) -> list[Unit]:
-    """Lines of at least ``min_words`` words; case and white space don't count."""
-    found = []
+def passages(text: str, min_words: int) -> list[Unit]:
+    """The shortest runs of lines with ``min_words`` words, from each line on and
+    up to each line. Case, white space and lines without words don't count.
+
+    A line of that many words is a run of its own. Every longer run consists of
+    these, so it repeats only if all of them do.
+    """
+    found, ends = [], [0]
     for line in _LINE.finditer(text):
-        words = line.group().lower().split()
-        if len(words) >= min_words:
-            found.append((line.start(), line.end(), xxh3_128_hexdigest(" ".join(words).encode("utf-8", "surrogatepass"))))
-    return found
+        if words := line.group().lower().split():
+            found.append((line.start(), line.end(), xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))))
+            ends.append(ends[-1] + len(words))
+    runs, first, last = set(), 0, 0
+    for i in range(len(found)):
+        while last < len(found) and ends[last] - ends[i] < min_words:
+            last += 1
+        if ends[last] - ends[i] >= min_words:
+            runs.add((i, max(last, i + 1)))
+        while first < i and ends[i + 1] - ends[first + 1] >= min_words:
+            first += 1
+        if ends[i + 1] - ends[first] >= min_words:
+            runs.add((first, i + 1))
+    return [(found[i][0], found[j - 1][1], xxh3_128_hexdigest(b"".join(x[2] for x in found[i:j]))) for i, j in sorted(runs)]
 
 
 def chunks(text: str, min_lines: int) -> list[tuple[int, int, int, str]]:
@@ -145,10 +160,12 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 25) -> DataFrame:
     """Keeps the first of all equal lines of a corpus and removes the others.
 
-    Lines are compared without regard to case and white space. Shorter ones
-    than ``min_words`` words stay, as they repeat by chance or are part of a
-    document's form. The first line is the one in the document with the
-    smallest id (null before all), and there the leftmost.
+    Lines are compared without regard to case and white space. Those of fewer
+    than ``min_words`` words go only as part of a run of neighbouring lines
+    that together have as many and stand in the same order earlier; alone they
+    repeat by chance or are part of a document's form. The first line is the
+    one in the document with the smallest id (null before all), and there the
+    leftmost.
 
     Returns the documents with their remaining text and ``removed``, the
     removed spans as character offsets into the original text. Null texts stay
@@ -156,7 +173,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     same lines.
     """
     docs = _keyed(docs, id_column, text_column)
-    return _cleaned(docs, _later(_units(docs, lambda text: lines(text, min_words)), "digest"), text_column)
+    return _cleaned(docs, _later(_units(docs, lambda text: passages(text, min_words)), "digest"), text_column)
 
 
 def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2) -> DataFrame:
