@@ -13,15 +13,14 @@ def test_equals_all_products(spark, monkeypatch):
         monkeypatch.setattr(vector_search, name, size)
     rng = random.Random(1)
     rows = [(i, [rng.randint(-50, 50) + 40 * (i % 3) for _ in range(8)]) for i in range(1500)]
-    rows += [(2000 + i, [1] * 8) for i in range(400)] + [(3000, [0] * 8), (3010, None), (3011, [1, None]), (3012, []), (None, [1] * 8), (3020, [5, 5]), (3021, [2, 3]), rows[7], (0, [99] * 8)]
+    rows += [(2000 + i, [1] * 8) for i in range(400)] + [(3000, [0] * 8), (3010, None), (3011, [1, None]), (3012, []), (None, [1] * 8), (3020, [5, 5]), (3021, [2, 3]), rows[7], rows[10], (0, [99] * 8)]
     found = top_products(spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, vector array<long>, score int"), F.col("vec_id") % 10 == 0, k=5)
-    vectors = {}
-    for i, v in rows:
-        if i is not None and v and None not in v:
-            vectors[i] = min(v, vectors.get(i, v))
+    vectors = [(i, v) for i, v in rows if i is not None and v and None not in v]
     expected = []
-    for q in (i for i in vectors if i % 10 == 0):
-        scores = sorted((-sum(a * b for a, b in zip(v, vectors[q])), i) for i, v in vectors.items() if i != q and len(v) == len(vectors[q]))
+    for at, (q, vector) in enumerate(vectors):
+        if q % 10:
+            continue
+        scores = sorted((-sum(a * b for a, b in zip(v, vector)), i) for n, (i, v) in enumerate(vectors) if n != at and len(v) == len(vector))
         expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
     assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
 
