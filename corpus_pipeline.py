@@ -15,9 +15,10 @@ from tillroll.llm.stages import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told: those without letters."""
-    found = language.identify(docs, language.learn_profiles(docs))
-    return found.where("lang_pred <> 'und'").select(*docs.columns)
+    """Fills in missing languages, and drops documents whose language cannot be
+    told: those without letters."""
+    found = language.identify(docs, language.learn_profiles(docs)).where("lang_pred <> 'und'")
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, str(tmp_path)).cache()
         assert docs.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"]
-        kept.append({r.doc_id for r in docs.collect()})
+        rows = docs.collect()
+        assert {r.lang for r in rows} == {"en"}  # also where it was missing
+        kept.append({r.doc_id for r in rows})
     clean = set(range(40))
     assert kept[0] == clean | {100, 101, 104} and kept[1] == kept[0] and kept[2] == clean | {104} and kept[3] == clean and kept[4] <= clean
