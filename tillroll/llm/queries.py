@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import contamination, jaccard_join, language, mixing, quality, repeats, toxicity, url_filter, vector_search
+from tillroll.llm import contamination, copies, jaccard_join, language, mixing, quality, repeats, toxicity, url_filter, vector_search
 from tillroll.llm.url_filter import Rule
 
 #: Hosts and paths with a fixed verdict.
@@ -95,3 +95,9 @@ def mix_evenly(docs: DataFrame) -> DataFrame:
 def documents_without_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without runs of lines that an earlier one has."""
     return repeats.drop_repeated_chunks(_table(spark, data_dir, "documents"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the one that stays of those with its text."""
+    found = copies.find_copies(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))

@@ -30,6 +30,30 @@ def row_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A-Z lower-cased and all else as it is."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    only_ascii = F.length(text) == F.octet_length(text)  # there the fast function does the same
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, letters, letters.lower()))
+
+
+def look_up(rows: DataFrame, facts: DataFrame, key: str, count: str, spread: Column) -> DataFrame:
+    """Adds ``fact``, the other columns of ``facts`` for the row's ``key``, or null.
+
+    ``facts`` has one row for each key, and ``count`` says how many rows carry it.
+    Fewer than a thousand keys can each hold over a thousandth of the rows; their
+    facts are sent to every task, and ``spread``, a hash of the row, deals
+    their rows out evenly. So no task reads all rows of a common key.
+    """
+    total = facts.agg(F.sum(count)).first()[0] or 0
+    packed = facts.select(key, F.struct(*(c for c in facts.columns if c != key)).alias("fact"), (F.col(count) * 1000 > total).alias("common"))
+    common = packed.where("common").select(key, F.col("fact").alias("near"))
+    others = packed.where("not common").select(key, "fact", F.lit(0).cast("long").alias("part"))
+    part = F.when(F.col("near").isNull(), 0).otherwise(1 + F.pmod(spread, F.lit(99_991)))
+    placed = rows.join(F.broadcast(common), key, "left").withColumn("part", part.cast("long"))
+    return placed.join(others, [key, "part"], "left").select(*rows.columns, F.coalesce("near", "fact").alias("fact"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node reaches: columns ``node``, ``root``.
 
