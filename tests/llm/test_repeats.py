@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+from tillroll.llm import queries
 from tillroll.llm.repeats import drop_repeated_chunks, drop_repeated_lines
 
 PASSAGE = " ".join(f"word{i}" for i in range(30))
@@ -66,8 +67,12 @@ def test_short_lines_that_repeat_together(spark):
     assert texts[2] == "two\nstop" and texts[3] == rows[2][1] and texts[4] == rows[3][1]
 
 
+def drop_any_chunks(docs):
+    return drop_repeated_chunks(docs, min_words=2)
+
+
 def test_chunks(spark):
-    texts = check(spark, drop_repeated_chunks, str, lambda run: len(run) >= 2)
+    texts = check(spark, drop_any_chunks, str, lambda run: len(run) >= 2)
     assert {(8, "a\nb\nc\nd\ne\nf\ng"), (9, "new"), (9, "z"), (10, "")} <= texts
 
 
@@ -77,6 +82,29 @@ def test_chunks_between_foreign_lines(spark):
     rows = [(p, "\n".join([f"before {p}", *lines, f"after {p}"])) for p, lines in enumerate(passages)]
     rows += [(100 + p, "\n".join([f"other {rng.random()}", *lines, "", f"more {rng.random()}"])) for p, lines in enumerate(passages)]
     rows += [(200, "x\nx\nx\nx\nx"), (201, "x\nx\nx"), (202, "u\n\nv\nw"), (203, "u\nv"), (204, "v\nu")]
-    texts = dict(check(spark, drop_repeated_chunks, str, lambda run: len(run) >= 2, rows))
+    texts = dict(check(spark, drop_any_chunks, str, lambda run: len(run) >= 2, rows))
     assert all("passage" in texts[p] and "passage" not in texts[100 + p] for p in range(40))
     assert texts[200] == "x\nx" and texts[203] == "" and texts[204] == "v\nu"
+
+
+def test_chunks_need_enough_words(spark):
+    rng = random.Random(3)
+    line = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passages = [[line(60 // n + 1) for _ in range(n)] for n in (2, 3, 5, 10, 20) for _ in range(60)]
+    short = ["}", "return", line(9)]
+    rows = [(i, "\n".join([line(5), *p, line(5), *short])) for i, p in enumerate(passages)]
+    rows += [(1000 + i, "\n".join([line(5), *short, line(5), *p, line(5)])) for i, p in enumerate(passages)]
+    rows += [(5000, line(300_000)), (5001, "\n".join(["x"] * 100_000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.removed) for r in drop_repeated_chunks(docs).collect()}
+    assert all(found[i][0] == t for i, t in rows if i < 1000 or i == 5000)
+    left = sum("\n".join(p[k : k + 2]) in found[1000 + i][0] for i, p in enumerate(passages) for k in range(len(p) - 1))
+    assert left <= 3  # of 2100 pairs of lines in repeated passages
+    assert all("\n".join(short) in found[1000 + i][0] for i in range(len(passages)))
+
+
+def test_character_counts_follow_the_text(spark, tmp_path):
+    rows = [(i, t, len(t or "")) for i, t in ROWS if i is not None]
+    spark.createDataFrame(rows, "doc_id long, text string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    for query in (queries.documents_without_repeated_lines, queries.documents_without_repeated_chunks):
+        assert all(r.n_chars == len(r.text or "") for r in query(spark, str(tmp_path)).collect())

@@ -78,7 +78,12 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without lines that an earlier one has, with the removed spans."""
-    return repeats.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return _measured(repeats.drop_repeated_lines(_table(spark, data_dir, "documents")))
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """The documents with ``n_chars`` of what is left of them."""
+    return docs.withColumn("n_chars", F.when(F.size("removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +99,7 @@ def mix_evenly(docs: DataFrame) -> DataFrame:
 
 def documents_without_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without runs of lines that an earlier one has."""
-    return repeats.drop_repeated_chunks(_table(spark, data_dir, "documents"))
+    return _measured(repeats.drop_repeated_chunks(_table(spark, data_dir, "documents")))
 
 
 def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:

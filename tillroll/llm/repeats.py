@@ -1,10 +1,11 @@
-"""Removal of passages that repeat across a corpus: lines and runs of lines with
-enough words by digest, and all runs of equal lines whatever their length."""
+"""Removal of passages that repeat across a corpus: lines and runs of lines by
+digest, and content-defined chunks of several lines by their bytes."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest, xxh3_128_hexdigest
 
-from tillroll.llm.stages import row_key, written
+from tillroll.llm.stages import look_up, row_key, written
 
 _LINE = re.compile(r"[^\n]+")
 #: Bits of the filter that finds units with a repeated digest.
 _FILTER = 1 << 25
+#: One bit for each of eight boundary hashes, which take two bits of a line's digest each.
+_BOUNDARIES = 0x1111_1111
 _SPANS = ArrayType(StructType().add("start", LongType()).add("end", LongType()))
 #: A passage: its first character, the one after its last, and its digest.
 Unit = tuple[int, int, str]
@@ -48,23 +51,48 @@ def passages(text: str, min_words: int) -> list[Unit]:
     return [(found[i][0], found[j - 1][1], xxh3_128_hexdigest(b"".join(x[2] for x in found[i:j]))) for i, j in sorted(runs)]
 
 
-def chunks(text: str, min_lines: int) -> list[tuple[int, int, int, str]]:
-    """Every run of ``min_lines`` neighbouring lines, one from each line on.
+def chunks(text: str, min_words: int) -> Iterator[tuple[int, int, int, list[str]]]:
+    """Runs of lines between boundaries that only their content decides.
 
-    A longer run consists of these, so it repeats only if all of them do, and
-    no foreign line beside it matters. Each has its first character, the one
-    after its last, a digest of 64 bits and its text without empty lines.
+    Each of several hashes makes three lines in four a boundary. A chunk leads from
+    a boundary line to the next one under the same hash at which it has two
+    lines and ``min_words`` words, both included. So no foreign line beside a
+    repeated passage changes the chunks within it. Empty lines don't count.
+
+    Gives each chunk's first character, the one after its last, a digest of 64
+    bits and its lines.
     """
     found = [(x.start(), x.end(), x.group()) for x in _LINE.finditer(text)]
-    hashes = [xxh3_64_digest(line.encode("utf-8", "surrogatepass")) for _, _, line in found]
-    runs = [(i, i + min_lines) for i in range(len(found) - min_lines + 1)]
-    return [(found[i][0], found[j - 1][1], xxh3_64_intdigest(b"".join(hashes[i:j])), "\n".join(x[2] for x in found[i:j])) for i, j in runs]
+    words = list(accumulate((len(x[2].split()) for x in found), initial=0))
+    if len(found) < 2 or words[-1] < min_words:
+        return
+    digests = [xxh3_64_digest(x[2].encode("utf-8", "surrogatepass")) for x in found]
+    bits = [int.from_bytes(x) for x in digests]
+    marks = [(x | x >> 1) & _BOUNDARIES for x in bits]  # a bit for each hash
+    last = 0
+    for i, left in enumerate(marks):
+        last = max(last, i + 1)
+        while last < len(found) and words[last + 1] - words[i] < min_words:
+            last += 1
+        for j in range(last, len(found)):
+            if left & marks[j]:
+                yield found[i][0], found[j][1], xxh3_64_intdigest(b"".join(digests[i : j + 1])), [x[2] for x in found[i : j + 1]]
+                left &= ~marks[j]
+            if not left:
+                break
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few documents at a time, so that little is held besides them."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 50):
+            yield batch.slice(start, 50)
 
 
 def _units(docs: DataFrame, split: Callable[[str], list[Unit]]) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _rows(batch.column("key"), [split(x.as_py() or "") for x in batch.column("text")], ("start", "end", "digest"))
+        for part in _parts(batches):
+            yield _rows(part.column("key"), [split(x.as_py() or "") for x in part.column("text")], start=pa.int64(), end=pa.int64(), digest=pa.string())
 
     return written(docs.select("key", "text").mapInArrow(cut, f"key {_key_type(docs)}, start long, end long, digest string"))
 
@@ -73,26 +101,25 @@ def _key_type(docs: DataFrame) -> str:
     return docs.schema["key"].dataType.simpleString()
 
 
-def _rows(keys: pa.Array, found: list[list[tuple]], names: tuple[str, ...]) -> pa.RecordBatch:
+def _rows(keys: pa.Array, found: list[list[tuple]], **kinds: pa.DataType) -> pa.RecordBatch:
     """A row for each unit of each document, with the document's key."""
     at = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
-    kinds = (pa.int64(), pa.int64(), pa.string())
-    return pa.record_batch([keys.take(at), *(pa.array([u[i] for x in found for u in x], kinds[i]) for i in range(3))], ["key", *names])
+    return pa.record_batch([keys.take(at), *(pa.array([u[i] for x in found for u in x], t) for i, t in enumerate(kinds.values()))], ["key", *kinds])
 
 
-def _repeated_bodies(docs: DataFrame, min_lines: int) -> DataFrame:
+def _repeated_chunks(docs: DataFrame, min_words: int) -> DataFrame:
     """The chunks whose digest repeats, with their texts.
 
     The digests are sent to the documents as a filter of fixed size. It lets
     some others through, the more the fuller it is; these match no other text.
     """
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [x[2] for text in batch.column("text").to_pylist() for x in chunks(text or "", min_lines)]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            found = [x[2] for text in part.column("text") for x in chunks(text.as_py() or "", min_words)]
             yield pa.record_batch([pa.array(np.array(found, np.uint64).view(np.int64))], ["digest"])
 
-    repeated = docs.select("text").mapInArrow(slots, "digest long").groupBy("digest").count().where("count > 1")
+    repeated = docs.select("text").mapInArrow(count, "digest long").groupBy("digest").count().where("count > 1")
     slot = F.pmod("digest", F.lit(_FILTER)).alias("slot")
     words = repeated.select(slot).groupBy(F.expr("slot div 32").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits")).toArrow()
     table = np.zeros(_FILTER // 32, np.uint32)
@@ -100,23 +127,32 @@ def _repeated_bodies(docs: DataFrame, min_lines: int) -> DataFrame:
     bits = docs.sparkSession.sparkContext.broadcast(table)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in _parts(batches):
             found = []
-            for text in batch.column("text").to_pylist():
-                units = [(a, b, digest % _FILTER, body) for a, b, digest, body in chunks(text or "", min_lines)]
-                found.append([(a, b, body) for a, b, at, body in units if bits.value[at // 32] >> (at % 32) & 1])
-            yield _rows(batch.column("key"), found, ("start", "end", "body"))
+            for text in part.column("text"):
+                units = []
+                for start, end, digest, lines in chunks(text.as_py() or "", min_words):
+                    at = digest % _FILTER
+                    if bits.value[at // 32] >> (at % 32) & 1:
+                        body = "\n".join(lines)
+                        units.append((start, end, xxh3_128_hexdigest(body.encode("utf-8", "surrogatepass")), body))
+                found.append(units)
+            yield _rows(part.column("key"), found, start=pa.int64(), end=pa.int64(), digest=pa.string(), body=pa.string())
 
-    return docs.select("key", "text").mapInArrow(cut, f"key {_key_type(docs)}, start long, end long, body string")
+    return written(docs.select("key", "text").mapInArrow(cut, f"key {_key_type(docs)}, start long, end long, digest string, body string"))
 
 
-def _later(units: DataFrame, by: str) -> DataFrame:
-    """All but the first of the units that agree in ``by``, the first being the
+def _later(units: DataFrame) -> DataFrame:
+    """All but the first of the units that agree in ``digest``, the first being the
     one in the document with the smallest id, and there the leftmost. Units
-    that share lines with their first stay too."""
+    that share lines with their first stay too, and so do those with a ``body`` if
+    different ones share the digest."""
     place = F.struct("key", "start", "end")
-    first = units.groupBy(by).agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    return units.join(first.drop("last"), by).where("key <> first.key or start >= first.end")
+    same = F.min("body") == F.max("body") if "body" in units.columns else F.lit(True)
+    first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"), same.alias("same"))
+    first = written(first.where("same and first <> last").select("digest", "first", "n"))
+    found = look_up(units.select("key", "start", "end", "digest"), first, "digest", "n", F.xxhash64("key", "start"))
+    return found.where("fact is not null and (key <> fact.first.key or start >= fact.first.end)")
 
 
 @F.arrow_udf(_SPANS)
@@ -137,8 +173,8 @@ def _joined(spans: pa.Array) -> pa.Array:
 @F.arrow_udf(StringType())
 def _without(text: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
-    for old, cuts in zip(text.to_pylist(), spans.to_pylist(), strict=True):
-        at, kept = 0, []
+    for one, row in zip(text, spans, strict=True):
+        old, cuts, at, kept = one.as_py(), row.as_py(), 0, []
         for cut in cuts or ():
             kept.append(old[at : cut["start"]])
             at = cut["end"] + (old[cut["end"] : cut["end"] + 1] == "\n")
@@ -168,22 +204,21 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     leftmost.
 
     Returns the documents with their remaining text and ``removed``, the
-    removed spans as character offsets into the original text. Null texts stay
-    null. Rows with the same id and text count as one document and keep the
-    same lines.
+    removed spans as character offsets into the original text; a column of that
+    name is replaced. Null texts stay null. Rows with the same id and text count
+    as one document and keep the same lines.
     """
     docs = _keyed(docs, id_column, text_column)
-    return _cleaned(docs, _later(_units(docs, lambda text: passages(text, min_words)), "digest"), text_column)
+    return _cleaned(docs, _later(_units(docs, lambda text: passages(text, min_words))), text_column)
 
 
-def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = 2) -> DataFrame:
-    """Keeps the first of all equal runs of lines and removes the others.
+def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 25) -> DataFrame:
+    """Keeps the first of all equal passages of several lines and removes the others.
 
-    Every run of ``min_lines`` lines or more that stands earlier in the corpus
-    goes, wherever it begins; empty lines don't count. The first of all equal
-    lines always stays. Runs with equal digests are compared byte by byte before
-    any is removed. Order, result and odd rows are as for
-    ``drop_repeated_lines``.
+    A passage has two lines or more and ``min_words`` words or more; shorter ones
+    repeat by chance. It is found if ``chunks`` cuts a chunk from it, which fails
+    for about one passage of two lines in 750, and for hardly any longer one. Chunks with equal digests are compared byte by byte before any is removed.
+    Order, result and odd rows are as for ``drop_repeated_lines``.
     """
     docs = _keyed(docs, id_column, text_column)
-    return _cleaned(docs, _later(_repeated_bodies(docs, min_lines), "body"), text_column)
+    return _cleaned(docs, _later(_repeated_chunks(docs, min_words)), text_column)
