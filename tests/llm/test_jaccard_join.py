@@ -57,5 +57,21 @@ def test_equals_comparing_all_pairs(spark):
     assert found == brute_force(rows)
 
 
+def test_a_large_group_close_to_the_limit(spark):
+    """Copies of one made-up text with so many edits each that most pairs are just
+    below or above the limit."""
+    rng = random.Random(9)
+    base = rng.choices([f"w{i}" for i in range(5000)], k=700)
+    texts = []
+    for _ in range(250):
+        copy = list(base)
+        for at in rng.sample(range(700), rng.randint(5, 22)):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    rows = list(enumerate(texts))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in found) == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from tillroll.llm.shingles import SLOTS, may_be_similar, parity, shingle_hashes, shingle_set, signatures, short_parity, similar, slots
-from tillroll.llm.stages import connected_components, row_key, written
+from tillroll.llm.stages import connected_components, look_up, row_key, written
 
 #: Parts in which the frequency sketch is added up.
 _BLOCKS = 256
+#: Sets of more shingles than this also get a parity over 2**12 buckets, as one over
+#: 2**9 tells little about them.
+_LARGE = 200
 #: Different orders in which the members of a group meet their neighbours.
 _ORDERS = 16
 
@@ -65,12 +68,14 @@ def _indexer(hot):
                     key = int.from_bytes(xxh3_64_digest(tokens.tobytes()), signed=True)
                     again = key in seen
                     seen.add(key)
-                    rows.append((key, len(tokens), None if again else parity(tokens), None if again else short_parity(tokens), None if again else signatures(tokens, hot.value).view(np.int64)))
-                if len(seen) > 1_000_000:  # bounds memory; a repeat is only indexed again
+                    facts = (None,) * 4 if again else (
+                        parity(tokens), short_parity(tokens), short_parity(tokens, 12) if len(tokens) > _LARGE else None, signatures(tokens, hot.value).view(np.int64))
+                    rows.append((key, len(tokens), *facts))
+                if len(seen) > 200_000:  # bounds memory; a repeat is only indexed again
                     seen.clear()
-                sets, sizes, parities, short, found = zip(*rows, strict=True)
-                columns = [part.column("key"), pa.array(sets, pa.int64()), pa.array(sizes, pa.int64()), pa.array(parities, pa.binary()), pa.array(short, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.int64()))]
-                yield pa.record_batch(columns, ["key", "set", "n", "parity", "short", "signatures"])
+                kinds = (pa.int64(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 3)
+                columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)]
+                yield pa.record_batch([part.column("key"), *columns], ["key", "set", "n", "parity", "short", "wide", "signatures"])
 
     return index
 
@@ -145,8 +150,8 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), row_key(id_column, text_column).alias("key"))
     hot = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs.select("text")))
     key_type = docs.schema["key"].dataType.simpleString()
-    index = written(docs.select("key", "text").mapInArrow(_indexer(hot), f"key {key_type}, set long, n long, parity binary, short array<long>, signatures array<long>"))
-    sets = index.where("parity is not null and n > 0").groupBy("set").agg(F.min_by(F.struct("n", "parity", "short", "key"), "key").alias("x")).select("set", "x.*")
+    index = written(docs.select("key", "text").mapInArrow(_indexer(hot), f"key {key_type}, set long, n long, parity binary, short array<long>, wide array<long>, signatures array<long>"))
+    sets = index.where("parity is not null and n > 0").groupBy("set").agg(F.min_by(F.struct("n", "parity", "short", "wide", "key"), "key").alias("x")).select("set", "x.*")
 
     members = index.select(F.explode("signatures").alias("signature"), "set")
     order = F.xxhash64("set", F.pmod("signature", F.lit(_ORDERS)))
@@ -159,15 +164,19 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
     placed = shared.join(roots.withColumnRenamed("node", "set"), "set", "left").select("signature", "set", F.coalesce("root", "set").alias("root"))
     split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
-    apart = written(placed.join(split, "signature").join(sets.select("set", "n", "short"), "set"))
-    other = apart.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set", "root", "n", "short")))
+    apart = written(placed.join(split, "signature").join(sets.select("set", "n", "short", "wide"), "set"))
+    other = apart.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set", "root", "n", "short", "wide")))
     differ = sum((F.bit_count(F.col("short")[i].bitwiseXOR(F.col("other_short")[i])) for i in range(8)), F.lit(0))
-    open_pair = (F.col("set") < F.col("other_set")) & (F.col("root") != F.col("other_root")) & (9 * differ <= F.col("n") + F.col("other_n"))
+    total = F.col("n") + F.col("other_n")
+    wide = F.aggregate(F.zip_with("wide", "other_wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    open_pair = (F.col("set") < F.col("other_set")) & (F.col("root") != F.col("other_root")) & (9 * F.least("n", "other_n") >= 4 * total) & (9 * differ <= total) & (F.coalesce(9 * wide, F.lit(0)) <= total)
     rest = apart.join(other, "signature").where(open_pair).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
     links = links.union(_links(rest.join(first, ["a", "b"], "left_anti"), sets, docs))
 
     roots = connected_components(links).withColumnRenamed("node", "set")
-    return index.select("key", "set", "n").join(roots, "set", "left").withColumn("root", F.when(F.col("n") > 0, F.coalesce("root", "set")))
+    roots = written(roots.join(index.groupBy("set").agg(F.count("*").alias("copies")), "set"))
+    found = look_up(index.select("key", "set", "n"), roots, "set", "copies", F.xxhash64("key"))
+    return found.select("key", "n", F.when(F.col("n") > 0, F.coalesce("fact.root", "set")).alias("root"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -190,10 +199,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     has a null ``component_id``. Repeated rows are all returned.
     """
     placed = _grouped(docs, id_column, text_column).select("key.id", "n", "root")
-    least = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))
-    return placed.join(least, "root", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")
-    )
+    least = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("copies"))
+    found = look_up(placed, written(least.where("copies > 1")), "root", "copies", F.xxhash64("id"))
+    component = F.when(F.col("fact").isNull(), F.col("id")).otherwise(F.col("fact.component_id"))
+    return found.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), component.alias("component_id"))
 
 
 def first_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

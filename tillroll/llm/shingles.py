@@ -115,9 +115,10 @@ def parity(tokens: np.ndarray) -> bytes:
     return np.packbits(np.bincount((tokens >> np.uint64(22)).astype(np.int64) & (bits - 1), minlength=bits) & 1).tobytes()
 
 
-def short_parity(tokens: np.ndarray) -> np.ndarray:
-    """The same over 512 buckets, as eight whole numbers."""
-    return np.packbits(np.bincount((tokens >> np.uint64(55)).astype(np.int64), minlength=512) & 1).view(np.int64)
+def short_parity(tokens: np.ndarray, bits: int = 9) -> np.ndarray:
+    """The same over ``2**bits`` buckets, as whole numbers of 64 each."""
+    buckets = (tokens >> np.uint64(64 - bits)).astype(np.int64)
+    return np.packbits(np.bincount(buckets, minlength=1 << bits) & 1).view(np.int64)
 
 
 def may_be_similar(n: int, a: bytes, m: int, b: bytes) -> bool:
