@@ -8,12 +8,13 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import fixture
 from tillroll.sources import schemas
 from tillroll.sources.tables import TableStore
 from tillroll.streaming import jobs, reports
-from tillroll.streaming.sinks import write_batch
+from tillroll.streaming.sinks import BatchTable
 
 T = dt.datetime
 
@@ -88,9 +89,57 @@ def test_points_stream_matches_batch_points(spark, area):
 
 def test_replayed_batch_counts_once(spark, area):
     _, store = area
+    table = BatchTable(store, "counts", "k string, n bigint")
     for batch_id, data in ((0, [("a", 2), ("b", 1)]), (1, [("a", 3)]), (1, [("a", 3)]), (2, [("b", 4)])):
-        write_batch(store, "counts", spark.createDataFrame(data, "k string, n bigint"), batch_id)
-    assert rows(store.read("counts").groupBy("k").sum("n")) == [("a", 5), ("b", 5)]
+        table.add(spark.createDataFrame(data, "k string, n bigint"), batch_id)
+    assert rows(table.read().groupBy("k").sum("n")) == [("a", 5), ("b", 5)]
+
+
+def test_merged_batches_are_few_and_count_once(spark, area):
+    _, store = area
+    make = lambda: BatchTable(store, "counts", "k bigint, n bigint", lambda rows, whole: rows.groupBy("k").agg(F.sum("n").alias("n")), fan_in=3)
+    table = make()
+    for batch_id in range(31):
+        if batch_id in (9, 20):  # a run that broke off: another one repeats its last batch
+            table.add(spark.range(1).selectExpr("id k", f"{batch_id}L n"), batch_id)
+            table = make()
+        table.add(spark.range(1).selectExpr("id k", f"{batch_id}L n"), batch_id)
+        assert rows(table.read()) == [(0, sum(range(batch_id + 1)))]
+    assert [x[:2] for x in table.segments()] == [(0, 26), (27, 29), (30, 30)]
+    table.compact()
+    assert [x[:2] for x in table.segments()] == [(0, 30)] and rows(make().read()) == [(0, 465)]
+
+
+def test_undispatched_orders_in_any_arrival_order(spark, area):
+    root, _ = area
+    line = lambda order, minute: (order, 7, 1, "", "", T(2024, 1, 5, 10, minute))
+    trip = lambda order: (order, 1, None, None, None)
+    lines = [line(1, 5), line(2, 6), line(3, 7), line(1, 4), line(2, 9), line(4, 1), line(3, 9)]
+    trips = [trip(2), trip(9), trip(3), trip(3)]
+    for cut in (1, 2, 7):
+        folder, store = f"{root}/{cut}", TableStore(spark, f"{root}/{cut}/tables")
+        for half in (0, 1):  # a stop after the first half
+            for table, data in (("customer_orders", lines), ("runner_orders", trips)):
+                part = data[half * len(data) // 2 : (half + 1) * len(data) // 2]
+                for i in range(0, len(part), cut):
+                    land(spark, f"{folder}/{table}", table, part[i : i + cut])
+            got = rows(jobs.run_undispatched_orders(spark, f"{folder}/customer_orders", f"{folder}/runner_orders", store))
+            if not half:
+                assert got == [(1, T(2024, 1, 5, 10, 5), 1), (3, T(2024, 1, 5, 10, 7), 1)]
+        assert got == [(1, T(2024, 1, 5, 10, 4), 2), (4, T(2024, 1, 5, 10, 1), 1)]
+
+
+def test_archive_keeps_every_line_in_few_files(spark, area):
+    root, store = area
+    data = [(i % 9, 7, 1, "", None, T(2024, 1 + i % 3, 5, 10, i)) for i in range(24)]
+    data += data[:3]
+    for i in range(0, 27, 2):
+        land(spark, f"{root}/landing", "customer_orders", data[i : i + 2])
+        if i == 10:
+            jobs.run_order_archive(spark, f"{root}/landing", store)
+    got = rows(jobs.run_order_archive(spark, f"{root}/landing", store))
+    assert got == [(dt.date(2024, m, 1), 9, 3, 1) for m in (1, 2, 3)]
+    assert rows(reports.order_archive(store).read()) == sorted(data, key=lambda r: [(v is not None, v) for v in r])
 
 
 def test_new_checkpoint_starts_the_counts_anew(spark, area):

@@ -13,6 +13,7 @@ from tests import fixture
 from tillroll.jobs import loyalty as loyalty_jobs
 from tillroll.jobs import tables as table_jobs
 from tillroll.plans import catalogue, ratings
+from tillroll.sources import catalog, schemas
 from tillroll.sources.tables import Tables, TableStore
 from tillroll.streaming import jobs
 
@@ -148,3 +149,60 @@ def test_stream_partitions_apply_only_while_starting(spark):
     with _stream_partitions(spark, 3):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_ids_continue_from_load_to_load(spark, store):
+    feed = spark.createDataFrame(fixture.RATINGS, schemas.RATING_FEED)
+    ratings.create_ratings_table(store)
+    assert ratings.appended_ratings(store).count() == 0
+    ratings.append_ratings(feed.repartition(2), store, "first")
+    first = rows(ratings.appended_ratings(store))
+    for _ in range(2):  # the second load runs twice
+        ratings.append_ratings(feed.union(feed).repartition(3), store, "second")
+        both = rows(ratings.appended_ratings(store))
+        assert both[:3] == first and len(both) == 9 and len({r[0] for r in both}) == 9
+    assert ratings.appended_ratings(store).dtypes == [(f.name, f.dataType.simpleString()) for f in schemas.RATINGS_TABLE]
+
+
+def test_yearly_loads_have_rising_ids(spark, sf0001):
+    found = table_jobs.ratings_table_append(spark, sf0001)
+    years = found.groupBy(F.year("rating_time").alias("year")).agg(F.min("id"), F.max("id")).orderBy("year").collect()
+    assert len(years) > 1 and all(a[2] < b[1] for a, b in zip(years, years[1:], strict=False))
+    assert rows(found.drop("id")) == rows(Tables(spark, sf0001).rating_feed)
+
+
+def test_tables_are_read_by_name(spark, small_dir, sf0001):
+    first = rows(table_jobs.named_tables_publish(spark, small_dir))
+    assert ("delivery", "runner_orders", 3, "pickup_time", "string", 6, 5) in first
+    assert first == rows(table_jobs.named_tables_publish(spark, small_dir))
+    assert len(first) == sum(len(s) for s in schemas.TABLES.values())
+    assert rows(spark.table("loyalty.menu")) == sorted(fixture.MENU)
+    with catalog.default_namespace(spark, "delivery"):
+        assert rows(spark.table("pizza_names")) == rows(Tables(spark, "catalog:").pizza_names) == fixture.NAMES
+    assert spark.catalog.currentDatabase() == "default"
+    spend = rows(loyalty_jobs.customer_total_spend(spark, "catalog:loyalty"))
+    assert spend == rows(loyalty_jobs.customer_total_spend(spark, small_dir))
+    table_jobs.named_tables_publish(spark, sf0001)
+    assert spark.table("loyalty.menu").count() == Tables(spark, sf0001).menu.count()
+
+
+def test_a_write_that_fails_leaves_the_last_version(spark, store):
+    store.replace("t", spark.range(5))
+    before = store.read("t")
+    with pytest.raises(Exception, match="broken"):
+        store.replace("t", spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("broken"))).otherwise(F.col("id")).alias("id")))
+    assert store.read("t").count() == before.count() == 5
+    store.replace("t", store.read("t").union(store.read("t")))  # a table computed from itself
+    assert store.read("t").count() == 10 and before.count() == 5
+
+
+def test_a_set_of_tables_changes_at_once(spark, store):
+    store.release("set", {"a": spark.range(1), "b": spark.range(1)}, lambda staged: None)
+
+    def refuse(staged):
+        assert staged.read("a").count() == 2
+        raise ValueError("totals differ")
+
+    with pytest.raises(ValueError, match="totals differ"):
+        store.release("set", {"a": spark.range(2), "b": spark.range(2)}, refuse)
+    assert [store.released("set").read(t).count() for t in "ab"] == [1, 1]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.plans import catalogue, cleaning, ratings
+from tillroll.sources import catalog
 from tillroll.sources.schemas import PIZZA_NAMES, PIZZA_RECIPES
-from tillroll.sources.tables import Tables, TableStore
+from tillroll.sources.tables import Tables, TableStore, read_table
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +47,24 @@ def menu_item_addition(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue.add_menu_item(store, t.pizza_toppings)
     return catalogue.catalogue_view(store.read("pizza_names", PIZZA_NAMES),
                                     store.read("pizza_recipes", PIZZA_RECIPES))
+
+
+def named_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all tables by name in the namespaces ``loyalty`` and ``delivery``, and
+    list their columns as read from there."""
+    store = TableStore.for_dataset(spark, data_dir)
+    for namespace, names in catalog.NAMESPACES.items():
+        catalog.publish(store, namespace, {name: read_table(spark, data_dir, name) for name in names})
+    columns = [catalog.describe_columns(spark, namespace, names) for namespace, names in catalog.NAMESPACES.items()]
+    return columns[0].union(columns[1])
+
+
+def ratings_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the ratings table anew and append the feed year by year, as it would
+    arrive; ids continue from one year to the next."""
+    store, feed = TableStore.for_dataset(spark, data_dir), Tables(spark, data_dir).rating_feed
+    ratings.create_ratings_table(store)
+    year = F.year("rating_time")
+    for row in feed.select(year.alias("year")).distinct().orderBy("year").collect():
+        ratings.append_ratings(feed.where(year.eqNullSafe(F.lit(row.year))), store, load=str(row.year))
+    return ratings.appended_ratings(store)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.time import elapsed_minutes, wall_clock_text
 from tillroll.operators.ranking import best_per_key
@@ -115,6 +116,33 @@ def load_ratings_table(rating_feed: DataFrame, store: TableStore, table: str = "
     return store.replace(table, rows)
 
 
+#: The ratings table with the name of the load that each row came in.
+_LOADED_RATINGS = StructType([*RATINGS_TABLE.fields, StructField("load", StringType())])
+
+
+def create_ratings_table(store: TableStore, table: str = "appended_ratings") -> None:
+    """Create an empty ratings table with declared types for ``append_ratings``."""
+    store.replace(table, store.spark.createDataFrame([], _LOADED_RATINGS), partition_by=["load"])
+
+
+def append_ratings(feed: DataFrame, store: TableStore, load: str, table: str = "appended_ratings") -> None:
+    """Append feed rows with ids greater than any in the table.
+
+    ``load`` names the batch. A load that is repeated replaces its own rows, so one
+    that broke off can run again; rows of other loads are never rewritten. Ids
+    leave gaps, as every task counts on from a start of its own.
+    """
+    others = store.read(table, _LOADED_RATINGS).where(F.col("load") != load)
+    last = others.agg(F.max("id")).first()[0]
+    rows = feed.withColumn("id", F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1))
+    store.replace_partitions(table, conform(rows, RATINGS_TABLE).withColumn("load", F.lit(load)), ["load"], gather=False)
+
+
+def appended_ratings(store: TableStore, table: str = "appended_ratings") -> DataFrame:
+    """The ratings of all loads with their ids."""
+    return store.read(table, _LOADED_RATINGS).drop("load")
+
+
 def merge_ratings(feed: DataFrame, store: TableStore, table: str = "current_ratings",
                   quarantine: str = "rating_quarantine") -> DataFrame:
     """Upsert a batch of feed rows into the current-ratings table keyed by

@@ -10,6 +10,7 @@ its state store; size it to the stream's data, as for any shuffle.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -45,7 +46,32 @@ def _landing(spark: SparkSession, folder: str, schema, files_per_batch: int) ->
 
 
 def _checkpoint(spark: SparkSession, store: TableStore, name: str) -> str:
-    return stream_checkpoint(spark, f"{store.root.rstrip('/').split('/')[-1]}/{name}")
+    """A stream's progress belongs to the tables that it writes, so it is named after their whole path."""
+    tag = hashlib.sha1(store.root.encode()).hexdigest()[:10]
+    return stream_checkpoint(spark, f"{store.root.split('/')[-1]}-{tag}/{name}")
+
+
+def run_undispatched_orders(spark: SparkSession, lines: str, dispatches: str, store: TableStore,
+                            files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
+    """Follows two landing folders, one of order lines and one of dispatches."""
+    with _stream_partitions(spark, state_partitions):
+        q = reports.undispatched_orders_stream(
+            _landing(spark, lines, CUSTOMER_ORDERS, files_per_batch), _landing(spark, dispatches, RUNNER_ORDERS, files_per_batch),
+            store, _checkpoint(spark, store, "undispatched_orders_stream"))
+    q.awaitTermination()
+    return reports.undispatched_orders(store)
+
+
+def run_order_archive(spark: SparkSession, landing: str, store: TableStore, files_per_batch: int = 1,
+                      state_partitions: int | None = None) -> DataFrame:
+    """Archives what has landed, merges the last files and describes the archive."""
+    with _stream_partitions(spark, state_partitions):
+        q = reports.order_archive_stream(_landing(spark, landing, CUSTOMER_ORDERS, files_per_batch), store,
+                                         _checkpoint(spark, store, "order_archive_stream"))
+    q.awaitTermination()
+    archive = reports.order_archive(store)
+    archive.compact()
+    return reports.order_archive_months(archive)
 
 
 def run_order_volume(spark: SparkSession, landing: str, store: TableStore, files_per_batch: int = 1,

@@ -5,9 +5,9 @@ Each function takes a *streaming* DataFrame of raw rows (for example
 ``spark.readStream.schema(...).parquet(landing_folder)``), starts a
 Structured Streaming query whose progress lives in ``checkpoint``, keeps the
 running result in a table of ``store``, and returns the started query. Counts
-that add up are written as one partition per batch and summed on read, so late
-rows cost no more than others and no batch reads an earlier one. Only the seen
-order ids of ``delivery_status_stream`` are kept in Spark's state store. Every
+that add up are written batch by batch and summed on read, so late rows cost no
+more than others. The orders that ``delivery_status_stream`` and
+``undispatched_orders_stream`` have seen are kept in Spark's state store. Every
 sink can repeat a batch (see ``sinks``), so a restarted query resumes from its
 checkpoint without losing or double counting rows.
 """
@@ -19,14 +19,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.text import delivery_status
-from tillroll.functions.time import hour_start
+from tillroll.functions.time import hour_start, month_start
 from tillroll.plans.ratings import merge_ratings, valid_rating
+from tillroll.sources.schemas import CUSTOMER_ORDERS
 from tillroll.sources.tables import TableStore
-from tillroll.streaming.sinks import id_range, upsert_by_key, write_batch
+from tillroll.streaming.sinks import BatchTable, id_range, upsert_by_key
+
+
+def _order_counts(store: TableStore) -> BatchTable:
+    add_up = lambda rows, whole: rows.groupBy("window_start", "order_id").agg(F.sum("n").alias("n"))
+    return BatchTable(store, "order_volume_orders", "window_start timestamp_ntz, order_id bigint, n bigint", add_up)
+
+
+def _points(store: TableStore) -> BatchTable:
+    add_up = lambda rows, whole: rows.groupBy("customer_id").agg(F.sum("total_points").alias("total_points"), F.sum("purchases").alias("purchases"))
+    return BatchTable(store, "loyalty_points_running", "customer_id string, total_points bigint, purchases bigint", add_up)
+
+
+def _versions(store: TableStore) -> BatchTable:
+    return BatchTable(store, "rating_versions", "order_id bigint, rating int, rating_time timestamp_ntz", lambda rows, whole: rows.distinct())
+
+
+def _newest_changes(rows: DataFrame, whole: bool) -> DataFrame:
+    """The last change of each order; one that left the list is forgotten once no
+    earlier change is left that it takes back."""
+    last = rows.groupBy("order_id").agg(F.max_by(F.struct("order_time", "pizzas", "open", "batch"), "batch").alias("x")).select("order_id", "x.*")
+    return last.where("open") if whole else last
+
+
+def _list_changes(store: TableStore) -> BatchTable:
+    return BatchTable(store, "undispatched_orders", "order_id bigint, order_time timestamp_ntz, pizzas bigint, open boolean, batch bigint", _newest_changes)
+
+
+def order_archive(store: TableStore) -> BatchTable:
+    """The archive of all pizza lines, in files of one month each."""
+    return BatchTable(store, "order_archive", CUSTOMER_ORDERS, part=("month", month_start("order_time")))
 
-ORDER_COUNTS = "window_start timestamp_ntz, order_id bigint, n bigint, batch bigint"
-POINTS = "customer_id string, total_points bigint, purchases bigint, batch bigint"
-VERSIONS = "order_id bigint, rating int, rating_time timestamp_ntz, batch bigint"
 
 
 def _start(stream: DataFrame, name: str, checkpoint: str, handler, available_now: bool) -> StreamingQuery:
@@ -45,9 +73,11 @@ def order_volume_stream(lines: DataFrame, store: TableStore, checkpoint: str,
     ``order_volume_orders``, from which ``order_volume_result`` builds the
     hourly table. The stream itself holds no state.
     """
+    table = _order_counts(store)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(hour_start("order_time").alias("window_start"), "order_id").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(store, "order_volume_orders", counts, batch_id)
+        table.add(counts, batch_id)
 
     return _start(lines, "order_volume_stream", checkpoint, handle, available_now)
 
@@ -84,12 +114,14 @@ def rating_latest_stream(feed: DataFrame, store: TableStore, checkpoint: str,
     into ``current_ratings``), and its distinct valid ``(order, rating,
     rating_time)`` versions are written to ``rating_versions``.
     """
+    table = _versions(store)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         merge_ratings(batch, store)
         versions = (batch.where(valid_rating(F.col("rating")))
                     .select("order_id", "rating", "rating_time").distinct())
-        write_batch(store, "rating_versions", versions, batch_id)
+        table.add(versions, batch_id)
         batch.unpersist()
 
     return _start(feed, "rating_latest_stream", checkpoint, handle, available_now)
@@ -98,7 +130,7 @@ def rating_latest_stream(feed: DataFrame, store: TableStore, checkpoint: str,
 def current_ratings_with_versions(store: TableStore) -> DataFrame:
     """The current-ratings table with the number of distinct valid versions
     of each order."""
-    versions = (store.read("rating_versions", VERSIONS).drop("batch").distinct().groupBy("order_id")
+    versions = (_versions(store).read().groupBy("order_id")
                 .agg(F.count(F.lit(1)).alias("versions")))
     current = store.read("current_ratings").drop("bucket")
     return current.join(versions, "order_id", "left").select(
@@ -118,24 +150,64 @@ def points_stream(purchases: DataFrame, menu: DataFrame, store: TableStore, chec
     rate = (F.when(F.col("product_id") == F.lit(bonus_product_id), F.lit(points_per_unit * bonus_multiplier))
             .otherwise(F.lit(points_per_unit)))
 
+    table = _points(store)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         priced = batch.join(menu.select("product_id", "price"), "product_id")
         totals = priced.groupBy("customer_id").agg(
             F.sum(F.col("price").cast("bigint") * rate).alias("total_points"), F.count(F.lit(1)).alias("purchases"))
-        write_batch(store, "loyalty_points_running", totals, batch_id)
+        table.add(totals, batch_id)
 
     return _start(purchases, "points_stream", checkpoint, handle, available_now)
 
 
 def points_result(store: TableStore) -> DataFrame:
     """The points and purchases of each diner in all batches so far."""
-    return store.read("loyalty_points_running", POINTS).groupBy("customer_id").agg(
-        F.sum("total_points").alias("total_points"), F.sum("purchases").alias("purchases"))
+    return _points(store).read()
 
 
 def order_volume_result(store: TableStore) -> DataFrame:
     """Writes the hourly windows of all batches so far to ``order_volume`` and
     returns them: ``window_start, pizzas, orders``."""
-    orders = store.read("order_volume_orders", ORDER_COUNTS).groupBy("window_start", "order_id").agg(F.sum("n").alias("n"))
-    hourly = orders.groupBy("window_start").agg(F.sum("n").alias("pizzas"), F.count(F.lit(1)).alias("orders"))
+    hourly = _order_counts(store).read().groupBy("window_start").agg(F.sum("n").alias("pizzas"), F.count(F.lit(1)).alias("orders"))
     return store.replace("order_volume", hourly)
+
+
+def undispatched_orders_stream(lines: DataFrame, dispatches: DataFrame, store: TableStore, checkpoint: str,
+                               available_now: bool = True) -> StreamingQuery:
+    """Keep the list of orders that no courier has been sent for.
+
+    Lines and dispatches are two streams, and either side of an order may come
+    first. The state store holds, for every order seen, its earliest time, its
+    lines and whether it was dispatched. Each batch adds the present state of the
+    orders that it changed, which puts them on the list or takes them off.
+    """
+    none = F.lit(None).cast("timestamp_ntz").alias("order_time")
+    both = lines.select("order_id", "order_time", F.lit(1).alias("pizzas"), F.lit(True).alias("open")).union(
+        dispatches.select("order_id", none, F.lit(0), F.lit(False)))
+    orders = both.groupBy("order_id").agg(F.min("order_time").alias("order_time"), F.sum("pizzas").alias("pizzas"), F.min("open").alias("open"))
+    table = _list_changes(store)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch.where("pizzas > 0").withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+
+    return _start(orders, "undispatched_orders_stream", checkpoint, handle, available_now)
+
+
+def undispatched_orders(store: TableStore) -> DataFrame:
+    """The orders on the list: ``order_id, order_time, pizzas``."""
+    return _list_changes(store).read().select("order_id", "order_time", "pizzas")
+
+
+def order_archive_stream(lines: DataFrame, store: TableStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Archive every pizza line as it streams in, merging small files on the way."""
+    return _start(lines, "order_archive_stream", checkpoint, order_archive(store).add, available_now)
+
+
+def order_archive_months(archive: BatchTable) -> DataFrame:
+    """Lines, distinct orders and data files of each month in the archive."""
+    rows = archive.read().select(month_start("order_time").alias("month"), "order_id", F.col("_metadata.file_path").alias("file"))
+    orders = rows.groupBy("month", "order_id").agg(F.count(F.lit(1)).alias("n")).groupBy("month").agg(
+        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("orders"))
+    files = rows.select("month", "file").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("files"))
+    return orders.join(files, "month")

@@ -1,8 +1,8 @@
 """Idempotent table sinks for streaming micro-batches.
 
 A micro-batch may be executed again after a failure, so applying it again must
-leave the same table. ``write_batch`` keeps each batch's rows in a partition of
-their own, to be added up on read: its cost follows the batch. ``upsert_by_key``
+leave the same table. ``BatchTable`` adds each batch's rows, to be summed up on
+read: its cost follows the batch. ``upsert_by_key``
 replaces rows of a table that holds one row per key. Such tables
 are partitioned by a fixed function of the key, never by a session setting, so
 a key is found in the same partition by every writer. A batch reads, merges and
@@ -14,11 +14,13 @@ buckets touch them all.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.sources.tables import TableStore
+from tillroll.sources.tables import TableStore, finished_folders, hadoop_path
 
 #: Consecutive ids kept in one partition of an upserted table.
 IDS_PER_PARTITION = 4_000_000
@@ -85,12 +87,92 @@ def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: Seque
     return store.read(table).where(F.col(part_name).isin(touched))
 
 
-def write_batch(store: TableStore, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Write a micro-batch's rows as the partition ``batch`` of ``table``.
+class BatchTable:
+    """Rows that a stream adds, batch by batch, each of which counts once.
 
-    A batch that runs again replaces its own rows. A stream's first batch (0)
-    starts the table anew, so a stream with a new checkpoint, which reads its
-    source from the start, never adds to the counts of an older one."""
-    mode = "dynamic" if batch_id else "static"
-    (rows.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", mode).partitionBy("batch").parquet(store.path(table)))
+    Every batch is written as a segment of its own. After every ``fan_in`` finished
+    batches these are merged into one segment, after every ``fan_in`` of such segments
+    those are, and so on, so readers open few files however many batches there
+    were. A segment is named after its batches. Readers take the longest completed
+    segments that follow each other from the first batch on, so a batch is
+    never read twice: not if it runs again, nor while or after it is merged.
+
+    ``merge`` makes fewer rows of those of a segment; it also learns whether the
+    segment begins with the first batch. With ``part``, a name and an
+    expression, segments are divided by its values, with up to ``ROWS_PER_FILE`` rows
+    a file.
+
+    A stream's first batch (0) starts the table anew, so a stream with a new checkpoint
+    never adds to the rows of an older one. Merged segments are removed one merge
+    later, when their readers are done, if this object wrote them. Those of
+    an interrupted run stay unread until a retention rule removes them.
+    """
+
+    ROWS_PER_FILE = 1_000_000
+
+    def __init__(self, store: TableStore, name: str, schema: str | StructType, merge: Callable[[DataFrame, bool], DataFrame] | None = None,
+                 part: tuple[str, Column] | None = None, fan_in: int = 10):
+        self.spark, self.folder, self.schema = store.spark, f"{store.root}/{name}", schema
+        self.merge, self.part, self.fan_in = merge, part, fan_in
+        self._own: set[str] = set()
+        self._merged: list[str] = []
+
+    def segments(self) -> list[tuple[int, int, str]]:
+        """First batch, last batch and folder of the segments that readers take."""
+        found = [(*map(int, name.split("-")[:3]), name) for name in finished_folders(self.spark, self.folder)]
+        newest, cover, start = max((g for g, *_ in found), default=0), [], 0
+        while here := [(last, name) for g, first, last, name in found if g == newest and first == start]:
+            last, name = max(here)
+            cover.append((start, last, f"{self.folder}/{name}"))
+            start = last + 1
+        return cover
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)  # parts are folders
+        return reader.parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+
+    def _write(self, rows: DataFrame, generation: int, first: int, last: int) -> None:
+        folder = f"{self.folder}/{generation:06d}-{first:09d}-{last:09d}-{uuid4().hex[:8]}"
+        writer = rows.write
+        if self.part:
+            name, value = self.part
+            rows = rows.withColumn(name, value)
+            files = rows.groupBy(name).agg(F.ceil(F.count(F.lit(1)) / self.ROWS_PER_FILE).alias("_files"))
+            rows = rows.join(files, name).withColumn("_file", F.pmod(F.xxhash64(*rows.columns), F.col("_files")))
+            writer = rows.repartition(name, "_file").drop("_files", "_file").write.partitionBy(name)
+        writer.parquet(folder)
+        self._own.add(folder)
+
+    def _generation(self) -> int:
+        done = finished_folders(self.spark, self.folder)
+        return int(done[-1].split("-")[0]) if done else -1
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a micro-batch, then merge the finished ones before it if it is time."""
+        generation = self._generation()
+        self._write(rows, generation if batch_id else generation + 1, batch_id, batch_id)
+        span = 1
+        while batch_id and batch_id % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        if span > 1:
+            self.compact(batch_id - span, batch_id - 1)
+
+    def compact(self, first: int = 0, last: int | None = None) -> None:
+        """Merge the segments of batches ``first`` to ``last`` into one. To merge the
+        newest batch too, wait until its stream has ended."""
+        chosen = [x for x in self.segments() if x[0] >= first and (last is None or x[1] <= last)]
+        if len(chosen) < 2:
+            return
+        rows = self._read([folder for *_, folder in chosen])
+        rows = self.merge(rows, first == 0) if self.merge else rows
+        self._write(rows, self._generation(), chosen[0][0], chosen[-1][1])
+        for folder in self._merged:
+            path, files = hadoop_path(self.spark, folder)
+            files.delete(path, True)
+        self._merged = [folder for *_, folder in chosen if folder in self._own]
+        self._own.difference_update(self._merged)
+
+    def read(self) -> DataFrame:
+        """The rows of all batches so far, each as often as it was added."""
+        rows = self._read([folder for *_, folder in self.segments()])
+        return self.merge(rows, True) if self.merge else rows
