@@ -13,7 +13,7 @@ from tillroll.__main__ import available_jobs, main
 def test_every_job_is_listed():
     jobs = available_jobs()
     assert {"delivery_speed", "customer_total_spend", "rating_merge", "courier_weekly_trend"} <= set(jobs)
-    assert len(jobs) == 83
+    assert len(jobs) == 93
 
 
 def test_runs_a_job_into_parquet(spark, sf0001):

@@ -112,3 +112,11 @@ def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def courier_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return plan.courier_weekly_trend(t.runner_orders, t.customer_orders, t.rating_feed)
+
+
+def deliveries_on_road(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.deliveries_on_road(Tables(spark, data_dir).runner_orders)
+
+
+def courier_shifts(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return plan.courier_shifts(Tables(spark, data_dir).runner_orders, **parameters)

@@ -114,3 +114,17 @@ def load_loyalty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     store.replace("purchases_quarantine", quarantined)
     store.replace("loyalty_members", conform(plan.distinct_members(t.members), MEMBERS))
     return store.replace("loyalty_purchases", clean)
+
+
+def promotion_comparison(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return plan.promotion_comparison(t.purchases, t.members, t.menu, **parameters)
+
+
+def dish_recommendations(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return plan.dish_recommendations(t.purchases, t.menu, **parameters)
+
+
+def diner_return_forecast(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    return models.diner_return_forecast(Tables(spark, data_dir).purchases, **parameters)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import orders as plan
-from tillroll.plans import pricing
+from tillroll.plans import models, pricing
 from tillroll.sources.tables import Tables, TableStore
 
 
@@ -129,3 +129,8 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extras_price_sensitivity(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     t = Tables(spark, data_dir)
     return pricing.extras_price_sensitivity(t.customer_orders, t.pizza_names, **parameters)
+
+
+def pizza_demand_forecast(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return models.pizza_demand_forecast(t.customer_orders, t.pizza_names, **parameters)

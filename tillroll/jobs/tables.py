@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import catalogue, cleaning, ratings
+from tillroll.plans import catalogue, cleaning, pricing, ratings, refresh
 from tillroll.sources import catalog
 from tillroll.sources.schemas import PIZZA_NAMES, PIZZA_RECIPES
 from tillroll.sources.tables import Tables, TableStore, read_table
@@ -68,3 +68,21 @@ def ratings_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     for row in feed.select(year.alias("year")).distinct().orderBy("year").collect():
         ratings.append_ratings(feed.where(year.eqNullSafe(F.lit(row.year))), store, load=str(row.year))
     return ratings.appended_ratings(store)
+
+
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the rating feed into the history of each order's rating."""
+    store = TableStore.for_dataset(spark, data_dir)
+    return ratings.merge_rating_history(Tables(spark, data_dir).rating_feed, store)
+
+
+def nightly_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the four delivery tables and publish them together if their
+    totals agree with the inputs'."""
+    t, store = Tables(spark, data_dir), TableStore.for_dataset(spark, data_dir)
+    lines, trips, feed, names = t.customer_orders, t.runner_orders, t.rating_feed, t.pizza_names
+    tables = {
+        "order_lines": cleaning.clean_lines(lines), "deliveries": cleaning.clean_deliveries(trips),
+        "current_ratings": ratings.current_ratings(feed), "order_facts": pricing.order_facts(lines, trips, feed, names),
+    }
+    return refresh.refresh_delivery_tables(store, tables, refresh.source_totals(lines, trips, feed, names))

@@ -97,14 +97,15 @@ def delivered_lines(customer_orders: DataFrame, runner_orders: DataFrame) -> Dat
     return customer_orders.join(delivered(runner_orders).drop("pickup_time"), "order_id", "inner")
 
 
-def order_headers(lines: DataFrame) -> DataFrame:
+def order_headers(lines: DataFrame, **more: Column) -> DataFrame:
     """One row per order: ``order_id``, ``customer_id`` and ``order_time`` of its
     earliest line (ties take the lower customer, NULL comes last), and ``pizzas``,
     the number of its lines. Reports that need one customer or time per order
-    take them from here, so both always come from the same line."""
+    take them from here, so both always come from the same line. ``more`` names
+    further aggregates over an order's lines."""
     first = F.min(F.struct(F.col("order_time").isNull().alias("a"), "order_time", F.col("customer_id").isNull().alias("b"), "customer_id"))
-    return lines.groupBy("order_id").agg(first.alias("x"), F.count(F.lit(1)).alias("pizzas")).select(
-        "order_id", "x.customer_id", "x.order_time", "pizzas")
+    return lines.groupBy("order_id").agg(first.alias("x"), F.count(F.lit(1)).alias("pizzas"), *(c.alias(n) for n, c in more.items())).select(
+        "order_id", "x.customer_id", "x.order_time", "pizzas", *more)
 
 
 def half_up_div(num: Column, den: Column) -> Column:

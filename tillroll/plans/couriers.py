@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_missing, is_null_text
-from tillroll.functions.time import anchored_period, elapsed_minutes, minute_field, week_start
+from tillroll.functions.time import anchored_period, elapsed_minutes, hour_start, minute_field, week_start
 from tillroll.plans.cleaning import (
     clean_deliveries,
     delivered,
@@ -258,3 +258,47 @@ def courier_weekly_trend(runner_orders: DataFrame, lines: DataFrame, rating_feed
     out = weekly.join(prev, ["runner_id", "week_start"], "left")
     return out.select("runner_id", "week_start", "deliveries", "mean_wait_minutes", "mean_rating",
                       "prev_deliveries", (F.col("deliveries") - F.col("prev_deliveries")).alias("change"))
+
+
+def _trips(runner_orders: DataFrame) -> DataFrame:
+    """Delivered deliveries with a readable pickup and duration, as ``start`` and ``end``."""
+    d = delivered(runner_orders).where("pickup_at is not null and minutes is not null")
+    return d.select("runner_id", F.col("pickup_at").alias("start"), (F.col("pickup_at") + F.make_dt_interval(mins=F.col("minutes"))).alias("end"))
+
+
+def deliveries_on_road(runner_orders: DataFrame) -> DataFrame:
+    """Deliveries on the road in each hour, and the most at one same moment.
+
+    Every delivery starts, and may end, in each hour that it touches, so hours
+    don't depend on each other. Starts and ends are summed for each moment before they
+    are put in order: however many deliveries there are, an hour has 3,600 seconds.
+    """
+    trips = _trips(runner_orders).where(F.col("end") > F.col("start"))
+    last = hour_start(F.col("end") - F.expr("INTERVAL '0.000001' SECOND"))
+    hour = F.expr("INTERVAL '1' HOUR")
+    rows = trips.select("start", "end", F.explode(F.sequence(hour_start("start"), last, hour)).alias("hour_start"))
+    change = lambda at, n: F.struct(at.alias("at"), F.lit(n).cast("bigint").alias("change"))
+    changes = F.array(change(F.greatest("start", "hour_start"), 1), F.when(F.col("end") < F.col("hour_start") + hour, change(F.col("end"), -1)))
+    moments = rows.select("hour_start", F.explode(F.array_compact(changes)).alias("x")).groupBy("hour_start", "x.at").agg(
+        F.sum("x.change").alias("change"), F.count_if(F.col("x.change") > 0).alias("started"))
+    present = F.sum("change").over(Window.partitionBy("hour_start").orderBy("at"))
+    return moments.withColumn("present", present).groupBy("hour_start").agg(
+        F.sum("started").alias("deliveries"), F.max("present").alias("peak"))
+
+
+def courier_shifts(runner_orders: DataFrame, break_minutes: int = 120) -> DataFrame:
+    """Each courier's shifts, with their deliveries and the minutes on the road.
+
+    A shift ends when more than ``break_minutes`` pass without a delivery on the
+    road; it may cross midnight. Deliveries that overlap count their common time once.
+    """
+    earlier = Window.partitionBy("runner_id").orderBy("start", "end")
+    before = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    rows = _trips(runner_orders).withColumn("before", before)
+    starts = F.col("before").isNull() | (F.col("start") > F.col("before") + F.make_dt_interval(mins=F.lit(break_minutes)))
+    rows = rows.withColumn("shift", F.sum(starts.cast("int")).over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+    fresh = F.greatest(F.col("start"), F.coalesce("before", "start"))
+    seconds = F.when(F.col("end") > fresh, (F.col("end") - fresh).cast("interval second").cast("bigint")).otherwise(0)
+    return rows.groupBy("runner_id", "shift").agg(
+        F.min("start").alias("shift_start"), F.max("end").alias("shift_end"), F.count(F.lit(1)).alias("deliveries"),
+        F.floor(F.sum(seconds) / 60).alias("busy_minutes")).drop("shift")

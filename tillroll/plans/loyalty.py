@@ -11,6 +11,7 @@ broadcasts it from its measured size.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,14 +85,14 @@ def customer_first_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Every distinct dish name each diner bought on their first matched
     purchase date.
 
-    A day's names are a set no larger than the menu, however many purchases a
-    diner makes; the set of the first day is kept. Purchases are read once, and
-    those without a diner are left out.
+    Purchases are read once and reduced to the first date of each diner and
+    name, so a diner has no more rows than the menu has names; those of the
+    diner's very first date are kept. Purchases without a diner are left out.
     """
     matched = matched_purchases(purchases, menu).where("customer_id is not null")
-    days = matched.groupBy("customer_id", "order_date").agg(F.collect_set(F.struct("product_name")).alias("names"))
-    first = days.groupBy("customer_id").agg(F.min_by("names", "order_date").alias("names"))
-    return first.select("customer_id", F.inline("names"))
+    first = matched.groupBy("customer_id", "product_name").agg(F.min("order_date").alias("since"))
+    start = F.min("since").over(Window.partitionBy("customer_id"))
+    return first.withColumn("start", start).where("since = start").select("customer_id", "product_name")
 
 
 def best_selling_item(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -331,3 +332,63 @@ def member_conversion_funnel(purchases: DataFrame, members: DataFrame, menu: Dat
         F.count(F.lit(1)).alias("new_diners"),
         F.count_if(joined).alias("joined_within_window"),
         F.count_if(after).alias("bought_after_joining"))
+
+
+#: Planned promotions: name, bonus dish, days of membership with a bonus, last day.
+PROMOTIONS = (
+    ("current", "salmon nigiri set", 7, dt.date(2025, 1, 31)),
+    ("two weeks", "salmon nigiri set", 14, dt.date(2025, 1, 31)),
+    ("curry", "katsu curry", 7, dt.date(2025, 1, 31)),
+    ("half year", "salmon nigiri set", 7, dt.date(2025, 6, 30)),
+)
+
+
+def promotion_comparison(purchases: DataFrame, members: DataFrame, menu: DataFrame,
+                         promotions: Sequence[tuple[str, str, int, dt.date | str]] = PROMOTIONS) -> DataFrame:
+    """Members and points of several planned promotions, and the points that
+    they add to the usual ones.
+
+    Purchases from joining to a promotion's last day earn points, twice as many for
+    its bonus dish and within its first days of membership. Every promotion is
+    worked out in the same pass over the purchases.
+    """
+    spark = purchases.sparkSession
+    plans = [(name, dish, int(days), dt.date.fromisoformat(end) if isinstance(end, str) else end) for name, dish, days, end in promotions]
+    listed = F.array(*(F.struct(F.lit(n).alias("promotion"), F.lit(d).alias("dish"), F.lit(k).alias("days"), F.lit(e).alias("cutoff")) for n, d, k, e in plans))
+    latest = max((end for *_, end in plans), default=None)
+    inside = interval_join(daily_item_counts(purchases, menu), distinct_members(members), "customer_id", "order_date", F.col("join_date"), F.lit(latest))
+    rows = inside.select("*", F.inline(listed)).where(F.col("order_date") <= F.col("cutoff"))
+    bonus = (F.col("product_name") == F.col("dish")) | (F.col("order_date") < F.date_add("join_date", F.col("days")))
+    usual = F.col("n") * F.col("price") * POINTS_PER_UNIT
+    each = rows.groupBy("promotion", "customer_id").agg(F.sum(usual).alias("usual"), F.sum(F.when(bonus, usual).otherwise(0)).alias("extra"))
+    sums = each.groupBy("promotion").agg(F.count(F.lit(1)).alias("members"), F.sum(F.col("usual") + F.col("extra")).alias("points"), F.sum("extra").alias("extra_points"))
+    names = spark.createDataFrame([(n,) for n, *_ in plans], "promotion string")
+    return names.join(sums, "promotion", "left").na.fill(0, ["members", "points", "extra_points"])
+
+
+def dish_recommendations(purchases: DataFrame, menu: DataFrame, k: int = 3) -> DataFrame:
+    """Up to ``k`` dishes for each diner that they never bought.
+
+    A dish scores, for each dish that the diner did buy, the share of its buyers who
+    also bought this one. Dishes are names without regard to case and outer white
+    space, and it only counts whether someone ever bought them. Diners who bought
+    the same dishes get the same list, so it is worked out once for each such set.
+    """
+    name = F.lower(F.trim("product_name", F.lit(" \t\n\r\v\f")))
+    bought = purchases.join(menu.select("product_id", name.alias("dish")), "product_id").select("customer_id", "dish").distinct()
+    diners = bought.groupBy("customer_id").agg(F.array_sort(F.collect_set("dish")).alias("dishes"))
+    sets = diners.groupBy("dishes").agg(F.count(F.lit(1)).alias("diners"))
+    pairs = sets.select("diners", "dishes", F.explode("dishes").alias("had")).select("diners", "had", F.explode("dishes").alias("dish"))
+    both = pairs.groupBy("had", "dish").agg(F.sum("diners").alias("both"))
+    # One row for each dish, with the share of its buyers who bought each other dish.
+    shares = both.groupBy("had").agg(
+        F.max(F.when(F.col("had") == F.col("dish"), F.col("both"))).alias("buyers"),
+        F.map_from_entries(F.collect_list(F.struct("dish", "both"))).alias("both"))
+    every = sets.select(F.explode("dishes").alias("dish")).agg(F.array_sort(F.collect_set("dish")).alias("every"))
+    others = sets.join(F.broadcast(every)).select("dishes", F.explode(F.array_except("every", "dishes")).alias("dish"))
+    scored = others.select("dishes", "dish", F.explode("dishes").alias("had")).join(shares, "had").groupBy("dishes", "dish").agg(
+        F.sum(F.coalesce(F.col("both")[F.col("dish")], F.lit(0)) / F.col("buyers")).alias("score"))
+    place = F.row_number().over(Window.partitionBy("dishes").orderBy(F.round("score", 9).desc(), "dish"))
+    best = scored.withColumn("position", place).where(F.col("position") <= k)
+    lists = best.groupBy("dishes").agg(F.collect_list(F.struct("position", "dish", "score")).alias("best"))
+    return diners.join(lists, "dishes").select("customer_id", F.inline("best"))

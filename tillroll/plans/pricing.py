@@ -17,7 +17,7 @@ from tillroll.functions.text import delivery_status, digit_tokens, leading_decim
 from tillroll.functions.time import elapsed_minutes, week_start
 from tillroll.operators.ranking import top_k
 from tillroll.plans.cleaning import delivered, delivered_lines, distinct_deliveries, order_headers
-from tillroll.plans.ratings import current_ratings
+from tillroll.plans.ratings import valid_rating
 
 SPECIAL_PIZZA = "Butcher Block"
 SPECIAL_PRICE = 12
@@ -134,17 +134,18 @@ def order_facts(lines: DataFrame, runner_orders: DataFrame, rating_feed: DataFra
     courier, status, wait, revenue, courier cost and current rating.
 
     Revenue and cost are 0 unless the order was delivered; what is missing or
-    unreadable is NULL. Each table is reduced to one row per order before the
-    joins, which all share its key.
+    unreadable is NULL. Each table is read once and reduced to one row per order
+    before the joins, which all share its key.
     """
-    priced = lines.join(pizza_names, "pizza_id").groupBy("order_id").agg(
-        F.sum(line_revenue(F.col("pizza_name"), F.col("extras"), **prices)).alias("earned"))
+    known = pizza_names.select("pizza_id", "pizza_name", F.lit(True).alias("known"))
+    earned = F.sum(F.when(F.col("known"), line_revenue(F.col("pizza_name"), F.col("extras"), **prices)))
+    orders = order_headers(lines.join(known, "pizza_id", "left"), earned=earned)
     trips = distinct_deliveries(runner_orders).select(
         "order_id", "runner_id", delivery_status("pickup_time", "distance", "duration").alias("status"),
         parse_timestamp("pickup_time").alias("pickup_at"), leading_decimal("distance").alias("km"))
-    rated = rating_feed.select("order_id").distinct().join(
-        current_ratings(rating_feed).select("order_id", "rating"), "order_id", "left")
-    orders = order_headers(lines).join(priced, "order_id", "left").join(trips, "order_id", "full").join(rated, "order_id", "full")
+    valid = F.when(valid_rating(F.col("rating")), F.struct("rating_time", "rating"))
+    rated = rating_feed.groupBy("order_id").agg(F.max(valid).alias("x")).select("order_id", "x.rating")
+    orders = orders.join(trips, "order_id", "full").join(rated, "order_id", "full")
     done = F.coalesce(F.col("status") == "delivered", F.lit(False))
     cost = (F.col("km") * F.lit(cost_per_km).cast("decimal(6,2)")).cast("decimal(18,4)")
     return orders.select(

@@ -9,7 +9,7 @@ row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -165,3 +165,28 @@ def merge_ratings(feed: DataFrame, store: TableStore, table: str = "current_rati
     upsert_by_key(store, table, current_ratings(batch), ["order_id"], partition=id_range("order_id"),
                   combine=current_ratings)
     return store.read(table).select(*cols)
+
+
+def merge_rating_history(feed: DataFrame, store: TableStore, table: str = "rating_history", moments: str = "rating_moments") -> DataFrame:
+    """Take feed rows into the history of each order's rating and return it.
+
+    One row for each unbroken period in which the same rating counts: from
+    ``valid_from`` to ``valid_to``, null if it still does. Rows may come late and in any
+    split: the table ``moments`` keeps the rating of every order and time, and the
+    periods of the orders in the touched ranges are worked out from it anew.
+    """
+    best = lambda rows: rows.groupBy("order_id", "rating_time").agg(F.max("rating").alias("rating"))
+    rated = best(feed.where(valid_rating(F.col("rating"))))
+    touched = upsert_by_key(store, moments, rated, ["order_id", "rating_time"], partition=id_range("order_id"), combine=best)
+    if touched is not None:
+        order = Window.partitionBy("order_id").orderBy("rating_time")
+        changed = touched.withColumn("before", F.lag("rating").over(order)).where("before is null or before <> rating")
+        periods = changed.select("order_id", "rating", F.col("rating_time").alias("valid_from"), F.lead("rating_time").over(order).alias("valid_to"))
+        name, ids = id_range("order_id")
+        periods = periods.withColumn(name, ids)
+        if store.exists(table):
+            store.replace_partitions(table, periods, [name])
+        else:
+            store.replace(table, periods, partition_by=[name])
+    periods = "order_id bigint, rating int, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    return store.read(table).select("order_id", "rating", "valid_from", "valid_to") if store.exists(table) else store.spark.createDataFrame([], periods)
