@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
@@ -17,9 +17,11 @@ from tillroll.llm.stages import connected_components, look_up, row_key, written
 _BLOCKS = 256
 #: Sets of more shingles than this also get a parity over 2**12 buckets, as one over
 #: 2**9 tells little about them.
-_LARGE = 200
+_LARGE = 400
 #: Different orders in which the members of a group meet their neighbours.
 _ORDERS = 16
+#: How often sets that are still apart meet new neighbours before all are compared.
+_MEETINGS = 3
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,13 +136,32 @@ def _sides(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     return pairs
 
 
-def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+def _meet(members: DataFrame, order: Column) -> DataFrame:
+    """The sets of each signature in the given order, each with the one before it."""
+    ranged = members.select("signature", "set", order.alias("order")).repartitionByRange("signature", "order")
+    return written(ranged.sortWithinPartitions("signature", "order").drop("order").mapInArrow(_neighbours, "signature long, set long, before long"))
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.where("before is not null").select(F.least("set", "before").alias("a"), F.greatest("set", "before").alias("b")).distinct()
+
+
+def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members, with their ``root``, of signatures whose sets are not all linked."""
+    roots = connected_components(links).withColumnRenamed("node", "set")
+    placed = members.select("signature", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
+    return written(placed.join(split, "signature"))
+
+
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, few: bool = False) -> DataFrame:
     """Those of the candidate pairs that are similar: first by a bound from
-    their parities, then by comparing their whole texts."""
+    their parities, then by comparing their whole texts. If these may be ``few``,
+    Spark decides by their size whether to shuffle all texts for them."""
     near = written(_sides(pairs, sets.select("set", "n", "parity")).mapInArrow(_close, "a long, b long"))
-    # The list of needed texts grows with the corpus, so neither side is broadcast.
+    # The list of all needed texts grows with the corpus, so it is never broadcast.
     needed = written(near.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "key"), "set"))
-    found = texts.join(needed.hint("merge"), "key").dropDuplicates(["set"]).select("set", "text")
+    found = texts.join(needed if few else needed.hint("merge"), "key").dropDuplicates(["set"]).select("set", "text")
     return written(_sides(near, found).mapInArrow(_verified, "a long, b long"))
 
 
@@ -151,27 +172,30 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     hot = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs.select("text")))
     key_type = docs.schema["key"].dataType.simpleString()
     index = written(docs.select("key", "text").mapInArrow(_indexer(hot), f"key {key_type}, set long, n long, parity binary, short array<long>, wide array<long>, signatures array<long>"))
-    sets = index.where("parity is not null and n > 0").groupBy("set").agg(F.min_by(F.struct("n", "parity", "short", "wide", "key"), "key").alias("x")).select("set", "x.*")
+    sets = index.where("parity is not null and n > 0").groupBy("set").agg(F.min_by(F.struct("n", "parity", "key"), "key").alias("x")).select("set", "x.*")
 
     members = index.select(F.explode("signatures").alias("signature"), "set")
-    order = F.xxhash64("set", F.pmod("signature", F.lit(_ORDERS)))
-    ranged = members.withColumn("order", order).repartitionByRange("signature", "order").sortWithinPartitions("signature", "order").drop("order")
-    shared = written(ranged.mapInArrow(_neighbours, "signature long, set long, before long"))
-
-    first = shared.where("before is not null").select(F.least("set", "before").alias("a"), F.greatest("set", "before").alias("b")).distinct()
+    met = _meet(members, F.xxhash64("set", F.pmod("signature", F.lit(_ORDERS))))
+    first = _pairs(met)
     links = _links(first, sets, docs)
-    roots = connected_components(links)
-
-    placed = shared.join(roots.withColumnRenamed("node", "set"), "set", "left").select("signature", "set", F.coalesce("root", "set").alias("root"))
-    split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
-    apart = written(placed.join(split, "signature").join(sets.select("set", "n", "short", "wide"), "set"))
+    apart = _apart(met, links)
+    for meeting in range(_MEETINGS):
+        if apart.isEmpty():
+            break
+        roots = apart.select("set", "root").distinct()
+        new = _sides(_pairs(_meet(apart, F.xxhash64("set", "signature", F.lit(meeting)))), roots).where("root_a <> root_b").select("a", "b")
+        links = links.union(_links(new, sets, docs, few=True))
+        apart = _apart(apart, links)
+
+    shapes = index.where("parity is not null").select("set", "n", "short", "wide").join(apart.select("set").distinct(), "set").dropDuplicates(["set"])
+    apart = written(apart.join(shapes, "set"))
     other = apart.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set", "root", "n", "short", "wide")))
     differ = sum((F.bit_count(F.col("short")[i].bitwiseXOR(F.col("other_short")[i])) for i in range(8)), F.lit(0))
     total = F.col("n") + F.col("other_n")
     wide = F.aggregate(F.zip_with("wide", "other_wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
     open_pair = (F.col("set") < F.col("other_set")) & (F.col("root") != F.col("other_root")) & (9 * F.least("n", "other_n") >= 4 * total) & (9 * differ <= total) & (F.coalesce(9 * wide, F.lit(0)) <= total)
     rest = apart.join(other, "signature").where(open_pair).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
-    links = links.union(_links(rest.join(first, ["a", "b"], "left_anti"), sets, docs))
+    links = links.union(_links(rest.join(first, ["a", "b"], "left_anti"), sets, docs, few=True))
 
     roots = connected_components(links).withColumnRenamed("node", "set")
     roots = written(roots.join(index.groupBy("set").agg(F.count("*").alias("copies")), "set"))
@@ -190,7 +214,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Signatures are single shingles, or pairs of those that many texts share.
     Documents with equal sets count as one from the start. The sets under a
     signature are compared with a few neighbours each, which joins most large
-    groups; after that, only sets that are still apart are compared in full.
+    groups. Those still apart meet new neighbours some more times; after that,
+    only sets that remain apart are compared in full.
 
     Returns a row for each document: its id, ``n_shingles``, and
     ``component_id``, the smallest id that it reaches by links, its own
