@@ -255,3 +255,29 @@ def test_courier_idle_time_truncates_toward_zero(later):
 def test_extra_pairs(later):
     assert bag(ingredients.extra_pair_cooccurrence(later["customer_orders"], later["pizza_toppings"])) == [
         (4, 5, "Olive", "Truffle", 3), (1, 4, "Basil", "Olive", 1), (1, 5, "Basil", "Truffle", 1)]
+
+
+def test_courier_daily_workload(later):
+    at = dt.datetime
+    assert bag(couriers.courier_daily_workload(later["runner_orders"])) == [
+        (1, D(2021, 2, 3), 1, Decimal(25), 40, at(2021, 2, 3, 18, 5, 30), at(2021, 2, 3, 18, 5, 30)),
+        (1, D(2021, 2, 5), 1, Decimal("7.5"), 15, at(2021, 2, 5, 0, 10), at(2021, 2, 5, 0, 10)),
+        (2, D(2021, 2, 7), 1, Decimal(30), 120, at(2021, 2, 7, 13, 15), at(2021, 2, 7, 13, 15)),
+        (1, D(2021, 2, 10), 3, Decimal(15), 55, at(2021, 2, 10, 12), at(2021, 2, 10, 13)),
+        (2, D(2021, 2, 24), 1, Decimal(5), 30, at(2021, 2, 24, 12), at(2021, 2, 24, 12))]
+
+
+def test_speed_and_ratings_by_band(t):
+    assert bag(couriers.distance_band_speed(t["runner_orders"])) == [("5-10", 1, 15.0, 30.0), ("20+", 2, 80.0, 26.25)]
+    assert bag(ratings.rating_by_speed_band(t["runner_orders"], t["rating_feed"])) == [("<20", 1, 4.0), ("30-40", 2, 4.0)]
+
+
+def test_courier_weekly_trend(later):
+    """Two of the three orders of courier 1's second week have no lines, so no wait."""
+    assert bag(couriers.courier_weekly_trend(later["runner_orders"], later["customer_orders"], later["rating_feed"])) == [
+        (1, D(2021, 2, 1), 2, 12.5, 4.0, None, None), (1, D(2021, 2, 8), 3, 10.0, None, 2, 1),
+        (2, D(2021, 2, 1), 1, 75.0, 4.0, None, None), (2, D(2021, 2, 22), 1, 10.0, None, None, None)]
+
+
+def test_member_conversion_funnel_leaves_out_members_from_before_their_first_purchase(t):
+    assert bag(loyalty.member_conversion_funnel(t["purchases"], t["members"], t["menu"])) == [(D(2021, 1, 1), 3, 1, 1)]

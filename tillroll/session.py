@@ -49,14 +49,18 @@ def table_root(spark: SparkSession) -> str:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    The cluster names it in ``spark.checkpoint.dir``; only when nothing is
-    set does this fall back to a folder beside the result tables.
+    The cluster names it in ``spark.checkpoint.dir``. When nothing is set, this
+    falls back to a folder beside the result tables. Away from a local master
+    that needs ``spark.tillroll.tableRoot``, as the default warehouse may be a
+    folder of one machine; without either this raises a ``ValueError``.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not (configured or spark.conf.get(TABLE_ROOT_KEY, None) or sc.master.startswith("local")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     target = configured or os.path.join(table_root(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
