@@ -1,5 +1,8 @@
 """Shares of tokens after mixing, and odd rows."""
 
+import warnings
+
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm.mixing import mix, text_form
@@ -30,3 +33,14 @@ def test_odd_rows(spark):
     assert mix(docs, dimensions(), {"source": {"s": 1.0}, "lang": 1.0, "topic": 1.0}, keep=1.0).count() == 1
     assert mix(docs.limit(0), dimensions(), {"source": 0.5, "lang": 0.5, "topic": 0.5}).count() == 0
     assert {r[0] for r in docs.select(text_form()).collect()} == {"empty", "listing"}
+
+
+def test_targets_that_exclude_each_other_are_reported(spark):
+    """Source and language always go together here, so their shares can't differ."""
+    docs = spark.createDataFrame([(i, "a b", "s" if i % 2 else "t", "en" if i % 2 else "de") for i in range(40)], "doc_id long, text string, source string, lang string")
+    both = {name: F.col(name) for name in ("source", "lang")}
+    with pytest.warns(UserWarning, match="after 2 rounds"):
+        mix(docs, both, {"source": {"s": 0.9, "t": 0.1}, "lang": {"en": 0.1, "de": 0.9}}, max_rounds=2)
+    with warnings.catch_warnings():
+        warnings.filterwarnings("error", message="token shares")
+        mix(docs, both, {"source": {"s": 0.9, "t": 0.1}, "lang": {"en": 0.9, "de": 0.1}}, max_rounds=2)

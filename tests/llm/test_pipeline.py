@@ -18,3 +18,17 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
         kept.append({r.doc_id for r in rows})
     clean = set(range(40))
     assert kept[0] == clean | {100, 101, 104} and kept[1] == kept[0] and kept[2] == clean | {104} and kept[3] == clean and kept[4] <= clean
+
+
+def test_whole_run_with_odd_rows(spark, tmp_path):
+    """Null and repeated ids, a repeated row and a table without benchmark items."""
+    words = lambda a, b: " ".join(f"word{chr(97 + i % 26)}{i}" for i in range(a, b))
+    rows = [(None, words(0, 60), "en", "a", 1), (None, words(100, 160), None, None, None), (7, words(200, 260), "en", "a", 1)]
+    rows += [(7, words(300, 360), "en", "a", 1), rows[2], (8, "", "en", "a", 0), (9, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert found.columns[:5] == docs.columns
+    texts = [r.text for r in found.collect()]
+    assert len(texts) == len(set(texts)) and set(texts) <= {r[1] for r in rows[:4]}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +48,7 @@ def mix(
     Tokens are counted for each combination of values. The combinations'
     weights are scaled to one dimension's targets after the other until all
     shares are within ``tolerance``, or for ``max_rounds`` rounds if the
-    targets exclude each other. A document is drawn with a probability in
+    targets exclude each other; a warning then names the largest gap. A document is drawn with a probability in
     proportion to its combination's weight per token, so that the share
     ``keep`` of all tokens is expected. Combinations that would need more
     tokens than they have are kept whole and fall short of their targets; a
@@ -81,6 +82,8 @@ def mix(
         weights = weights.drop(*gaps)
         if worst is None or worst <= tolerance:
             break
+    else:
+        warnings.warn(f"token shares still change by up to {worst:.4f} after {max_rounds} rounds: the targets exclude each other", stacklevel=2)
     rate = F.col("weight") / F.col("tokens")
     scale = keep * (weights.agg(F.sum("tokens")).first()[0] or 0)
     for _ in range(max_rounds):  # each round spreads what the combinations that are kept whole cannot give
