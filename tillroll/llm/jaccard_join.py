@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
@@ -22,6 +22,9 @@ _LARGE = 400
 _ORDERS = 16
 #: How often sets that are still apart meet new neighbours before all are compared.
 _MEETINGS = 3
+#: How many of a set's earlier signatures are looked at to tell whether a pair was
+#: already found under one of them.
+_EARLIER = 8
 
 
 def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,13 +191,19 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         apart = _apart(apart, links)
 
     shapes = index.where("parity is not null").select("set", "n", "short", "wide").join(apart.select("set").distinct(), "set").dropDuplicates(["set"])
-    apart = written(apart.join(shapes, "set"))
-    other = apart.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set", "root", "n", "short", "wide")))
+    earlier = F.collect_list("signature").over(Window.partitionBy("set").orderBy("signature").rowsBetween(-_EARLIER, -1))
+    # Most sets of a signature are linked by now. Only the rest, not of its largest root, is compared with all.
+    largest = apart.groupBy("signature", "root").count().groupBy("signature").agg(F.max(F.struct("count", "root")).alias("largest"))
+    apart = apart.join(shapes, "set").withColumn("earlier", earlier).join(largest, "signature")
+    apart = written(apart.withColumn("inner", F.col("root") == F.col("largest.root")).drop("largest"))
+    other = apart.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set", "root", "n", "short", "wide", "earlier", "inner")))
     differ = sum((F.bit_count(F.col("short")[i].bitwiseXOR(F.col("other_short")[i])) for i in range(8)), F.lit(0))
     total = F.col("n") + F.col("other_n")
     wide = F.aggregate(F.zip_with("wide", "other_wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
-    open_pair = (F.col("set") < F.col("other_set")) & (F.col("root") != F.col("other_root")) & (9 * F.least("n", "other_n") >= 4 * total) & (9 * differ <= total) & (F.coalesce(9 * wide, F.lit(0)) <= total)
-    rest = apart.join(other, "signature").where(open_pair).select(F.col("set").alias("a"), F.col("other_set").alias("b")).distinct()
+    open_pair = (F.col("other_inner") | (F.col("set") < F.col("other_set"))) & (F.col("root") != F.col("other_root")) & (9 * F.least("n", "other_n") >= 4 * total) & (9 * differ <= total) & (F.coalesce(9 * wide, F.lit(0)) <= total)
+    # Two sets share many signatures. Their first common one always brings the pair; most others see an earlier one.
+    unseen = ~F.arrays_overlap("earlier", "other_earlier")
+    rest = apart.where("not inner").join(other, "signature").where(open_pair & unseen).select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b")).distinct()
     links = links.union(_links(rest.join(first, ["a", "b"], "left_anti"), sets, docs, few=True))
 
     roots = connected_components(links).withColumnRenamed("node", "set")
