@@ -21,7 +21,7 @@ _LARGE = 400
 #: Different orders in which the members of a group meet their neighbours.
 _ORDERS = 16
 #: How often sets that are still apart meet new neighbours before all are compared.
-_MEETINGS = 3
+_MEETINGS = 1
 #: How many of a set's earlier signatures are looked at to tell whether a pair was
 #: already found under one of them.
 _EARLIER = 8
@@ -150,11 +150,15 @@ def _pairs(met: DataFrame) -> DataFrame:
 
 
 def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members, with their ``root``, of signatures whose sets are not all linked."""
+    """The members, with their ``root``, of signatures whose sets are not all linked.
+
+    The only two sets of a signature have been compared when they first met, so
+    they are left out, unless they lay in different partitions then.
+    """
     roots = connected_components(links).withColumnRenamed("node", "set")
-    placed = members.select("signature", "set").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
-    split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("signature")
-    return written(placed.join(split, "signature"))
+    placed = members.select("signature", "set", "before").join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    counts = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.count("before").alias("met"))
+    return written(placed.join(counts.where("low < high and (n > 2 or met = 0)").select("signature"), "signature"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, few: bool = False) -> DataFrame:
@@ -191,11 +195,11 @@ def _grouped(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         apart = _apart(apart, links)
 
     shapes = index.where("parity is not null").select("set", "n", "short", "wide").join(apart.select("set").distinct(), "set").dropDuplicates(["set"])
-    earlier = F.collect_list("signature").over(Window.partitionBy("set").orderBy("signature").rowsBetween(-_EARLIER, -1))
     # Most sets of a signature are linked by now. Only the rest, not of its largest root, is compared with all.
-    largest = apart.groupBy("signature", "root").count().groupBy("signature").agg(F.max(F.struct("count", "root")).alias("largest"))
-    apart = apart.join(shapes, "set").withColumn("earlier", earlier).join(largest, "signature")
-    apart = written(apart.withColumn("inner", F.col("root") == F.col("largest.root")).drop("largest"))
+    largest = apart.groupBy("signature", "root").count().groupBy("signature").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    apart = apart.join(largest, "signature").select("signature", "set", "root", (F.col("root") == F.col("largest")).alias("inner"))
+    earlier = F.collect_list("signature").over(Window.partitionBy("set").orderBy("signature").rowsBetween(-_EARLIER, -1))
+    apart = written(apart.withColumn("earlier", earlier).join(shapes, "set"))
     other = apart.select("signature", *(F.col(c).alias(f"other_{c}") for c in ("set", "root", "n", "short", "wide", "earlier", "inner")))
     differ = sum((F.bit_count(F.col("short")[i].bitwiseXOR(F.col("other_short")[i])) for i in range(8)), F.lit(0))
     total = F.col("n") + F.col("other_n")
