@@ -59,8 +59,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, with its source as host and its language as path."""
-    return quality.judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), F.col("source"), F.col("lang"))
+    """Each document's quality, with its source as host and its language as path,
+    learned from the labels outside the held-out quarter."""
+    labels = _table(spark, data_dir, "labels").where(~held_out())
+    return quality.judge_quality(_table(spark, data_dir, "documents"), labels, F.col("source"), F.col("lang"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
