@@ -20,7 +20,7 @@ _BLOCKS = 256
 _LARGE = 400
 #: Different orders in which the members of a group meet their neighbours.
 _ORDERS = 16
-#: How often sets that are still apart meet new neighbours before all are compared.
+#: How often sets that are still apart meet new neighbours before they are compared in full.
 _MEETINGS = 1
 #: How many of a set's earlier signatures are looked at to tell whether a pair was
 #: already found under one of them.
@@ -227,7 +227,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Signatures are single shingles, or pairs of those that many texts share.
     Documents with equal sets count as one from the start. The sets under a
     signature are compared with a few neighbours each, which joins most large
-    groups. Those still apart meet new neighbours some more times; after that,
+    groups. Those still apart meet new neighbours once more; after that,
     only sets that remain apart are compared in full.
 
     Returns a row for each document: its id, ``n_shingles``, and
