@@ -61,6 +61,15 @@ def test_delivery_status_counts_each_order_once(spark, area):
     assert rows(jobs.run_delivery_status(spark, landing, store)) == got
 
 
+def test_delivery_status_batches_write_only_their_own_counts(spark, area):
+    root, store = area
+    for runner in (1, 2, 3):
+        land(spark, f"{root}/landing", "runner_orders", [(runner, runner, "2024-01-05 10:15:00", "2km", "9")])
+    jobs.run_delivery_status(spark, f"{root}/landing", store)
+    counts = spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/delivery_status_counts")
+    assert rows(counts.select("runner_id", "delivered")) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_rating_latest_keeps_latest_valid_rating(spark, area):
     root, store = area
     landing = f"{root}/landing"

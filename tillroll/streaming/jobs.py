@@ -87,9 +87,9 @@ def run_delivery_status(spark: SparkSession, landing: str, store: TableStore,
                         files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     with _stream_partitions(spark, state_partitions):
         q = reports.delivery_status_stream(_landing(spark, landing, RUNNER_ORDERS, files_per_batch), store,
-                                           _checkpoint(spark, store, "delivery_status_stream"))
+                                           _checkpoint(spark, store, "delivery_status_counts"))
     q.awaitTermination()
-    return store.read("delivery_status").select("runner_id", "delivered", "failed", "unknown")
+    return reports.delivery_status_result(store)
 
 
 def run_rating_latest(spark: SparkSession, landing: str, store: TableStore,
