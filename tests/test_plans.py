@@ -55,6 +55,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "ReadSchema: struct<order_time:timestamp_ntz>" in text
 
 
+@pytest.mark.parametrize("name", [
+    "deliveries_on_road",
+])
+def test_partitions_of_large_groupings_are_not_merged(spark, sf0001, name):
+    assert "REPARTITION_BY_NUM" in plan_text(job(name)(spark, sf0001))
+
+
 @pytest.mark.parametrize("name", ["customer_favourite_items", "customer_visit_gaps", "courier_idle_time",
                                   "customer_cumulative_spend", "monthly_points_statement"])
 def test_windows_are_partitioned(spark, sf0001, name):

@@ -27,6 +27,7 @@ from tillroll.functions.text import (
     parse_id_list,
     parse_timestamp,
 )
+from tillroll.operators.partitions import divide_by
 
 #: Columns of the cleaned lines table.
 LINE_COLUMNS = ("order_id", "customer_id", "pizza_id", "order_time", "exclusions_raw", "extras_raw",
@@ -56,10 +57,11 @@ def distinct_deliveries(runner_orders: DataFrame) -> DataFrame:
     The rows are hash-partitioned by ``order_id`` and then deduplicated
     (a hash aggregate on the whole row); the result stays partitioned by
     ``order_id``, so the join with order lines that follows in most reports
-    shuffles only the lines.
+    shuffles only the lines. The partitions stay small, as the aggregate and the
+    join keep them in memory.
     """
     cols = ["order_id", "runner_id", "pickup_time", "distance", "duration"]
-    return runner_orders.select(*cols).repartition("order_id").distinct()
+    return divide_by(runner_orders.select(*cols), "order_id").distinct()
 
 
 def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
