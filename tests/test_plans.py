@@ -59,6 +59,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     "deliveries_on_road",
     "gross_revenue",
     "net_revenue",
+    "delivered_by_item",
 ])
 def test_partitions_of_large_groupings_are_not_merged(spark, sf0001, name):
     assert "REPARTITION_BY_NUM" in plan_text(job(name)(spark, sf0001))
