@@ -60,6 +60,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     "gross_revenue",
     "net_revenue",
     "delivered_by_item",
+    "member_spend_comparison",
 ])
 def test_partitions_of_large_groupings_are_not_merged(spark, sf0001, name):
     assert "REPARTITION_BY_NUM" in plan_text(job(name)(spark, sf0001))
