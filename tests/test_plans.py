@@ -61,6 +61,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     "net_revenue",
     "delivered_by_item",
     "member_spend_comparison",
+    "courier_daily_workload",
 ])
 def test_partitions_of_large_groupings_are_not_merged(spark, sf0001, name):
     assert "REPARTITION_BY_NUM" in plan_text(job(name)(spark, sf0001))
