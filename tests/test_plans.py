@@ -4,9 +4,12 @@ a fact table."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.registry import job
+from tillroll.operators import partitions
 from tillroll.plans import catalogue, cleaning, couriers, loyalty, ratings
 from tillroll.plans.reference_sql import reference_sql
 from tillroll.sources.tables import Tables
@@ -67,6 +70,15 @@ def test_partitions_of_large_groupings_are_not_merged(spark, sf0001, name):
     assert "REPARTITION_BY_NUM" in plan_text(job(name)(spark, sf0001))
 
 
+@pytest.mark.parametrize("name", [
+    "gross_revenue",
+])
+def test_more_rows_make_more_partitions(spark, sf0001, monkeypatch, name):
+    monkeypatch.setattr(partitions, "_ROWS", 100)
+    counts = re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan_text(job(name)(spark, sf0001)))
+    assert counts and all(int(n) > 20 for n in counts)
+
+
 @pytest.mark.parametrize("name", ["customer_favourite_items", "customer_visit_gaps", "courier_idle_time",
                                   "customer_cumulative_spend", "monthly_points_statement"])
 def test_windows_are_partitioned(spark, sf0001, name):
