@@ -72,6 +72,7 @@ def test_partitions_of_large_groupings_are_not_merged(spark, sf0001, name):
 
 @pytest.mark.parametrize("name", [
     "gross_revenue",
+    "net_revenue",
 ])
 def test_more_rows_make_more_partitions(spark, sf0001, monkeypatch, name):
     monkeypatch.setattr(partitions, "_ROWS", 100)
