@@ -67,6 +67,22 @@ def test_short_lines_that_repeat_together(spark):
     assert texts[2] == "two\nstop" and texts[3] == rows[2][1] and texts[4] == rows[3][1]
 
 
+def test_passages_within_lines(spark, tmp_path):
+    rng = random.Random(4)
+    some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passages = [some(51 + i) for i in range(60)]
+    rows = [(i, " ".join([*some(i), *p, *some(9)]) + "\nend") for i, p in enumerate(passages)]
+    rows += [(100 + i, "\n".join([" ".join(["own", *p[:20]]), " ".join(p[20:]).upper() + " rest", "last"])) for i, p in enumerate(passages)]
+    rows += [(200 + i, " ".join([*some(30), *p[:33], *some(30)])) for i, p in enumerate(passages)]
+    spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in queries.documents_without_repeated_lines(spark, str(tmp_path)).collect()}
+    assert all(found[i].text == t and found[i].n_removed == 0 for i, t in rows if not 100 <= i < 200)
+    for i, p in enumerate(passages):
+        left = found[100 + i].text.lower().split()
+        assert left[0] == "own" and left[-2:] == ["rest", "last"] and len(left) - 3 <= 32 < len(p)
+        assert found[100 + i].n_removed >= len(rows[60 + i][1]) - len(found[100 + i].text) - 1 > 0
+
+
 def drop_any_chunks(docs):
     return drop_repeated_chunks(docs, min_words=2)
 

@@ -79,8 +79,10 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents without lines that an earlier one has, with the removed spans."""
-    return _measured(repeats.drop_repeated_lines(_table(spark, data_dir, "documents")))
+    """The documents without lines and long passages that an earlier one has, with
+    the removed spans and ``n_removed``, the number of characters in them."""
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return _measured(repeats.drop_repeated_lines(_table(spark, data_dir, "documents"))).withColumn("n_removed", removed)
 
 
 def _measured(docs: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
-"""Removal of passages that repeat across a corpus: lines and runs of lines by
-digest, and content-defined chunks of several lines by their bytes."""
+"""Removal of passages that repeat across a corpus: lines, runs of lines and long runs
+of words by digest, and content-defined chunks of several lines by their bytes."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
@@ -17,10 +19,14 @@ from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest, xxh3_128_
 from tillroll.llm.stages import look_up, row_key, written
 
 _LINE = re.compile(r"[^\n]+")
+_WORD = re.compile(r"\S+")
 #: Bits of the filter that finds units with a repeated digest.
 _FILTER = 1 << 25
 #: One bit for each of eight boundary hashes, which take two bits of a line's digest each.
 _BOUNDARIES = 0x1111_1111
+#: An odd factor for hashes of word runs, and its inverse modulo 2**64.
+_FACTOR = 0x9E37_79B9_7F4A_7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
 _SPANS = ArrayType(StructType().add("start", LongType()).add("end", LongType()))
 #: A passage: its first character, the one after its last, and its digest.
 Unit = tuple[int, int, str]
@@ -51,6 +57,49 @@ def passages(text: str, min_words: int) -> list[Unit]:
     return [(found[i][0], found[j - 1][1], xxh3_128_hexdigest(b"".join(x[2] for x in found[i:j]))) for i, j in sorted(runs)]
 
 
+def _each_window(choose: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The least or greatest (``choose``) of every ``size`` neighbouring values."""
+    found, covered = values, 1
+    while covered < size:
+        step = min(covered, size - covered)
+        found, covered = choose(found[:-step], found[step:]), covered + step
+    return found
+
+
+def word_runs(text: str, min_words: int) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
+    """Runs of words that only their content selects: of every few neighbouring runs the
+    one with the smallest hash. Equal passages of ``min_words`` words have one in
+    common at least, wherever their lines break. They cover such a passage but for less
+    than a third of ``min_words`` at either end.
+
+    Gives the words' hashes without regard to case, the length of a run, and each run's
+    first word and hash.
+    """
+    words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
+    near = min_words // 3 + 1
+    size = min_words - near + 1
+    if len(words) < min_words:
+        return words, size, np.empty(0, np.int64), np.empty(0, np.uint64)
+    powers, inverses = (np.cumprod(np.full(len(words), x, np.uint64)) for x in (_FACTOR, _INVERSE))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers, out=sums[1:])
+    hashes = (sums[size:] - sums[:-size]) * inverses[: len(words) - size + 1]
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(_FACTOR)
+    least = np.zeros(len(hashes) + near - 1, np.uint64)
+    least[near - 1 : len(hashes)] = _each_window(np.minimum, hashes, near)
+    chosen = np.flatnonzero(_each_window(np.maximum, least, near) == hashes)
+    return words, size, chosen, hashes[chosen]
+
+
+def repeated_runs(text: str, min_words: int, bits: np.ndarray) -> list[Unit]:
+    """The ``word_runs`` whose hash is in the filter ``bits``."""
+    words, size, chosen, hashes = word_runs(text, min_words)
+    slots = hashes % np.uint64(_FILTER)
+    chosen = chosen[(bits[slots // 32] >> (slots % 32).astype(np.uint32) & 1).astype(bool)].tolist()
+    at = [x.span() for x in _WORD.finditer(text)] if chosen else []
+    return [(at[i][0], at[i + size - 1][1], xxh3_128_hexdigest(words[i : i + size].tobytes())) for i in chosen]
+
+
 def chunks(text: str, min_words: int) -> Iterator[tuple[int, int, int, list[str]]]:
     """Runs of lines between boundaries that only their content decides.
 
@@ -107,16 +156,15 @@ def _rows(keys: pa.Array, found: list[list[tuple]], **kinds: pa.DataType) -> pa.
     return pa.record_batch([keys.take(at), *(pa.array([u[i] for x in found for u in x], t) for i, t in enumerate(kinds.values()))], ["key", *kinds])
 
 
-def _repeated_chunks(docs: DataFrame, min_words: int) -> DataFrame:
-    """The chunks whose digest repeats, with their texts.
+def _repeated(docs: DataFrame, hashes: Callable[[str], Iterable[int]]) -> Broadcast[np.ndarray]:
+    """A filter of fixed size with the hashes that occur more than once.
 
-    The digests are sent to the documents as a filter of fixed size. It lets
-    some others through, the more the fuller it is; these match no other text.
+    It lets some others through, the more the fuller it is; these match no other text.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
-            found = [x[2] for text in part.column("text") for x in chunks(text.as_py() or "", min_words)]
+            found = [x for text in part.column("text") for x in hashes(text.as_py() or "")]
             yield pa.record_batch([pa.array(np.array(found, np.uint64).view(np.int64))], ["digest"])
 
     repeated = docs.select("text").mapInArrow(count, "digest long").groupBy("digest").count().where("count > 1")
@@ -124,7 +172,12 @@ def _repeated_chunks(docs: DataFrame, min_words: int) -> DataFrame:
     words = repeated.select(slot).groupBy(F.expr("slot div 32").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits")).toArrow()
     table = np.zeros(_FILTER // 32, np.uint32)
     table[words["word"].to_numpy()] = words["bits"].to_numpy()
-    bits = docs.sparkSession.sparkContext.broadcast(table)
+    return docs.sparkSession.sparkContext.broadcast(table)
+
+
+def _repeated_chunks(docs: DataFrame, min_words: int) -> DataFrame:
+    """The chunks whose digest repeats, with their texts."""
+    bits = _repeated(docs, lambda text: (x[2] for x in chunks(text, min_words)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches):
@@ -158,16 +211,20 @@ def _later(units: DataFrame) -> DataFrame:
 @F.arrow_udf(_SPANS)
 def _joined(spans: pa.Array) -> pa.Array:
     """Sorted spans, with those that overlap made one."""
-    out = []
-    for row in spans.to_pylist():
-        kept = row[:1]
-        for span in row[1:]:
-            if span["start"] < kept[-1]["end"]:
-                kept[-1]["end"] = max(kept[-1]["end"], span["end"])
+    flat, at = spans.flatten(), 0
+    starts, ends = flat.field("start").to_pylist(), flat.field("end").to_pylist()
+    first, last, offsets = [], [], [0]
+    for n in pc.list_value_length(spans).to_pylist():
+        for i in range(at, at + n):
+            if i > at and starts[i] < last[-1]:
+                last[-1] = max(last[-1], ends[i])
             else:
-                kept.append(span)
-        out.append(kept)
-    return pa.array(out, spans.type)
+                first.append(starts[i])
+                last.append(ends[i])
+        at += n
+        offsets.append(len(first))
+    merged = pa.StructArray.from_arrays([pa.array(first, pa.int64()), pa.array(last, pa.int64())], fields=list(spans.type.value_type))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), merged, type=spans.type)
 
 
 @F.arrow_udf(StringType())
@@ -177,7 +234,8 @@ def _without(text: pa.Array, spans: pa.Array) -> pa.Array:
         old, cuts, at, kept = one.as_py(), row.as_py(), 0, []
         for cut in cuts or ():
             kept.append(old[at : cut["start"]])
-            at = cut["end"] + (old[cut["end"] : cut["end"] + 1] == "\n")
+            before = old[cut["start"] - 1] if cut["start"] else "\n"
+            at = cut["end"] + (old[cut["end"] : cut["end"] + 1] == before)  # one of two line ends or spaces is enough
         out.append(old if not cuts else ("".join(kept) + old[at:]).removesuffix("\n"))
     return pa.array(out, pa.string())
 
@@ -193,7 +251,7 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), F.col(text_column).alias("text"), row_key(id_column, text_column).alias("key"))
 
 
-def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 25) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 25, min_passage: int = 50) -> DataFrame:
     """Keeps the first of all equal lines of a corpus and removes the others.
 
     Lines are compared without regard to case and white space. Those of fewer
@@ -203,13 +261,19 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     one in the document with the smallest id (null before all), and there the
     leftmost.
 
+    Passages of ``min_passage`` words go also where they begin or end within a line
+    or their lines break elsewhere. A third of ``min_passage`` can stay at either
+    end of those, and some passages of two thirds as many words go too (see
+    ``word_runs``).
+
     Returns the documents with their remaining text and ``removed``, the
     removed spans as character offsets into the original text; a column of that
     name is replaced. Null texts stay null. Rows with the same id and text count
     as one document and keep the same lines.
     """
     docs = _keyed(docs, id_column, text_column)
-    return _cleaned(docs, _later(_units(docs, lambda text: passages(text, min_words))), text_column)
+    bits = _repeated(docs, lambda text: word_runs(text, min_passage)[3])
+    return _cleaned(docs, _later(_units(docs, lambda text: passages(text, min_words) + repeated_runs(text, min_passage, bits.value))), text_column)
 
 
 def drop_repeated_chunks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 25) -> DataFrame:
