@@ -1,6 +1,7 @@
 """The document pipeline stage by stage on made-up rows."""
 
 import corpus_pipeline
+import pytest
 
 
 def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
@@ -32,3 +33,10 @@ def test_whole_run_with_odd_rows(spark, tmp_path):
     assert found.columns[:5] == docs.columns
     texts = [r.text for r in found.collect()]
     assert len(texts) == len(set(texts)) and set(texts) <= {r[1] for r in rows[:4]}
+
+
+@pytest.mark.parametrize(("stage", "function"), [(corpus_pipeline.known_language, "judged("), (corpus_pipeline.unrepeated_lines, "_without(")])
+def test_filters_do_not_run_python_on_a_text_twice(spark, tmp_path, stage, function):
+    docs = spark.createDataFrame([(1, "one two", "en", "a", 7)], "doc_id long, text string, lang string, source string, n_chars long")
+    plan = stage(spark, docs, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f"ArrowEvalPython [{function}") == 1

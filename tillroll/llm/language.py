@@ -104,6 +104,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text_column: str
         found = [judge(x.as_py()) for x in texts]
         return pa.StructArray.from_arrays([pa.array([x[i] for x in found], kind) for i, kind in enumerate((pa.string(), pa.float64()))], ["lang_pred", "score"])
 
+    judged = judged.asNondeterministic()  # else a filter on its result has each text judged twice
     marked = docs.select(F.struct("*").alias("doc"), judged(text_column).alias("found"))
     kept = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("lang_pred", "score")]
     return marked.select(*kept, "found.lang_pred", "found.score")

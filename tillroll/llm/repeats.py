@@ -240,9 +240,13 @@ def _without(text: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
+_without = _without.asNondeterministic()  # else a filter on its result has each text cut twice
+
+
 def _cleaned(docs: DataFrame, drop: DataFrame, text_column: str) -> DataFrame:
     spans = drop.select("key", F.struct("start", "end").alias("span")).distinct().groupBy("key").agg(_joined(F.sort_array(F.collect_list("span"))).alias("spans"))
-    both = docs.join(spans, "key", "left").withColumn("clean", F.when(F.col("spans").isNull(), F.col("text")).otherwise(_without("text", "spans")))
+    cut = F.when(F.col("spans").isNotNull(), F.col("text"))  # other texts needn't go through Python
+    both = docs.join(spans, "key", "left").withColumn("clean", F.when(F.col("spans").isNull(), F.col("text")).otherwise(_without(cut, "spans")))
     kept = [F.col("clean").alias(c) if c == text_column else F.col("doc")[c].alias(c) for c in docs.schema["doc"].dataType.names if c != "removed"]
     return both.select(*kept, F.coalesce("spans", F.array().cast(_SPANS)).alias("removed"))
 
