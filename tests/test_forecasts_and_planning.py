@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.jobs import loyalty, orders, tables
-from tillroll.plans import couriers, models, refresh
+from tillroll.plans import cleaning, couriers, models, pricing, refresh
 from tillroll.plans import loyalty as loyalty_plans
 from tillroll.plans.ratings import merge_rating_history
 from tillroll.sources import schemas
@@ -157,3 +157,39 @@ def test_delivery_tables_are_published_together(spark, sf0001):
         refresh.refresh_delivery_tables(store, published, {r.measure: 7 if r.measure == "lines" else r.source_total for r in first})
     assert store.released(refresh.RELEASE).root == now
     assert tables.nightly_delivery_refresh(spark, sf0001).collect() == first
+
+
+#: Made-up rows with orders that only one table knows, repeats, a changed copy of a dispatch and missing ids.
+ODD_LINES = [(i, 7, p, "", e, T(2024, 1, 5, 10, m)) for i, p, e, m in ((1, 1, "1, 2", 5), (1, 1, "1, 2", 5), (2, 2, None, 6), (3, 9, "4", 7), (None, 1, "", 8), (None, 2, "", 9))]
+ODD_TRIPS = [(i, 1, at, km, "9") for i, at, km in ((1, "2024-01-05 10:20:00", "2km"), (1, "2024-01-05 10:20:00", "2km"), (2, "null", "1"), (3, "soon", "1"), (3, "soon", None), (4, "", ""), (None, "", "5"))]
+ODD_RATINGS = [(i, 7, 1, r, T(2024, 1, 6, h)) for i, r, h in ((1, 4, 1), (1, 2, 2), (2, 9, 1), (5, None, 1), (6, 5, 1), (None, 3, 1), (None, 4, 1))]
+
+
+def test_totals_of_the_inputs_take_one_pass(spark):
+    reads = {}
+
+    def table(name, rows):
+        """Counts how often its rows are read."""
+        reads[name] = seen = spark.sparkContext.accumulator(0)
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(lambda r: (seen.add(1), r)[1]), schemas.TABLES[name])
+
+    names = spark.createDataFrame([(1, "Butcher Block"), (2, "Plain")], schemas.PIZZA_NAMES)
+    found = refresh.source_totals(table("customer_orders", ODD_LINES), table("runner_orders", ODD_TRIPS), table("rating_feed", ODD_RATINGS), names)
+    assert list(found.items()) == [("lines", 6), ("orders", 7), ("delivered", 4), ("rated", 3), ("revenue", 28)]
+    assert reads["rating_feed"].value == len(ODD_RATINGS)
+    assert reads["customer_orders"].value == 2 * len(ODD_LINES)  # once more for the revenue
+
+
+def test_order_facts_from_written_deliveries(spark):
+    names = spark.createDataFrame([(1, "Butcher Block"), (2, "Plain")], schemas.PIZZA_NAMES)
+    lines, trips, feed = (spark.createDataFrame(rows, schemas.TABLES[name]) for name, rows in (("customer_orders", ODD_LINES), ("runner_orders", ODD_TRIPS), ("rating_feed", ODD_RATINGS)))
+    facts = Counter(map(tuple, pricing.order_facts(lines, trips, feed, names).collect()))
+    assert sorted((r[0] or 0, r[3], r[5] or "", r[7], r[9] or 0) for r in facts.elements()) == [
+        (0, 0, "", 0, 4), (0, 0, "delivered", 0, 0), (0, 2, "", 0, 0), (1, 2, "delivered", 28, 2), (2, 1, "failed", 0, 0),
+        (3, 1, "delivered", 0, 0), (3, 1, "unknown", 0, 0), (4, 0, "delivered", 0, 0), (5, 0, "", 0, 0), (6, 0, "", 0, 5)]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    written = store.release("set", {
+        "deliveries": cleaning.clean_deliveries(trips),
+        "facts": lambda staged: pricing.order_facts(lines, trips.limit(0), feed, names, deliveries=staged.read("deliveries")),
+    }, lambda staged: None)
+    assert Counter(map(tuple, written.read("facts").collect())) == facts

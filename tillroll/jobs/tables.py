@@ -83,6 +83,7 @@ def nightly_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, trips, feed, names = t.customer_orders, t.runner_orders, t.rating_feed, t.pizza_names
     tables = {
         "order_lines": cleaning.clean_lines(lines), "deliveries": cleaning.clean_deliveries(trips),
-        "current_ratings": ratings.current_ratings(feed), "order_facts": pricing.order_facts(lines, trips, feed, names),
+        "current_ratings": ratings.current_ratings(feed),
+        "order_facts": lambda staged: pricing.order_facts(lines, trips, feed, names, deliveries=staged.read("deliveries")),
     }
     return refresh.refresh_delivery_tables(store, tables, refresh.source_totals(lines, trips, feed, names))

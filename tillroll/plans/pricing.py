@@ -13,10 +13,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import delivery_status, digit_tokens, leading_decimal, parse_timestamp
+from tillroll.functions.text import digit_tokens
 from tillroll.functions.time import elapsed_minutes, week_start
+from tillroll.operators.partitions import divide_by
 from tillroll.operators.ranking import top_k
-from tillroll.plans.cleaning import delivered, delivered_lines, distinct_deliveries, order_headers
+from tillroll.plans.cleaning import clean_deliveries, delivered, delivered_lines, order_headers
 from tillroll.plans.ratings import valid_rating
 
 SPECIAL_PIZZA = "Butcher Block"
@@ -128,24 +129,25 @@ def top_customers_by_revenue(lines: DataFrame, runner_orders: DataFrame, pizza_n
 
 
 def order_facts(lines: DataFrame, runner_orders: DataFrame, rating_feed: DataFrame, pizza_names: DataFrame,
-                cost_per_km: str = COST_PER_KM, **prices) -> DataFrame:
+                cost_per_km: str = COST_PER_KM, deliveries: DataFrame | None = None, **prices) -> DataFrame:
     """One wide row for every order that any of the tables knows, for other
     reports to read: its customer and time (of the earliest line), pizzas,
     courier, status, wait, revenue, courier cost and current rating.
 
     Revenue and cost are 0 unless the order was delivered; what is missing or
     unreadable is NULL. Each table is read once and reduced to one row per order
-    before the joins, which all share its key.
+    before the joins, which all share its key. A caller that has written the cleaned
+    ``deliveries`` of ``runner_orders`` can pass them, to save cleaning them again.
     """
     known = pizza_names.select("pizza_id", "pizza_name", F.lit(True).alias("known"))
     earned = F.sum(F.when(F.col("known"), line_revenue(F.col("pizza_name"), F.col("extras"), **prices)))
     orders = order_headers(lines.join(known, "pizza_id", "left"), earned=earned)
-    trips = distinct_deliveries(runner_orders).select(
-        "order_id", "runner_id", delivery_status("pickup_time", "distance", "duration").alias("status"),
-        parse_timestamp("pickup_time").alias("pickup_at"), leading_decimal("distance").alias("km"))
+    columns = ["order_id", "runner_id", "status", "pickup_at", F.col("distance_km").alias("km")]
+    trips = clean_deliveries(runner_orders).select(columns) if deliveries is None else divide_by(deliveries.select(columns), "order_id")
     valid = F.when(valid_rating(F.col("rating")), F.struct("rating_time", "rating"))
     rated = rating_feed.groupBy("order_id").agg(F.max(valid).alias("x")).select("order_id", "x.rating")
-    orders = orders.join(trips, "order_id", "full").join(rated, "order_id", "full")
+    # Rows of a full join are shuffled again for the next one, so the wide orders come last.
+    orders = trips.join(rated, "order_id", "full").join(orders, "order_id", "full")
     done = F.coalesce(F.col("status") == "delivered", F.lit(False))
     cost = (F.col("km") * F.lit(cost_per_km).cast("decimal(6,2)")).cast("decimal(18,4)")
     return orders.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,32 +17,37 @@ from tillroll.sources.tables import TableStore
 RELEASE = "delivery_tables"
 
 
-def _totals(**measures: tuple[DataFrame, Column]) -> dict[str, int]:
-    """One number for each measure; every aggregate gives a single row."""
-    rows = [df.agg(F.coalesce(total, F.lit(0)).cast("bigint").alias("total")).select(F.lit(name).alias("measure"), "total") for name, (df, total) in measures.items()]
+def _totals(*tables: tuple[DataFrame, Mapping[str, Column]]) -> dict[str, int]:
+    """One number for each measure; those of a table come from one pass over it."""
+    rows = [df.agg(*[F.coalesce(total, F.lit(0)).cast("bigint").alias(name) for name, total in measures.items()])
+            .unpivot([], [*measures], "measure", "total") for df, measures in tables]
     return dict(reduce(DataFrame.union, rows).collect())
 
 
 def source_totals(lines: DataFrame, runner_orders: DataFrame, rating_feed: DataFrame, pizza_names: DataFrame) -> dict[str, int]:
     """What the published tables must add up to, counted on the inputs."""
-    count, orders = F.count(F.lit(1)), [t.select("order_id") for t in (lines, runner_orders, rating_feed)]
-    delivered = runner_orders.where(is_delivered("pickup_time", "distance", "duration")).select("order_id").distinct()
-    rated = rating_feed.where(valid_rating(F.col("rating"))).select("order_id").distinct()
+    no = F.lit(False)
+    seen = [
+        lines.select("order_id", F.lit(1).alias("lines"), no.alias("delivered"), no.alias("rated")),
+        runner_orders.select("order_id", F.lit(0), is_delivered("pickup_time", "distance", "duration"), no),
+        rating_feed.select("order_id", F.lit(0), no, valid_rating(F.col("rating")))]
+    orders = reduce(DataFrame.union, seen).groupBy("order_id").agg(
+        F.sum("lines").alias("lines"), F.max("delivered").alias("delivered"), F.max("rated").alias("rated"))
     return _totals(
-        lines=(lines, count), orders=(reduce(DataFrame.union, orders).distinct(), count), delivered=(delivered, count),
-        rated=(rated, count), revenue=(revenue_with_extras(lines, runner_orders, pizza_names), F.sum("profit_in_dollars")))
+        (orders, {"lines": F.sum("lines"), "orders": F.count(F.lit(1)), "delivered": F.count_if("delivered"), "rated": F.count_if("rated")}),
+        (revenue_with_extras(lines, runner_orders, pizza_names), {"revenue": F.sum("profit_in_dollars")}))
 
 
 def published_totals(store: TableStore) -> dict[str, int]:
     """The same numbers, counted on the tables of a set."""
-    facts = store.read("order_facts")
+    count = F.count(F.lit(1))
     return _totals(
-        lines=(store.read("order_lines"), F.count(F.lit(1))), orders=(facts, F.count(F.lit(1))),
-        delivered=(store.read("deliveries"), F.count_if(F.col("status") == "delivered")),
-        rated=(store.read("current_ratings"), F.count(F.lit(1))), revenue=(facts, F.sum("revenue")))
+        (store.read("order_lines"), {"lines": count}), (store.read("order_facts"), {"orders": count, "revenue": F.sum("revenue")}),
+        (store.read("deliveries"), {"delivered": F.count_if(F.col("status") == "delivered")}), (store.read("current_ratings"), {"rated": count}))
 
 
-def refresh_delivery_tables(store: TableStore, tables: Mapping[str, DataFrame], expected: Mapping[str, int]) -> DataFrame:
+def refresh_delivery_tables(store: TableStore, tables: Mapping[str, DataFrame | Callable[[TableStore], DataFrame]],
+                            expected: Mapping[str, int]) -> DataFrame:
     """Write all tables, compare their totals with ``expected``, and only then let
     reports see them, all at once.
 
