@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import fixture
 from tillroll.sources import schemas
-from tillroll.sources.tables import TableStore
+from tillroll.sources.tables import TableStore, finished_folders
 from tillroll.streaming import jobs, reports
 from tillroll.streaming.sinks import BatchTable
 
@@ -151,6 +151,27 @@ def test_archive_keeps_every_line_in_few_files(spark, area):
     assert rows(reports.order_archive(store).read()) == sorted(data, key=lambda r: [(v is not None, v) for v in r])
 
 
+def test_archive_reads_a_batch_once_and_divides_it_when_merging(spark, area):
+    _, store = area
+    data = [(i % 3 or None, 7, 1, "", None, T(2024, 1 + i % 2, 5, 10, i)) for i in range(8)]
+    kept = rows(spark.createDataFrame(data + data[:2], schemas.CUSTOMER_ORDERS))
+    seen = spark.sparkContext.accumulator(0)
+    batch = spark.sparkContext.parallelize([*data, *data[:2], (1, 7, 1, "", None, None)], 4).map(lambda r: (seen.add(1), r)[1])
+    archive = reports.order_archive(store)
+    archive.add(spark.createDataFrame(batch, schemas.CUSTOMER_ORDERS), 0)
+    assert seen.value == 11 and rows(archive.read()) == kept  # a line without a time has no month
+    for _ in range(2):  # a batch on its own is divided, too, but only once
+        archive.compact()
+        (segment,) = archive.segments()
+        assert rows(archive.read()) == kept
+        assert rows(reports.order_archive_months(archive)) == [(dt.date(2024, 1, 1), 5, 3, 1), (dt.date(2024, 2, 1), 5, 3, 1)]
+    assert len(finished_folders(spark, archive.folder)) == 2
+    again = reports.order_archive(store)
+    again.add(spark.createDataFrame(data[:1], schemas.CUSTOMER_ORDERS), 1)
+    again.compact()
+    assert [x[:2] for x in again.segments()] == [(0, 1)] and again.read().count() == 11
+
+
 def test_new_checkpoint_starts_the_counts_anew(spark, area):
     root, store = area
     landing = f"{root}/landing"

order_archive_stream: read and shuffle the lines of a batch less often

Symptom: every batch of archived lines was read twice and shuffled twice before it was written, and again twice when it was merged, although only a few months' row counts were joined to it.
Evidence: on 0.06 GB the query read 82,626,165 rows, shuffled 687 MB and took 0.61 GB of disk; each write had one shuffle for the join with the counts and one for the files.
Fix: batches are written as they come, in one pass and without a shuffle; merging divides them into files of one month, also a batch on its own, and the counts are broadcast, one row for each month.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1157 -> 774 s, shuffle 7.09 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 8.50 -> 7.71 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4641 -> 3927 s, shuffle 44.61 -> 13.64 GB, spill 0.00 -> 0.00 GB, read 52.26 -> 46.33 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1048 -> 878 s, shuffle 7.14 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 7.69 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,9 @@ from tillroll.sources.tables import TableStore, finished_folders, hadoop_path
 IDS_PER_PARTITION = 4_000_000
 #: Hash buckets of an upserted table whose keys are not numbers.
 HASH_BUCKETS = 16
+#: Marks merged segments by name. It sorts after the hexadecimal names of batches, so
+#: readers prefer a batch that was merged on its own.
+MERGED = "merged-"
 
 
 def id_range(column: str) -> tuple[str, Column]:
@@ -99,8 +102,8 @@ class BatchTable:
 
     ``merge`` makes fewer rows of those of a segment; it also learns whether the
     segment begins with the first batch. With ``part``, a name and an
-    expression, segments are divided by its values, with up to ``ROWS_PER_FILE`` rows
-    a file.
+    expression, merged segments are divided by its values, with up to ``ROWS_PER_FILE``
+    rows a file; batches are written as they come. Rows without a value are left out.
 
     A stream's first batch (0) starts the table anew, so a stream with a new checkpoint
     never adds to the rows of an older one. Merged segments are removed one merge
@@ -131,15 +134,17 @@ class BatchTable:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)  # parts are folders
         return reader.parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
 
-    def _write(self, rows: DataFrame, generation: int, first: int, last: int) -> None:
-        folder = f"{self.folder}/{generation:06d}-{first:09d}-{last:09d}-{uuid4().hex[:8]}"
-        writer = rows.write
-        if self.part:
-            name, value = self.part
-            rows = rows.withColumn(name, value)
-            files = rows.groupBy(name).agg(F.ceil(F.count(F.lit(1)) / self.ROWS_PER_FILE).alias("_files"))
-            rows = rows.join(files, name).withColumn("_file", F.pmod(F.xxhash64(*rows.columns), F.col("_files")))
-            writer = rows.repartition(name, "_file").drop("_files", "_file").write.partitionBy(name)
+    def _divided(self, rows: DataFrame) -> DataFrameWriter:
+        name, value = self.part
+        rows = rows.withColumn(name, value)
+        files = rows.groupBy(name).agg(F.ceil(F.count(F.lit(1)) / self.ROWS_PER_FILE).alias("_files"))
+        # One row for each part. Without the hint Spark shuffles all rows for this join, too.
+        rows = rows.join(F.broadcast(files), name).withColumn("_file", F.pmod(F.xxhash64(*rows.columns), F.col("_files")))
+        return rows.repartition(name, "_file").drop("_files", "_file").write.partitionBy(name)
+
+    def _write(self, rows: DataFrame, generation: int, first: int, last: int, kind: str = "") -> None:
+        folder = f"{self.folder}/{generation:06d}-{first:09d}-{last:09d}-{kind}{uuid4().hex[:8]}"
+        writer = self._divided(rows) if self.part and kind == MERGED else rows.write
         writer.parquet(folder)
         self._own.add(folder)
 
@@ -150,6 +155,7 @@ class BatchTable:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Write a micro-batch, then merge the finished ones before it if it is time."""
         generation = self._generation()
+        rows = rows.where(self.part[1].isNotNull()) if self.part else rows
         self._write(rows, generation if batch_id else generation + 1, batch_id, batch_id)
         span = 1
         while batch_id and batch_id % (span * self.fan_in) == 0:
@@ -161,11 +167,12 @@ class BatchTable:
         """Merge the segments of batches ``first`` to ``last`` into one. To merge the
         newest batch too, wait until its stream has ended."""
         chosen = [x for x in self.segments() if x[0] >= first and (last is None or x[1] <= last)]
-        if len(chosen) < 2:
+        undivided = self.part and any(MERGED not in folder.split("/")[-1] for *_, folder in chosen)
+        if len(chosen) < 2 and not undivided:
             return
         rows = self._read([folder for *_, folder in chosen])
         rows = self.merge(rows, first == 0) if self.merge else rows
-        self._write(rows, self._generation(), chosen[0][0], chosen[-1][1])
+        self._write(rows, self._generation(), chosen[0][0], chosen[-1][1], MERGED)
         for folder in self._merged:
             path, files = hadoop_path(self.spark, folder)
             files.delete(path, True)
